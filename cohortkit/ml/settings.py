@@ -1,0 +1,74 @@
+"""The types and bounds of training settings, checked on arguments and on the text of recorded runs alike."""
+
+import math
+from dataclasses import dataclass
+from numbers import Integral, Real
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cohortkit.functions.text import parse_number, parse_whole_number
+
+
+@dataclass(frozen=True)
+class WholeNumber:
+    """A whole number in ``low..high``, both included, or None if ``optional``."""
+
+    low: float = -math.inf
+    high: float = math.inf
+    optional: bool = False
+
+    def accepts(self, value: object) -> bool:
+        """Whether an argument has this type and is within bounds."""
+        if value is None:
+            return self.optional
+        return isinstance(value, Integral) and not isinstance(value, bool) and self.low <= value <= self.high
+
+    def fault(self, text: Column) -> Column:
+        """``type`` or ``range`` for recorded text that is not acceptable, else null."""
+        value = parse_whole_number(text, "double")
+        fault = F.when(value.isNull(), "type").when(~value.between(self.low, self.high), "range")
+        return F.when(F.trim(text) != "None", fault) if self.optional else fault
+
+    def __str__(self) -> str:
+        bounds = "" if self.low == -math.inf else f" of at least {self.low}"
+        bounds += "" if self.high == math.inf else f" and at most {self.high}"
+        return f"{'None or ' if self.optional else ''}a whole number{bounds}"
+
+
+@dataclass(frozen=True)
+class Number:
+    """A finite number strictly between ``low`` and ``high``."""
+
+    low: float
+    high: float = math.inf
+
+    def accepts(self, value: object) -> bool:
+        """Whether an argument has this type and is within bounds."""
+        return isinstance(value, Real) and not isinstance(value, bool) and self.low < value < self.high
+
+    def fault(self, text: Column) -> Column:
+        """``type`` or ``range`` for recorded text that is not acceptable, else null."""
+        value = parse_number(text)
+        return F.when(value.isNull(), "type").when((value <= self.low) | (value >= self.high), "range")
+
+    def __str__(self) -> str:
+        return f"a number above {self.low}" + ("" if self.high == math.inf else f" and below {self.high}")
+
+
+# Each training setting with the values it may take.
+SETTINGS = {
+    "test_size": Number(0, 1),
+    "random_state": WholeNumber(),
+    "n_estimators": WholeNumber(10, 500),
+    "max_depth": WholeNumber(1, optional=True),
+    "C": Number(0),
+    "max_iter": WholeNumber(100),
+}
+
+
+def check_settings(**values: object) -> None:
+    """Raise ``ValueError`` for the first setting that is of the wrong type or out of bounds."""
+    for name, value in values.items():
+        if not SETTINGS[name].accepts(value):
+            raise ValueError(f"{name} must be {SETTINGS[name]}, got {value!r}")
