@@ -13,6 +13,7 @@ from cohortkit.sources.parquet import Cohort
 PATIENT = "patient_id"
 PATIENT_COLUMNS = (PATIENT, "sex", "age_at_dx", "label")
 NUMERIC_INPUTS = ("age_at_dx", *HISTORY_FEATURES)
+RAW_INPUTS = (*NUMERIC_INPUTS, "sex")
 MODEL_INPUTS = (*NUMERIC_INPUTS, "sex_m")
 FIRST_YEAR_DAYS = 365
 

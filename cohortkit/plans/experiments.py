@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.frames import stack
 from cohortkit.functions.columns import recode
 from cohortkit.functions.numbers import is_finite
 from cohortkit.ml.settings import SETTINGS
@@ -14,7 +13,7 @@ from cohortkit.operators.metrics import accuracy, area_under_roc, classification
 from cohortkit.operators.records import first_record, last_record
 from cohortkit.sources.appending import append_new
 from cohortkit.sources.catalog import HOLDOUT_SCORES, RUN_METRICS, RUN_PARAMS, RUNS
-from cohortkit.sources.parquet import read_table, table_path
+from cohortkit.sources.parquet import append_rows, read_table, table_path
 from cohortkit.sources.scratch import materialize, output_folder
 from cohortkit.sources.tracking import FINISHED
 
@@ -62,23 +61,31 @@ def record_holdout_metrics(
     The table also takes the distinct lines already logged. An evaluation is identified by ``evaluated_at``, so
     repeating it appends nothing. Returns the stored lines, with ``is_new`` marking those from an evaluation.
     """
-    logged = read_table(spark, input_dir, RUN_METRICS)
-    next_steps = logged.where(F.col("metric") == "accuracy").groupBy(RUN).agg((F.max("step") + 1).alias("step"))
-    evaluated = (
+    path = table_path(output_folder(spark, output_dir), "recorded_metrics")
+    logged = read_table(spark, input_dir, RUN_METRICS).distinct().withColumn("is_new", F.lit(False))
+    stored = append_new(logged, path, RUN_METRICS.columns)
+
+    now = F.lit(evaluated_at).cast("timestamp_ntz")
+    progress = stored.where(F.col("metric") == "accuracy").groupBy(RUN).agg(
+        F.max("step").alias("last_step"), F.bool_or(F.col("is_new") & (F.col("ts") == now)).alias("evaluated")
+    )
+    new_lines = (
         holdout_accuracy(spark, input_dir)
         .where(F.col("n_judged") > 0)
         .join(read_table(spark, input_dir, RUNS), RUN, "left_semi")
-        .join(next_steps, RUN, "left")
+        .join(progress, RUN, "left")
+        .where(~F.col("evaluated").eqNullSafe(True))
         .select(
             RUN,
             F.lit("accuracy").alias("metric"),
-            F.lit(evaluated_at).cast("timestamp_ntz").alias("ts"),
+            now.alias("ts"),
             F.col("accuracy").alias("value"),
-            F.coalesce("step", F.lit(0)).alias("step"),
+            F.coalesce(F.col("last_step") + 1, F.lit(0)).alias("step"),
+            F.lit(True).alias("is_new"),
         )
     )
-    lines = stack({False: logged.distinct(), True: evaluated}, "is_new").select(*RUN_METRICS.columns, "is_new")
-    return append_new(lines, table_path(output_folder(spark, output_dir), "recorded_metrics"), RUN_METRICS.columns)
+    append_rows(new_lines, path)
+    return spark.read.schema(stored.schema).parquet(path)
 
 
 def run_overview(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from cohortkit.operators.joins import attach
 from cohortkit.operators.matrix import missing_cells
 from cohortkit.plans.clinical import (
     FIRST_YEAR_DAYS,
-    NUMERIC_INPUTS,
     PATIENT_COLUMNS,
+    RAW_INPUTS,
     early_patient_features,
     patient_features,
     patient_summaries,
@@ -68,7 +68,7 @@ def first_year_features(
 
 def missing_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the missing cells of each raw model input, and in total: the gaps that preprocessing has to fill."""
-    return missing_cells(patient_features(read_cohort(spark, input_dir)), ["sex", *NUMERIC_INPUTS])
+    return missing_cells(patient_features(read_cohort(spark, input_dir)), RAW_INPUTS)
 
 
 def customer_order_features(spark: SparkSession, input_dir: str, return_flag: str = "R") -> DataFrame:

@@ -19,6 +19,7 @@ from cohortkit.operators.splits import TRAIN, Holdout, assign_folds
 from cohortkit.plans.clinical import (
     MODEL_INPUTS,
     PATIENT,
+    RAW_INPUTS,
     early_patient_features,
     is_labelled,
     patient_features,
@@ -120,7 +121,7 @@ def forest_walkthrough(
     holdout = split_patients(read_cohort(spark, input_dir).registry, test_size, seed)
     folder = output_folder(spark, output_dir)
     features = feature_matrix(spark, input_dir, folder)
-    gaps = write_table(missing_cells(with_sex_indicator(features), MODEL_INPUTS), folder, "missing_cells")
+    gaps = write_table(missing_cells(features, RAW_INPUTS), folder, "missing_cells")
     if not _can_test(holdout):
         schema = "feature string, n_missing bigint, importance double, importance_rank int, test_auc double"
         return no_rows(spark, schema, _TOO_FEW_TO_TEST)
@@ -131,7 +132,8 @@ def forest_walkthrough(
     test_auc = area_under_roc(forest.transform(test), "label", SCORE).first().auc
 
     ranking = small_frame(spark, forest.ranked_importances(), "feature string, importance double, importance_rank int")
-    summary = gaps.select("feature", "n_missing").join(ranking, "feature").withColumn("test_auc", F.lit(test_auc))
+    input_gaps = gaps.replace("sex", "sex_m", "feature").select("feature", "n_missing")
+    summary = input_gaps.join(ranking, "feature").withColumn("test_auc", F.lit(test_auc))
     return write_table(summary, folder, "feature_importances")
 
 

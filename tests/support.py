@@ -1,13 +1,17 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from importlib import import_module
 from importlib.util import find_spec
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 NAN, INF = math.nan, math.inf
 
@@ -20,6 +24,10 @@ _ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
 def add_file(folder, spec, rows):
     """Add one Parquet file of rows to the table in ``folder``, as a delivery would."""
     table = Path(folder) / f"{spec.name}.parquet"
@@ -38,6 +46,24 @@ def run_sql(folder, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def as_pandas(result, *order):
+    """A DataFrame's rows in pandas, sorted by ``order``."""
+    return result.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
+def fail_once(monkeypatch, owner, name, on_call=1):
+    """Make a function raise ``Stopped`` right after it has done its work for the ``on_call``-th time."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(calls) == on_call:
+            raise Stopped(f"stopped after {name}")
+        return result
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
 def sql_of(job):
     """The SQL that states a job's result, or None."""
     module = f"{job.__module__}_sql"
@@ -69,6 +95,19 @@ def assert_matches_sql(result, job, folder):
     assert_same_rows(actual, expected)
 
 
+def plan_of(result):
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_partition_share(result):
+    """The share of a DataFrame's rows that its busiest task produces."""
+    sizes = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def _same(actual, expected, tolerance):
     if isinstance(actual, float) and isinstance(expected, float | int):
         both_nan = math.isnan(actual) and math.isnan(expected)
