@@ -20,6 +20,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def all_present(*names: str) -> Column:
+    """True where none of the columns is null. Unlike ``dropna``, this filter is pushed into a Parquet scan."""
+    return reduce(operator.and_, map(F.isnotnull, names))
+
+
 def recode(column: ColumnOrName, mapping: Mapping) -> Column:
     """Replace each key of ``mapping`` by its value, a literal or an expression. Anything else becomes null."""
     source = as_column(column)

@@ -21,6 +21,13 @@ def add_days(time: ColumnOrName, days: ColumnOrName) -> Column:
     return as_column(time) + F.expr("INTERVAL 24 HOURS") * as_column(days)
 
 
+def from_epoch_nanoseconds(column: ColumnOrName) -> Column:
+    """The timestamp that lies this many nanoseconds after 1970 began, rounded down to the microsecond."""
+    nanoseconds = as_column(column)
+    microseconds = F.call_function("div", nanoseconds - F.pmod(nanoseconds, 1000), F.lit(1000))
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL 1 MICROSECOND") * microseconds
+
+
 def month_start(time: ColumnOrName) -> Column:
     """The first day of the timestamp's calendar month, as a date."""
     return F.trunc(as_column(time).cast("date"), "month")

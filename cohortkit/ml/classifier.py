@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCORE, PREDICTION = "score", "prediction"
@@ -48,3 +48,8 @@ def training_partitions(n_rows: int) -> int:
     least when the count grows with the square root of the rows. Very large inputs get more, to bound a task's size.
     """
     return max(1, math.ceil(math.sqrt(n_rows / _BREAK_EVEN_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+
+
+def concurrent_folds(spark: SparkSession, n_rows: int) -> int:
+    """How many folds to work on at once: enough to keep all cores busy, and no more, since each caches its rows."""
+    return math.ceil(2 * spark.sparkContext.defaultParallelism / training_partitions(n_rows))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.errors import UnseenCategoryError
-from cohortkit.functions.columns import as_rows
+from cohortkit.functions.columns import all_present, as_rows
 from cohortkit.operators.joins import attach
 from cohortkit.sources.scratch import materialize
 
 
 def most_frequent(rows: DataFrame, column: str) -> object | None:
     """The column's most frequent value, the smallest of them on a tie. None if it has no values."""
-    counts = rows.dropna(subset=[column]).groupBy(F.col(column).alias("value")).count()
+    counts = rows.where(all_present(column)).groupBy(F.col(column).alias("value")).count()
     top = counts.orderBy(F.desc("count"), "value").first()
     return None if top is None else top.value
 

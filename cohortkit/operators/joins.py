@@ -5,10 +5,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType, TimestampType
 
 from cohortkit.session import shuffle_partitions
 
 _SALT = "_salt"
+_MAX_HASHED_BYTES_PER_TASK = 16 * 2**20
 _PROFILE_FRACTION = 0.01
 _MIN_PROFILE_ROWS = 10
 _MAX_HOT_KEYS = 200
@@ -36,6 +38,9 @@ def attach(
     keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(entities):
         return facts.join(F.broadcast(entities), keys, how)
+    if _estimated_bytes(entities) <= _MAX_HASHED_BYTES_PER_TASK * shuffle_partitions(facts.sparkSession):
+        # Hashing each task's entities spares sorting the facts, which is half the cost of the join.
+        entities = entities.hint("shuffle_hash")
 
     types = dict(facts.dtypes)
     key_hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in keys))
@@ -44,8 +49,7 @@ def attach(
         return facts.join(entities, keys, how)
 
     n_salts = _salt_count(key_hash, salts)
-    # The partition number separates copies of one row. Unlike a random salt, it is the same when a task is retried.
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), "*"), n_salts))
+    salted = facts.withColumn(_SALT, F.when(n_salts > 1, F.pmod(_stable_row_hash(facts), n_salts)).otherwise(0))
     copied = entities.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
@@ -53,7 +57,11 @@ def attach(
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimiser's size for these rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return _estimated_bytes(rows) <= threshold
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
@@ -69,6 +77,16 @@ def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     }
 
 
+def _stable_row_hash(rows: DataFrame) -> Column:
+    """A hash that, unlike a random number, is the same when a lost task is run again.
+
+    The partition number separates copies of one row. Floats are left out, as a recomputed sum can differ slightly.
+    """
+    exact_types = (StringType, IntegralType, DateType, TimestampType, TimestampNTZType)
+    columns = [field.name for field in rows.schema if isinstance(field.dataType, exact_types)]
+    return F.hash(F.spark_partition_id(), *columns)
+
+
 def _salt_count(key_hash: Column, salts: Mapping[int, int]) -> Column:
     by_key = F.map_from_arrays(F.lit(list(salts)).cast("array<bigint>"), F.lit(list(salts.values())))
     return F.when(key_hash.isin(list(salts)), by_key[key_hash]).otherwise(1)

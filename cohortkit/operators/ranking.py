@@ -21,12 +21,14 @@ STRATUM = "_stratum"
 _MAX_STRATUM_BLOCKS = 2_000_000
 
 
-def range_blocks(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+def range_blocks(rows: DataFrame, *order: ColumnOrName, count: int | None = None) -> DataFrame:
     """Add a block number that rises with ``order``. Rows that tie on ``order`` share a block.
 
+    There are at most ``count`` blocks; without it, adaptive execution chooses their number by the size of the rows.
     Spark samples the block edges anew for each run of the plan, so checkpoint the result before using it twice.
     """
-    return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
+    ranges = rows.repartitionByRange(*order) if count is None else rows.repartitionByRange(count, *order)
+    return ranges.withColumn(BLOCK, F.spark_partition_id())
 
 
 def sum_before(weight: ColumnOrName, window: WindowSpec) -> Column:
@@ -53,16 +55,16 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str], overall: str,
     result are in sorted order, so writing it stores a sorted table.
     """
     spark = rows.sparkSession
-    ordering = nulls_last([group, *order])
+    ordering, n_blocks = nulls_last([group, *order]), shuffle_partitions(spark)
     # Ordering last by the source partition lets a heavily repeated row span several blocks.
     tagged = rows.withColumn("_source", F.spark_partition_id())
-    blocks = checkpoint(range_blocks(tagged, *ordering, "_source").drop("_source"))
-    offsets = _block_offsets(blocks, group)
+    blocks = checkpoint(range_blocks(tagged, *ordering, "_source", count=n_blocks).drop("_source"))
+    offsets = _block_offsets(blocks, n_blocks, group)
     offset_table = small_frame(spark, offsets, f"{BLOCK} int, _rows_before bigint, _group_rows_before bigint")
 
     in_block = Window.partitionBy(BLOCK)
     placed = (
-        blocks.repartitionById(shuffle_partitions(spark), BLOCK)
+        blocks.repartitionById(n_blocks, BLOCK)
         .withColumn("_place", F.row_number().over(in_block.orderBy(*ordering)))
         .withColumn("_group_start", F.rank().over(in_block.orderBy(ordering[0])))
         .join(F.broadcast(offset_table), BLOCK)
@@ -76,11 +78,11 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str], overall: str,
     )
 
 
-def _block_offsets(blocks: DataFrame, group: str) -> list[tuple[int, int, int]]:
+def _block_offsets(blocks: DataFrame, n_blocks: int, group: str) -> list[tuple[int, int, int]]:
     """For each block: its number, the rows before it, and how many of those belong to the group it starts with."""
     runs = blocks.groupBy(BLOCK, group).agg(F.count("*").alias("_run"))
     summaries = runs.groupBy(BLOCK).agg(F.sum("_run"), F.min(group), F.max(group), F.max_by("_run", group))
-    collected = collect_bounded(summaries, shuffle_partitions(blocks.sparkSession), "blocks")
+    collected = collect_bounded(summaries, n_blocks, "blocks")
 
     offsets, rows_before, open_group, open_rows = [], 0, None, 0
     for block, size, first_group, last_group, last_run in sorted(collected):

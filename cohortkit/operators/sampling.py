@@ -4,16 +4,17 @@ Draws are a function of a row's content, so copies of a row need numbers of thei
 window would number all the copies of one row in one task; these operators count the copies and expand them again.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.draws import DEFAULT_SEED, Draws
 from cohortkit.session import shuffle_partitions
 
 COPY_NO = "copy_no"
-_COPIES = "_copies"
+_COPIES, _GROUP = "_copies", "_group"
 
 
 def number_copies(rows: DataFrame, chunk_size: int = 10_000) -> DataFrame:
@@ -42,27 +43,25 @@ def sample_per_group(rows: DataFrame, by: Sequence[str], size: int, seed: int =
     """
     if size < 1:
         raise ValueError(f"the sample size must be at least 1, got {size}")
-    copies, copy_no = F.col(_COPIES), F.col(COPY_NO)
-    candidates = _count_copies(rows).withColumn(COPY_NO, F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
-    gap = Draws(seed, [*rows.columns, COPY_NO]).exponential("sample") / (copies - copy_no + 1)
-    timed = candidates.select(
-        *rows.columns,
-        F.sum(gap).over(Window.partitionBy(*rows.columns).orderBy(COPY_NO)).alias("_wait"),
-        F.when(copy_no == 1, copies).alias("n_rows"),
-    )
+    counted, copies, group = _count_copies(rows), F.col(_COPIES), F.struct(*by).alias(_GROUP)
 
-    shard = F.pmod(F.hash(*rows.columns), shuffle_partitions(rows.sparkSession))
-    finalists = _shortest_waits(timed.withColumn("_shard", shard), [*by, "_shard"], rows.columns, size)
-    finalists = finalists.withColumn("n_rows", F.when(F.col("draw_no") == 1, F.col("n_rows")))
-    return _shortest_waits(finalists, by, rows.columns, size).select(*rows.columns, "draw_no", "n_rows")
+    def with_next_wait(waits: Column, copy_no: Column) -> Column:
+        gap = Draws(seed, [*rows.columns, copy_no]).exponential("sample") / (copies - copy_no + 1)
+        return F.array_append(waits, F.coalesce(F.try_element_at(waits, F.lit(-1)), F.lit(0.0)) + gap)
 
+    copy_numbers = F.sequence(F.lit(1), F.least(copies, F.lit(size)))
+    wait = F.explode(F.aggregate(copy_numbers, F.array().cast("array<double>"), with_next_wait))
 
-def _count_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(_COPIES))
+    # Spark keeps only each task's winners before a shuffle. Heats among the tasks keep the final small as well.
+    heat = F.spark_partition_id() % math.isqrt(shuffle_partitions(rows.sparkSession))
+    winners = counted.withColumn("_wait", wait).select("*", group, heat.alias("_heat"))
+    for rivals in ([_GROUP, "_heat"], [_GROUP]):
+        place = F.row_number().over(Window.partitionBy(*rivals).orderBy("_wait", *rows.columns))
+        winners = winners.withColumn("draw_no", place).where(F.col("draw_no") <= size)
 
+    sizes = counted.groupBy(group).agg(F.sum(copies).alias("n_rows"))
+    return winners.join(sizes, _GROUP).select(*rows.columns, "draw_no", "n_rows")
 
-def _shortest_waits(rows: DataFrame, by: Sequence[str], tiebreak: Sequence[str], size: int) -> DataFrame:
-    """The ``size`` winners of each group, with the group's total of ``n_rows``."""
-    window = Window.partitionBy(*by).orderBy("_wait", *tiebreak)
-    total = F.sum("n_rows").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return rows.withColumns({"draw_no": F.row_number().over(window), "n_rows": total}).where(F.col("draw_no") <= size)
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(_COPIES))

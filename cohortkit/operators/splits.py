@@ -23,6 +23,8 @@ from cohortkit.sources.scratch import checkpoint
 
 TRAIN, TEST = "train", "test"
 
+_MAX_BLOCK_BITS = 16
+
 
 @dataclass(frozen=True)
 class Holdout:
@@ -71,6 +73,11 @@ class Folds:
     count: int
     class_sizes: Mapping[Hashable, int]
 
+    @property
+    def n_rows(self) -> int:
+        """The number of rows in all folds together."""
+        return sum(self.class_sizes.values())
+
     @property
     def all_have_both_classes(self) -> bool:
         """Whether there are two classes and each has a row in every fold."""
@@ -93,7 +100,7 @@ def hold_out(
     """
     check_test_size(test_size)
     draw = Draws(seed, [key]).bits("split")
-    block_bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
+    block_bits = min((4 * shuffle_partitions(rows.sparkSession)).bit_length(), _MAX_BLOCK_BITS)
     stratum = F.lit(0) if stratify is None else F.col(stratify)
     block = F.shiftright(draw, 64 - block_bits)
     drawn = rows.select(stratum.alias(STRATUM), block.alias(BLOCK), draw.alias("draw"), F.col(key).alias("key"))

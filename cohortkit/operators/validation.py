@@ -17,7 +17,7 @@ from cohortkit.functions.text import parse_number, parse_timestamp, parse_whole_
 from cohortkit.session import map_concurrently
 from cohortkit.sources.spec import Field, TableSpec
 
-ERRORS = "errors"
+ERRORS, TYPED = "errors", "typed"
 
 _PARSERS = {"string": F.col, "bigint": parse_whole_number, "double": parse_number, "timestamp_ntz": parse_timestamp}
 
@@ -53,21 +53,6 @@ def rules_of(spec: TableSpec) -> list[Rule]:
     return [rule for field in spec.fields for rule in _field_rules(field, F.col(field.name))]
 
 
-def text_rules_of(spec: TableSpec) -> list[Rule]:
-    """The rules of a table that arrives as text. Sets and ranges apply to the converted values."""
-    rules = []
-    for field, value in zip(spec.fields, converted(spec).values()):
-        rules += _field_rules(field, value)
-        if field.dtype != "string":
-            rules.append(Rule(field.name, "type", F.col(field.name).isNotNull() & value.isNull()))
-    return rules
-
-
-def converted(spec: TableSpec) -> dict[str, Column]:
-    """Each text column converted to its declared type, null where that fails."""
-    return {field.name: _PARSERS[field.dtype](field.name) for field in spec.fields}
-
-
 def breaks_any(rules: Iterable[Rule]) -> Column:
     """True for an invalid row."""
     return any_of(rule.broken for rule in rules)
@@ -78,23 +63,32 @@ def error_list(rules: Iterable[Rule]) -> Column:
     return F.concat_ws(",", *(F.when(rule.broken, rule.label) for rule in sorted(rules, key=lambda rule: rule.label)))
 
 
-def separate(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
+def separate(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """The valid rows, and the others unchanged with their ``errors``."""
+    rules = rules_of(spec)
     invalid = breaks_any(rules)
     return rows.where(~invalid), rows.where(invalid).withColumn(ERRORS, error_list(rules))
 
 
-def separate_text(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """The valid rows converted to their declared types, and the others as raw text with their ``errors``."""
-    valid, rejected = separate(rows, text_rules_of(spec))
-    return valid.withColumns(converted(spec)), rejected
+def check_text(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add ``typed`` and ``errors`` to rows whose declared columns arrive as text.
+
+    ``typed`` is a struct of those columns in their declared types, null where the text does not convert. Sets and
+    ranges apply to the converted values, which are parsed only once.
+    """
+    typed = F.struct(*(_PARSERS[field.dtype](field.name).alias(field.name) for field in spec.fields))
+    rules = []
+    for field in spec.fields:
+        value = F.col(TYPED)[field.name]
+        rules += _field_rules(field, value)
+        if field.dtype != "string":
+            rules.append(Rule(field.name, "type", F.col(field.name).isNotNull() & value.isNull()))
+    return rows.withColumn(TYPED, typed).withColumn(ERRORS, error_list(rules))
 
 
 def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Convert text rows to their declared types, adding ``errors`` and ``valid``. Other columns stay only if kept."""
-    typed = [value.alias(name) for name, value in converted(spec).items()]
-    checked = rows.select(*keep, *typed, error_list(text_rules_of(spec)).alias(ERRORS))
-    return checked.withColumn("valid", F.col(ERRORS) == "")
+    return check_text(rows, spec).select(*keep, f"{TYPED}.*", ERRORS, (F.col(ERRORS) == "").alias("valid"))
 
 
 def violations(rows: DataFrame, spec: TableSpec, key: str) -> DataFrame:

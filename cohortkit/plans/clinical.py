@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import recode
+from cohortkit.functions.columns import all_present, recode
 from cohortkit.functions.numbers import is_finite
 from cohortkit.operators.history import DAY, HISTORY_FEATURES, align, history_features, summarize_history
-from cohortkit.operators.validation import rules_of, separate
+from cohortkit.operators.validation import separate
 from cohortkit.sources.catalog import ALC, FAST, FEMALE, MALE, STABLE
 from cohortkit.sources.parquet import Cohort
 
@@ -37,7 +37,7 @@ def cohort_figures() -> list[Column]:
 
 def separate_cohort(cohort: Cohort) -> tuple[Cohort, Cohort]:
     """The valid rows of each table, and the others with their ``errors``. Every row is judged on its own."""
-    valid, rejected = zip(*(separate(rows, rules_of(spec)) for spec, rows in cohort.by_spec().items()))
+    valid, rejected = zip(*(separate(rows, spec) for spec, rows in cohort.by_spec().items()))
     return Cohort(*valid), Cohort(*rejected)
 
 
@@ -56,7 +56,7 @@ def since_diagnosis(
 
 def alc_points(labs: DataFrame, registry: DataFrame) -> DataFrame:
     """Patient, label, ``day`` and value of each lymphocyte reading whose day is known."""
-    dated, diagnosed = labs.dropna(subset=["sample_date"]), registry.dropna(subset=["dx_date"])
+    dated, diagnosed = labs.where(all_present("sample_date")), registry.where(all_present("dx_date"))
     points = since_diagnosis(readings_of(dated, ALC.code), diagnosed, "sample_date", "label")
     return points.select(PATIENT, "label", DAY, "value")
 

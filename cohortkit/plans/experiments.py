@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import recode
+from cohortkit.functions.columns import all_present, recode
 from cohortkit.functions.numbers import is_finite
 from cohortkit.ml.settings import SETTINGS
 from cohortkit.operators.joins import attach
-from cohortkit.operators.metrics import accuracy, area_under_roc, classification_report
+from cohortkit.operators.metrics import accuracy, area_under_roc, classification_report, confusion_counts
 from cohortkit.operators.records import first_record, last_record
 from cohortkit.sources.appending import append_new
 from cohortkit.sources.catalog import HOLDOUT_SCORES, RUN_METRICS, RUN_PARAMS, RUNS
@@ -19,6 +19,7 @@ from cohortkit.sources.tracking import FINISHED
 
 __all__ = [
     "holdout_accuracy",
+    "confusion_matrix",
     "class_report",
     "roc_auc",
     "approx_roc_auc",
@@ -38,6 +39,12 @@ def holdout_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
     return accuracy(read_table(spark, input_dir, HOLDOUT_SCORES), "label", "prediction", [RUN])
 
 
+def confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count each run's held-out cases by true and predicted class, to show which mistakes it makes."""
+    counts = confusion_counts(read_table(spark, input_dir, HOLDOUT_SCORES), "label", "prediction", [RUN])
+    return counts.withColumnRenamed("n", "n_cases")
+
+
 def class_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each run's precision, recall, F1 and support per class, with their averages and its accuracy."""
     return classification_report(read_table(spark, input_dir, HOLDOUT_SCORES), "label", "prediction", [RUN])
@@ -121,7 +128,7 @@ def cv_winner(spark: SparkSession, input_dir: str, n_folds: int = 5) -> DataFram
     scores = folds.groupBy(RUN).agg(F.when(F.count("*") == n_folds, F.avg("value")).alias("cv_score")).dropna()
 
     search = ["experiment", "run_name"]
-    runs = _finished_runs(spark, input_dir).select(*search, RUN, "start_time").dropna(subset=["run_name"])
+    runs = _finished_runs(spark, input_dir).select(*search, RUN, "start_time").where(all_present("run_name"))
     candidates = materialize(runs.join(scores, RUN))
     best = candidates.groupBy(*search).agg(F.count("*").alias("n_candidates"), F.max("cv_score").alias("best_score"))
     tied = attach(candidates, best, search).where(F.col("best_score") - F.col("cv_score") <= SCORE_TIE_TOLERANCE)
@@ -132,7 +139,7 @@ def run_param_checks(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the recorded settings that have the wrong form (``type``) or are out of bounds (``range``)."""
     rule = recode("param", {name: setting.fault(F.col("value")) for name, setting in SETTINGS.items()})
     settings = read_table(spark, input_dir, RUN_PARAMS).where(F.col("param").isin(*SETTINGS))
-    return settings.withColumn("rule", rule).dropna(subset=["rule"])
+    return settings.withColumn("rule", rule).where(all_present("rule"))
 
 
 def params_of_runs(params: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -13,6 +13,11 @@ HOLDOUT_ACCURACY = """
     FROM holdout_scores GROUP BY run_id
 """
 
+CONFUSION_MATRIX = """
+    SELECT run_id, label, prediction, count(*) AS n_cases
+    FROM holdout_scores WHERE label IS NOT NULL AND prediction IS NOT NULL GROUP BY ALL
+"""
+
 CLASS_REPORT = """
     WITH judged AS (FROM holdout_scores WHERE label IS NOT NULL AND prediction IS NOT NULL),
     classes AS (

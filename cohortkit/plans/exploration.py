@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import recode
+from cohortkit.functions.columns import all_present, recode
 from cohortkit.functions.numbers import is_finite
 from cohortkit.functions.text import format_metric
 from cohortkit.operators.distributions import approximate_quantiles, box_stats, histogram, outliers
@@ -26,6 +26,8 @@ __all__ = [
     "lab_box_stats",
     "lab_outliers",
     "approx_lab_quartiles",
+    "registry_preview",
+    "contact_preview",
     "lab_preview",
 ]
 
@@ -46,9 +48,9 @@ def cohort_explorer_report(spark: SparkSession, input_dir: str, output_dir: str
         "alc_trend": lambda: trend_line(alc_points(cohort.labs, cohort.registry), DAY, "value"),
         "analyte_catalog": lambda: analyte_catalog(spark, input_dir),
         "age_histogram": lambda: age_histogram(spark, input_dir),
-        "registry_preview": lambda: _preview(cohort.registry, "dx_date"),
-        "contact_preview": lambda: _preview(cohort.contacts, "contact_date"),
-        "lab_preview": lambda: _preview(cohort.labs, "sample_date"),
+        "registry_preview": lambda: registry_preview(spark, input_dir),
+        "contact_preview": lambda: contact_preview(spark, input_dir),
+        "lab_preview": lambda: lab_preview(spark, input_dir),
     }
     stored = dict(zip(charts, map_concurrently(spark, lambda name: write_table(charts[name](), folder, name), charts)))
 
@@ -84,20 +86,20 @@ def cohort_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def age_histogram(spark: SparkSession, input_dir: str, width: int = AGE_BIN_YEARS) -> DataFrame:
     """Count patients by sex and age at diagnosis, on bins that all sexes share."""
-    patients = read_table(spark, input_dir, REGISTRY).dropna(subset=["sex"])
+    patients = read_table(spark, input_dir, REGISTRY).where(all_present("sex"))
     return histogram(patients, "age_at_dx", ["sex"], width).withColumnRenamed("n", "n_patients")
 
 
 def visit_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give box-plot figures of contacts per patient for each label. Patients without contacts are left out."""
-    patients = read_table(spark, input_dir, REGISTRY).dropna(subset=["label"])
+    patients = read_table(spark, input_dir, REGISTRY).where(all_present("label"))
     visits = patients.join(event_counts(read_table(spark, input_dir, CONTACTS), PATIENT), PATIENT)
     return box_stats(visits, "n_events", ["label"])
 
 
 def analyte_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the analyte names that registered patients have, with the number of rows and patients of each."""
-    named = read_table(spark, input_dir, LABS).select(PATIENT, "name").dropna()
+    named = read_table(spark, input_dir, LABS).where(all_present("name"))
     per_patient = named.groupBy(PATIENT, "name").agg(F.count("*").alias("n"))
     registered = per_patient.join(read_table(spark, input_dir, REGISTRY), PATIENT, "left_semi")
     return registered.groupBy("name").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_patients"))
@@ -117,16 +119,26 @@ def lab_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_lab_quartiles(spark: SparkSession, input_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate every analyte's quartiles in a single pass with a guaranteed rank error, for quick box plots."""
-    labs = read_table(spark, input_dir, LABS).dropna(subset=["code"])
+    labs = read_table(spark, input_dir, LABS).where(all_present("code"))
     return approximate_quantiles(labs, "value", ["code"], rank_error)
 
 
+def registry_preview(spark: SparkSession, input_dir: str, limit: int = PREVIEW_ROWS) -> DataFrame:
+    """Show the first raw registry rows in order of patient."""
+    return _preview(read_table(spark, input_dir, REGISTRY), "dx_date", limit)
+
+
+def contact_preview(spark: SparkSession, input_dir: str, limit: int = PREVIEW_ROWS) -> DataFrame:
+    """Show the first raw contacts in order of patient and time."""
+    return _preview(read_table(spark, input_dir, CONTACTS), "contact_date", limit)
+
+
 def lab_preview(spark: SparkSession, input_dir: str, limit: int = PREVIEW_ROWS) -> DataFrame:
     """Show the first raw lab rows in order of patient and time."""
     return _preview(read_table(spark, input_dir, LABS), "sample_date", limit)
 
 
-def _preview(rows: DataFrame, time: str, limit: int = PREVIEW_ROWS) -> DataFrame:
+def _preview(rows: DataFrame, time: str, limit: int) -> DataFrame:
     return first_rows(rows, [PATIENT, time, *rows.drop(PATIENT, time).columns], limit)
 
 

@@ -65,6 +65,16 @@ LAB_OUTLIERS = f"""
     SELECT patient_id, sample_date, name, value, sex, label, side FROM ({_LABS_IN_BOXES}) WHERE side IS NOT NULL
 """
 
+REGISTRY_PREVIEW = """
+    SELECT (row_number() OVER (ORDER BY patient_id))::INTEGER AS row_no, * FROM cancer_registry QUALIFY row_no <= 100
+"""
+
+CONTACT_PREVIEW = """
+    SELECT (row_number() OVER (ORDER BY patient_id, contact_date, contact_id, contact_type, diagnosis))::INTEGER
+           AS row_no, *
+    FROM hospital_contacts QUALIFY row_no <= 100
+"""
+
 LAB_PREVIEW = """
     SELECT (row_number() OVER (ORDER BY patient_id, sample_date, code, name, value, unit))::INTEGER AS row_no, *
     FROM lab_results QUALIFY row_no <= 100

@@ -7,8 +7,10 @@ from cohortkit.functions.numbers import is_finite
 from cohortkit.operators.history import align, history_features, summarize_history
 from cohortkit.operators.joins import attach
 from cohortkit.operators.matrix import missing_cells
+from cohortkit.operators.ranking import first_rows
 from cohortkit.plans.clinical import (
     FIRST_YEAR_DAYS,
+    PATIENT,
     PATIENT_COLUMNS,
     RAW_INPUTS,
     early_patient_features,
@@ -25,6 +27,7 @@ __all__ = [
     "feature_matrix",
     "validated_feature_matrix",
     "first_year_features",
+    "feature_preview",
     "missing_profile",
     "customer_order_features",
 ]
@@ -66,6 +69,11 @@ def first_year_features(
     return early_patient_features(read_cohort(spark, input_dir), days, code)
 
 
+def feature_preview(spark: SparkSession, input_dir: str, limit: int = 50) -> DataFrame:
+    """Show the first rows of the feature matrix in order of patient, as they are before preprocessing."""
+    return first_rows(patient_features(read_cohort(spark, input_dir)), [PATIENT], limit)
+
+
 def missing_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the missing cells of each raw model input, and in total: the gaps that preprocessing has to fill."""
     return missing_cells(patient_features(read_cohort(spark, input_dir)), RAW_INPUTS)

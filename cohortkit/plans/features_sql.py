@@ -26,6 +26,11 @@ FIRST_YEAR_FEATURES = f"""
     {FEATURES_OF_HISTORY}
 """
 
+FEATURE_PREVIEW = f"""
+    SELECT (row_number() OVER (ORDER BY patient_id))::INTEGER AS row_no, *
+    FROM ({PATIENT_FEATURES}) QUALIFY row_no <= 50
+"""
+
 MISSING_PROFILE = f"""
     WITH counts AS (
         SELECT unnest(['sex', 'age_at_dx', 'value_max', 'value_min', 'n_readings', 'slope', 'n_events']) AS feature,

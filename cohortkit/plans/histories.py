@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import recode
+from cohortkit.functions.columns import all_present, recode
 from cohortkit.functions.numbers import finite_or_null, is_finite
 from cohortkit.operators.history import DAY, reading_summary, with_slope
 from cohortkit.operators.joins import attach
@@ -47,7 +47,7 @@ def labs_since_diagnosis(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def follow_up_contacts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep the contacts at or after the moment of the patient's diagnosis, with their days since it."""
-    contacts = read_table(spark, input_dir, CONTACTS).dropna(subset=["contact_date"])
+    contacts = read_table(spark, input_dir, CONTACTS).where(all_present("contact_date"))
     aligned = since_diagnosis(contacts, read_table(spark, input_dir, REGISTRY), "contact_date")
     return aligned.where(F.col(DAY) >= 0).select(*CONTACTS.columns, F.col(DAY).alias("days_since_dx"))
 
@@ -78,16 +78,16 @@ def first_record_lookup(spark: SparkSession, input_dir: str, strict: bool = Fals
 
 def analyte_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the largest value, smallest value and number of finite results for every patient and analyte."""
-    labs = read_table(spark, input_dir, LABS).dropna(subset=[PATIENT, "code"])
+    labs = read_table(spark, input_dir, LABS).where(all_present(PATIENT, "code"))
     summaries = labs.groupBy(PATIENT, "code").agg(*reading_summary(finite_or_null("value"), day=F.lit(None)))
     return summaries.select(PATIENT, "code", "value_max", "value_min", "n_readings")
 
 
 def analyte_slopes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each analyte's change per day for each registered patient, and the span of days it rests on."""
-    labs = read_table(spark, input_dir, LABS).select(PATIENT, "code", "sample_date", "value")
-    diagnosed = read_table(spark, input_dir, REGISTRY).dropna(subset=["dx_date"])
-    points = since_diagnosis(labs.dropna().where(is_finite("value")), diagnosed, "sample_date")
+    labs = read_table(spark, input_dir, LABS).where(all_present("code", "sample_date") & is_finite("value"))
+    diagnosed = read_table(spark, input_dir, REGISTRY).where(all_present("dx_date"))
+    points = since_diagnosis(labs.select(PATIENT, "code", "sample_date", "value"), diagnosed, "sample_date")
     summaries = points.groupBy(PATIENT, "code").agg(*reading_summary("value"))
     return with_slope(summaries).select(PATIENT, "code", "n_points", "first_day", "last_day", "slope")
 
@@ -118,7 +118,7 @@ def visit_lab_panel(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Contacts and results are each reduced to patient days first, so several contacts on a day repeat no result.
     """
-    contacts = read_table(spark, input_dir, CONTACTS).dropna(subset=[PATIENT, "contact_date"])
+    contacts = read_table(spark, input_dir, CONTACTS).where(all_present(PATIENT, "contact_date"))
     visits = contacts.groupBy(PATIENT, F.to_date("contact_date").alias("visit_date")).agg(
         F.count("*").alias("n_contacts")
     )

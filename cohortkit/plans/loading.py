@@ -12,14 +12,32 @@ from cohortkit.plans.stores import CohortStore, FeatureStore, RegistryStore
 from cohortkit.session import map_concurrently
 from cohortkit.sources import files
 from cohortkit.sources.catalog import CONTACT_FEED, LAB_FEED, REGISTRY, REGISTRY_FEED
+from cohortkit.sources.danish import danish_extract
 from cohortkit.sources.parquet import QUARANTINE, read_cohort, read_table, write_tables
 from cohortkit.sources.scratch import output_folder
 
-__all__ = ["publish_cohort_tables", "load_cohort", "cohort_load_gate", "registry_upsert", "feature_matrix_refresh"]
+__all__ = [
+    "import_danish_extract",
+    "publish_cohort_tables",
+    "load_cohort",
+    "cohort_load_gate",
+    "registry_upsert",
+    "feature_matrix_refresh",
+]
 
 log = logging.getLogger(__name__)
 
 
+def import_danish_extract(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a register extract that has Danish table and column names under the names that the other jobs read.
+
+    Rows are neither checked nor changed. Returns the number stored for each table.
+    """
+    with danish_extract(spark, input_dir) as cohort:
+        stored = write_tables(spark, cohort.by_name(), output_folder(spark, output_dir))
+    return stack({name: rows.agg(F.count("*").alias("n_stored")) for name, rows in stored.items()}, "table_name")
+
+
 def publish_cohort_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the valid rows of the three register tables, and quarantine the rest with their broken rules.
 

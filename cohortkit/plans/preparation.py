@@ -3,7 +3,10 @@
 Statistics are always learned from the labelled patients, those with label 0 or 1, and applied to all.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,15 @@ PATIENT_TEST_SIZE = 0.2
 CATEGORICAL_COLUMNS = ("sex", "icd10")
 
 
+class InputStatistics(NamedTuple):
+    """How one raw feature becomes a model input. The numbers are None if it had no training values."""
+
+    feature: str
+    fill_value: float | None = None
+    center: float | None = None
+    spread: float | None = None
+
+
 def stratified_split(
     spark: SparkSession, input_dir: str, test_size: float = PATIENT_TEST_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -59,7 +71,7 @@ def one_hot_encode(spark: SparkSession, input_dir: str, strict: bool = False) ->
 def preprocessor_statistics(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store each model input's fill value, center and spread, for later jobs to apply unchanged."""
     labelled = materialize(raw_model_inputs(spark, input_dir).where(is_labelled()))
-    learned = statistics_of(patient_preprocessor().fit(labelled))
+    learned = learn_statistics(labelled)
     table = small_frame(spark, learned, "feature string, fill_value double, center double, spread double")
     with_gaps = table.join(missing_cells(labelled, MODEL_INPUTS), "feature").select(*PREPROCESSOR_STATISTICS.columns)
     return write_table(with_gaps.coalesce(1), output_folder(spark, output_dir), PREPROCESSOR_STATISTICS.name)
@@ -73,10 +85,10 @@ def preprocessed_matrix(spark: SparkSession, input_dir: str, statistics_dir: str
     features = raw_model_inputs(spark, input_dir)
     if statistics_dir is None:
         features = materialize(features)
-        fitted = patient_preprocessor().fit(features.where(is_labelled()))
+        statistics = learn_statistics(features.where(is_labelled()))
     else:
-        fitted = load_preprocessor(spark, statistics_dir)
-    return fitted.transform(features).select(PATIENT, "label", *MODEL_INPUTS)
+        statistics = load_statistics(spark, statistics_dir)
+    return apply_statistics(features, statistics).select(PATIENT, "label", *MODEL_INPUTS)
 
 
 def raw_model_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -94,17 +106,22 @@ def patient_preprocessor() -> Pipeline:
     return preprocessor(NUMERIC_INPUTS, flags=["sex_m"])
 
 
-def statistics_of(fitted: PipelineModel) -> list[tuple]:
-    """(feature, fill value, center, spread) of each model input. All three are None if it had no training values."""
-    medians, scales, modes = (stage.learned for stage in fitted.stages)
+def learn_statistics(training: DataFrame) -> list[InputStatistics]:
+    """What ``patient_preprocessor`` learns about each model input from these patients."""
+    medians, scales, modes = (stage.learned for stage in patient_preprocessor().fit(training).stages)
     return [
-        (name, None, None, None) if fill is None else (name, fill, *scales.get(name, (0.0, 1.0)))
+        InputStatistics(name) if fill is None else InputStatistics(name, fill, *scales.get(name, (0.0, 1.0)))
         for name, fill in (medians | modes).items()
     ]
 
 
-def load_preprocessor(spark: SparkSession, folder: str) -> PipelineModel:
-    """The preprocessing whose statistics ``preprocessor_statistics`` stored in ``folder``."""
-    rows = collect_bounded(read_table(spark, folder, PREPROCESSOR_STATISTICS), len(MODEL_INPUTS), "model inputs")
-    fills = FillModel({row.feature: row.fill_value for row in rows})
-    return PipelineModel([fills, ScaleModel({row.feature: (row.center, row.spread) for row in rows})])
+def load_statistics(spark: SparkSession, folder: str) -> list[InputStatistics]:
+    """The statistics that ``preprocessor_statistics`` stored in ``folder``."""
+    stored = read_table(spark, folder, PREPROCESSOR_STATISTICS).select(*InputStatistics._fields)
+    return [InputStatistics(*row) for row in collect_bounded(stored, len(MODEL_INPUTS), "model inputs")]
+
+
+def apply_statistics(features: DataFrame, statistics: Sequence[InputStatistics]) -> DataFrame:
+    """Fill and scale the raw model inputs. One that had no training values becomes null for everyone."""
+    filled = FillModel({line.feature: line.fill_value for line in statistics}).transform(features)
+    return ScaleModel({line.feature: (line.center, line.spread) for line in statistics}).transform(filled)

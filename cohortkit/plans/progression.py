@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from cohortkit.frames import no_rows, small_frame, stack
 from cohortkit.functions.draws import DEFAULT_SEED
-from cohortkit.ml.classifier import PREDICTION, SCORE, has_both_classes
+from cohortkit.ml.classifier import PREDICTION, SCORE, concurrent_folds, has_both_classes
 from cohortkit.ml.forest import ForestClassifier
-from cohortkit.ml.logistic import LogisticClassifier
+from cohortkit.ml.logistic import INTERCEPT, LogisticClassifier
 from cohortkit.operators.matrix import missing_cells
 from cohortkit.operators.metrics import accuracy, area_under_roc, classification_report
 from cohortkit.operators.splits import TRAIN, Holdout, assign_folds
@@ -28,10 +28,11 @@ from cohortkit.plans.clinical import (
 from cohortkit.plans.features import feature_matrix
 from cohortkit.plans.preparation import (
     PATIENT_TEST_SIZE,
+    apply_statistics,
+    learn_statistics,
     patient_preprocessor,
     raw_model_inputs,
     split_patients,
-    statistics_of,
 )
 from cohortkit.plans.synthesis import build_synthetic_cohort
 from cohortkit.session import map_concurrently
@@ -41,6 +42,7 @@ from cohortkit.sources.scratch import materialize, output_folder
 __all__ = [
     "train_progression_models",
     "logistic_coefficients",
+    "logistic_odds_ratios",
     "logistic_patient_scores",
     "forest_patient_scores",
     "forest_walkthrough",
@@ -75,15 +77,17 @@ def train_progression_models(
 
 def logistic_coefficients(spark: SparkSession, input_dir: str, c: float = 1.0, max_iter: int = 1000) -> DataFrame:
     """Fit the logistic model on all labelled patients, and give its weights on the scale of the model inputs."""
-    schema = "feature string, weight double"
-    classifier = LogisticClassifier(MODEL_INPUTS, "label", c, max_iter)
-    labelled = materialize(raw_model_inputs(spark, input_dir).where(is_labelled()))
-    if not has_both_classes(labelled, "label"):
-        return no_rows(spark, schema, _TOO_FEW_TO_TRAIN)
-    preprocessing = patient_preprocessor().fit(labelled)
-    if any(fill is None for _, fill, _, _ in statistics_of(preprocessing)):
-        return no_rows(spark, schema, "every model input must have a value for some labelled patient")
-    return small_frame(spark, classifier.fit(preprocessing.transform(labelled)).coefficients.items(), schema)
+    return _logistic_weights(spark, input_dir, c, max_iter).drop("spread")
+
+
+def logistic_odds_ratios(spark: SparkSession, input_dir: str, c: float = 1.0, max_iter: int = 1000) -> DataFrame:
+    """Restate the logistic model's weights as clinicians read them: as factors on the odds of fast progression.
+
+    ``odds_ratio`` belongs to a rise of ``step`` in the feature's own unit, the other features staying as they are.
+    The step is one standard deviation, or from woman to man.
+    """
+    weights = _logistic_weights(spark, input_dir, c, max_iter).where(F.col("feature") != INTERCEPT)
+    return weights.select("feature", F.col("spread").alias("step"), F.exp("weight").alias("odds_ratio"))
 
 
 def logistic_patient_scores(
@@ -146,8 +150,9 @@ def cohort_cross_validation(spark: SparkSession, input_dir: str, n_folds: int =
         return no_rows(spark, schema, "both labels must occur in every fold")
 
     features = materialize(patient_features(cohort).where(is_labelled()))
-    scores = map_concurrently(spark, lambda fold: _score_logistic(features, folds.fold == fold), range(n_folds))
-    return _skill(materialize(stack(dict(enumerate(scores)), "fold")), "fold", sum(folds.class_sizes.values()))
+    width = concurrent_folds(spark, folds.n_rows)
+    scores = map_concurrently(spark, lambda fold: _score_logistic(features, folds.fold == fold), range(n_folds), width)
+    return _skill(materialize(stack(dict(enumerate(scores)), "fold")), "fold", folds.n_rows)
 
 
 def first_year_model_check(
@@ -201,6 +206,20 @@ def _can_test(holdout: Holdout) -> bool:
     return holdout.trains_on_both_classes and holdout.tests_on_both_classes
 
 
+def _logistic_weights(spark: SparkSession, input_dir: str, c: float, max_iter: int) -> DataFrame:
+    schema = "feature string, weight double, spread double"
+    classifier = LogisticClassifier(MODEL_INPUTS, "label", c, max_iter)
+    labelled = materialize(raw_model_inputs(spark, input_dir).where(is_labelled()))
+    if not has_both_classes(labelled, "label"):
+        return no_rows(spark, schema, _TOO_FEW_TO_TRAIN)
+    statistics = learn_statistics(labelled)
+    spreads = {line.feature: line.spread for line in statistics}
+    if None in spreads.values():
+        return no_rows(spark, schema, "every model input must have a value for some labelled patient")
+    weights = classifier.fit(apply_statistics(labelled, statistics)).coefficients
+    return small_frame(spark, [(name, weight, spreads.get(name)) for name, weight in weights.items()], schema)
+
+
 def _score_all_patients(
     spark: SparkSession, input_dir: str, classifier: Estimator, test_size: float, seed: int
 ) -> DataFrame:

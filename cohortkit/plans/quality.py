@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.frames import stack
+from cohortkit.functions.columns import all_present
 from cohortkit.operators.joins import attach
 from cohortkit.operators.validation import check_schema, conform, violation_counts, violations
 from cohortkit.plans.clinical import PATIENT
@@ -77,7 +78,7 @@ def linkage_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def contact_id_reuse(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find contact ids on several rows, and tell a ``repeat`` of one record from a ``collision`` of different ones."""
-    contacts = read_table(spark, input_dir, CONTACTS).dropna(subset=["contact_id"])
+    contacts = read_table(spark, input_dir, CONTACTS).where(all_present("contact_id"))
     versions = contacts.groupBy(*CONTACTS.columns).agg(F.count("*").alias("copies"))
     ids = versions.groupBy("contact_id").agg(
         F.sum("copies").alias("n_rows"), F.count("*").alias("n_versions"), F.count_distinct(PATIENT).alias("n_patients")

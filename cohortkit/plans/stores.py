@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortkit.errors import MissingTableError
 from cohortkit.operators.history import HISTORY_FEATURES, SUMMARY_SCHEMA, merge_summaries, with_slope
 from cohortkit.operators.records import last_record
-from cohortkit.operators.validation import Verdict, assess_all, enforce, rules_of, separate, separate_text
+from cohortkit.operators.validation import ERRORS, TYPED, Verdict, assess_all, check_text, enforce, separate
 from cohortkit.plans.clinical import PATIENT, PATIENT_COLUMNS, patient_summaries
 from cohortkit.session import map_concurrently
 from cohortkit.sources import files
@@ -55,8 +55,11 @@ class MessageStore:
 
     def take(self, messages: DataFrame) -> None:
         """Store the messages that have not been seen before. Redeliveries are exact copies."""
-        with cached(messages.distinct()) as unique:
-            parts = dict(zip((self._accepted, self._rejected), separate_text(unique, self._spec)))
+        with cached(check_text(messages.distinct(), self._spec)) as checked:
+            parts = {
+                self._accepted: checked.where(F.col(ERRORS) == "").select("message_id", "sent_at", f"{TYPED}.*"),
+                self._rejected: checked.where(F.col(ERRORS) != "").drop(TYPED),
+            }
             map_concurrently(self._spark, lambda path: append_messages(parts[path], path, "message_id"), parts)
 
     def read(self) -> DataFrame:
@@ -81,15 +84,17 @@ class RegistryStore:
 
     def apply(self, reports: DataFrame) -> None:
         """Take each patient's latest valid report if it is newer than their record, and quarantine invalid ones."""
-        valid, rejected = separate(reports, rules_of(REGISTRY))
+        valid, rejected = separate(reports, REGISTRY)
         append_messages(rejected.distinct(), self._quarantine, "report_id")
 
         recency = ("sent_at", "report_id")
-        stored = self._records.read().select(PATIENT, F.struct(*recency).alias("stored_recency"), "outcome")
-        latest = last_record(valid, [PATIENT], recency).join(stored, PATIENT, "left")
-        newer = latest.where(F.col("outcome").isNull() | (F.struct(*recency) > F.col("stored_recency")))
+        latest = last_record(valid, [PATIENT], recency)
+        # Narrowing the store to the reported patients first lets a small delivery skip shuffling all of it.
+        reported = self._records.read().join(latest, PATIENT, "left_semi")
+        stored = reported.select(PATIENT, F.struct(*recency).alias("stored_recency"), "outcome")
+        is_newer = F.col("outcome").isNull() | (F.struct(*recency) > F.col("stored_recency"))
         outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
-        self._records.upsert(newer.withColumn("outcome", outcome))
+        self._records.upsert(latest.join(stored, PATIENT, "left").where(is_newer).withColumn("outcome", outcome))
 
     def read(self) -> DataFrame:
         """Each patient's current record, with the ``report_id`` it came from and its ``outcome``."""

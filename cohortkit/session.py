@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def build_session(
     app_name: str = "cohortkit", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Sizing, such as the number of shuffle partitions, is left to the cluster."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName(app_name).config(map=_DEFAULT_SETTINGS)
     if master is not None:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

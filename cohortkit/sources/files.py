@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, through Hadoop so that they work wherever Spark can read."""
 
 import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def new_child(spark: SparkSession, folder: str, prefix: str, keep: bool) -> str:
+    """Create a folder with a unique name inside ``folder``. Unless kept, it is removed when the application ends."""
+    path = join(folder, f"{prefix}-{uuid.uuid4().hex}")
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    if not keep:
+        file_system.deleteOnExit(location)
+    return path
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,7 +2,6 @@
 
 import logging
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -27,16 +26,17 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return files.join(shared_folder(spark), "cohortkit", f"{purpose}-{uuid.uuid4().hex}")
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for data that is needed only until the application ends."""
+    return files.join(files.new_child(spark, shared_folder(spark), "cohortkit-scratch", keep=False), "data")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job stores its tables: ``output_dir``, or a new shared folder if the caller only wants the result."""
-    folder = new_folder(spark, "output") if output_dir is None else str(output_dir)
-    log.info("Storing tables in %s", folder)
-    return folder
+    if output_dir is None:
+        output_dir = files.new_child(spark, shared_folder(spark), "cohortkit-output", keep=True)
+        log.info("No output folder was given, so tables are stored in %s", output_dir)
+    return str(output_dir)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table, so that later plans prune its columns and know its true size."""
     spark = rows.sparkSession
-    path = new_folder(spark, "table")
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

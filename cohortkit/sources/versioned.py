@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder deletes it first, so a job that stops halfway leaves nothing, and a job cannot rewrite
 the table it reads. Here every change goes to a new numbered folder, which counts only once it holds a marker file.
-There is one writer at a time. Nothing is ever deleted: clearing old folders is left to a retention policy.
+There is one writer at a time. Nothing is ever deleted: clearing superseded folders is left to a retention policy.
 """
 
 import re
@@ -39,6 +39,12 @@ class Versions:
                     break
         return paths[::-1]
 
+    def superseded(self) -> list[str]:
+        """The paths of the versions before the current ones. They may be deleted once no reader still uses them."""
+        current = self.current()
+        paths = (files.join(self._root, name) for name in self._names())
+        return [path for path in paths if current and path < current[0]]
+
     @contextmanager
     def commit(self, kind: str = FULL) -> Iterator[str]:
         """Give the block a new folder to fill. It becomes visible only if the block ends without an error."""
@@ -94,5 +100,5 @@ class KeyedTable:
 
     def _latest(self, changes: list[DataFrame]) -> DataFrame:
         stacked = stack(dict(enumerate(changes)), "_version")
-        row = F.max_by(F.struct(*self._schema.names), "_version")
-        return stacked.groupBy(self._key).agg(row.alias("_row")).select("_row.*")
+        values = F.struct(*(name for name in self._schema.names if name != self._key))
+        return stacked.groupBy(self._key).agg(F.max_by(values, "_version").alias("_row")).select(self._key, "_row.*")

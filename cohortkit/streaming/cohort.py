@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.columns import all_present
 from cohortkit.functions.dates import month_start
 from cohortkit.operators.joins import attach
 from cohortkit.plans.clinical import PATIENT, cohort_figures, label_counts
@@ -29,7 +30,7 @@ def stream_monthly_contacts(
 
     def dated(contacts: DataFrame) -> DataFrame:
         month = month_start("contact_date").alias("month_start")
-        return contacts.dropna(subset=["contact_date"]).select(PATIENT, month, "contact_type")
+        return contacts.where(all_present("contact_date")).select(PATIENT, month, "contact_type")
 
     labels = read_table(spark, input_dir, REGISTRY).select(PATIENT, "label")
     so_far = dated(read_table(spark, input_dir, CONTACTS))

@@ -12,7 +12,7 @@ from cohortkit.sources.versioned import KeyedTable
 
 FILES_PER_BATCH = 10_000
 
-# State per patient outgrows the heap, where Spark keeps it by default.
+# State per patient outgrows the heap, where Spark keeps it by default. A session's own choice wins over these.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,7 +43,8 @@ def run_stream(
         .option("checkpointLocation", files.join(folder, "progress", name))
     )
     writer = writer.trigger(availableNow=True) if poll_every is None else writer.trigger(processingTime=poll_every)
-    with session_settings(stream.sparkSession, _STATE_ON_DISK):
+    spark = stream.sparkSession
+    with session_settings(spark, {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}):
         query = writer.start()
     try:
         query.awaitTermination()

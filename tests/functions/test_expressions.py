@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from cohortkit.frames import small_frame
 from cohortkit.functions.columns import recode
-from cohortkit.functions.dates import add_days, days_since, month_start
+from cohortkit.functions.dates import add_days, days_since, from_epoch_nanoseconds, month_start
 from cohortkit.functions.numbers import at_least, bin_start, clip_to_int, finite_or_null, round_to, sigmoid
 from cohortkit.functions.text import format_metric, make_id, parse_number, parse_timestamp, parse_whole_number
 from tests.support import INF, NAN
@@ -36,6 +36,11 @@ def test_add_days_keeps_the_time_of_day_over_a_clock_change(spark):
     assert [row[0] for row in rows.select(add_days("time", "n")).collect()] == [datetime(2020, 3, 29, 2, 30), None]
 
 
+def test_nanoseconds_round_down_to_microseconds(evaluate):
+    expected = [datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2020, 3, 29, 2, 30, 0, 1), None]
+    assert evaluate(from_epoch_nanoseconds("x"), "bigint", [-1, 1_585_449_000_000_001_999, None]) == expected
+
+
 def test_month_start(evaluate):
     assert evaluate(month_start("x"), "timestamp_ntz", [datetime(2020, 2, 29, 23, 59)]) == [date(2020, 2, 1)]
 

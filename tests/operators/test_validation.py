@@ -5,11 +5,10 @@ from cohortkit.frames import small_frame
 from cohortkit.operators.validation import (
     assess,
     check_schema,
+    check_text,
     conform,
     enforce,
-    rules_of,
     separate,
-    separate_text,
     violation_counts,
     violations,
 )
@@ -34,7 +33,7 @@ def people(spark):
 
 
 def test_separate_lists_all_broken_rules_of_each_row(people):
-    valid, rejected = separate(people, rules_of(SPEC))
+    valid, rejected = separate(people, SPEC)
     assert_same_rows(valid.select("id"), [("ok",), ("",)])
     errors = ["age:range,kind:set,level:range", "age:range,level:range", "age:required,id:required,level:required"]
     assert sorted(row.errors for row in rejected.collect()) == errors
@@ -62,9 +61,9 @@ def test_text_is_converted_before_its_ranges_are_checked(spark):
     text = small_frame(spark, rows, "id string, kind string, age string, level string, other string")
     expected = [("p", "a", 40, 12.5, "", True), ("q", "a", 17, None, "age:range,level:type", False)]
     assert_same_rows(conform(text, SPEC), expected)
-    valid, rejected = separate_text(text, SPEC)
-    assert_same_rows(valid, [("p", "a", 40, 12.5, "extra")])
-    assert_same_rows(rejected, [(*rows[1], "age:range,level:type")])
+    checked = check_text(text, SPEC)
+    assert_same_rows(checked.select("typed.*"), [row[:4] for row in expected])
+    assert_same_rows(checked.drop("typed"), [(*rows[0], ""), (*rows[1], "age:range,level:type")])
 
 
 def test_check_schema_converts_nothing_and_matches_names_exactly(spark):

@@ -95,6 +95,16 @@ def test_stored_statistics_apply_unchanged_to_another_cohort(spark, folder, tiny
     assert without_history.slope == pytest.approx((slope.fill_value - slope.center) / slope.spread)
 
 
+@pytest.mark.parametrize(
+    "job", [preparation.preprocessor_statistics, preparation.preprocessed_matrix, preparation.impute_mode]
+)
+def test_values_that_only_unlabelled_patients_have_teach_nothing(spark, tmp_path, job):
+    add_file(tmp_path, REGISTRY, [("P1", None, 70, None, None, 1), ("P2", "M", 60, DIAGNOSED, "DC911", None)])
+    add_file(tmp_path, CONTACTS, [])
+    add_file(tmp_path, LABS, [("P2", DIAGNOSED, ALC.code, ALC.name, 12.0, ALC.unit)])
+    assert_matches_sql(job(spark, tmp_path), job, tmp_path)
+
+
 def test_jobs_stop_on_a_missing_table(spark, tmp_path):
     with pytest.raises(MissingTableError, match="cancer_registry"):
         features.feature_matrix(spark, tmp_path)

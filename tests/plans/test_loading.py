@@ -1,5 +1,7 @@
 """The loading jobs leave the same store however often they run and wherever they are stopped."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,11 +11,23 @@ from cohortkit.plans.clinical_sql import VALID_LAB, VALID_PATIENT
 from cohortkit.plans.quality_sql import CONFORM_CONTACT_FEED
 from cohortkit.plans.stores import CohortStore, FeatureStore, RegistryStore
 from cohortkit.sources.catalog import CONTACT_FEED, LAB_FEED, REGISTRY, REGISTRY_FEED
+from cohortkit.sources.danish import DANISH_NAMES
 from cohortkit.sources.parquet import read_cohort, read_table
 from cohortkit.sources.versioned import KeyedTable
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, fail_once, run_sql
 
 
+@pytest.mark.parametrize("unit", ["us", "ns"])
+def test_a_danish_extract_is_imported_unchanged(spark, awkward_dir, tmp_path, unit):
+    for spec, (name, columns) in DANISH_NAMES.items():
+        table = run_sql(awkward_dir, f"FROM {spec.name}")
+        types = [pa.timestamp(unit) if pa.types.is_timestamp(dtype) else dtype for dtype in table.schema.types]
+        pq.write_table(table.rename_columns(columns).cast(pa.schema(zip(columns, types))), tmp_path / f"{name}.parquet")
+    loading.import_danish_extract(spark, tmp_path, tmp_path / "imported")
+    for imported, original in zip(read_cohort(spark, tmp_path / "imported"), read_cohort(spark, awkward_dir)):
+        assert_same_rows(imported, original)
+
+
 @pytest.mark.parametrize("job", [loading.publish_cohort_tables, features.validated_feature_matrix])
 def test_a_rerun_replaces_the_quarantine(spark, tiny_dir, awkward_dir, tmp_path, job):
     job(spark, tiny_dir, tmp_path)

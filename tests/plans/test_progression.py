@@ -42,6 +42,18 @@ def test_logistic_coefficients(spark, folder):
     assert_same_rows(progression.logistic_coefficients(spark, folder), expected, tolerance=2e-4)
 
 
+def test_an_odds_ratio_is_the_change_in_odds_over_one_step(spark, sample_dir):
+    patients = patients_of(spark, sample_dir)
+    labelled = patients.split != "unlabelled"
+    someone = patients[~labelled & patients.n_events.between(5, 15)].index[0]
+    ratios = {row.feature: row for row in progression.logistic_odds_ratios(spark, sample_dir).collect()}
+    assert set(ratios) == set(MODEL_INPUTS) and ratios["sex_m"].step == 1
+
+    raised = patients.assign(n_events=patients.n_events + ratios["n_events"].step * ~labelled)
+    before, after = (exact_scores(rows, labelled)[someone] for rows in (patients, raised))
+    assert ratios["n_events"].odds_ratio == pytest.approx(after / (1 - after) / (before / (1 - before)), rel=1e-3)
+
+
 def test_logistic_patient_scores(spark, folder):
     patients = patients_of(spark, folder)
     scored = as_pandas(progression.logistic_patient_scores(spark, folder), "patient_id")

@@ -17,7 +17,9 @@ def test_the_latest_upsert_of_each_key_wins_across_compactions(spark, tmp_path):
         table.upsert(small_frame(spark, [(note, key) for key, note in changes.items()], SCHEMA))
         expected |= changes
         assert_same_rows(table.read(), [(note, key) for key, note in expected.items()])
-        assert len(Versions(spark, tmp_path).current()) <= 3
+        versions = Versions(spark, tmp_path)
+        assert len(versions.current()) <= 3
+        assert versions.superseded() + versions.current() == sorted(map(str, tmp_path.iterdir()))
 
 
 def test_a_failed_write_is_never_seen_and_does_not_block_the_next(spark, tmp_path):
