@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import ColumnOrName, as_column
+from cohortkit.functions.columns import ColumnOrName
 from cohortkit.functions.dates import days_since
 from cohortkit.operators.joins import attach
 
@@ -32,16 +32,18 @@ def align(
     return attach(facts, entities, key, profile=profile).withColumn(DAY, days_since(time, index_time))
 
 
-def reading_summary(value: ColumnOrName, day: ColumnOrName = DAY) -> list[Column]:
+def value_summary(value: ColumnOrName) -> list[Column]:
+    """Aggregates for the largest, the smallest and the number of readings."""
+    return [F.max(value).alias("value_max"), F.min(value).alias("value_min"), F.count(value).alias("n_readings")]
+
+
+def reading_summary(value: str, day: str = DAY) -> list[Column]:
     """The aggregates that summarise finite readings. Spark computes only those that a query goes on to use.
 
     Readings with a known day are *points*, and only they enter the moments.
     """
-    value, day = as_column(value), as_column(day)
     return [
-        F.max(value).alias("value_max"),
-        F.min(value).alias("value_min"),
-        F.count(value).alias("n_readings"),
+        *value_summary(value),
         F.count(day).alias("n_points"),
         F.min(day).alias("first_day"),
         F.max(day).alias("last_day"),

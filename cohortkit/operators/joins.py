@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType, TimestampType
@@ -11,6 +12,7 @@ from cohortkit.session import shuffle_partitions
 
 _SALT = "_salt"
 _MAX_HASHED_BYTES_PER_TASK = 16 * 2**20
+_PROFILE_FILES = 1_000
 _PROFILE_FRACTION = 0.01
 _MIN_PROFILE_ROWS = 10
 _MAX_HOT_KEYS = 200
@@ -66,7 +68,7 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many parts to cut each key that would fill over a quarter of a shuffle partition, by key hash."""
-    sample = rows.select(key_hash.alias("key")).sample(_PROFILE_FRACTION, seed=0)
+    sample = _from_some_files(rows).select(key_hash.alias("key")).sample(_PROFILE_FRACTION, seed=0)
     heaviest = sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1)
     counts = dict(heaviest)
     rows_per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
@@ -77,6 +79,19 @@ def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     }
 
 
+def _from_some_files(rows: DataFrame) -> DataFrame:
+    """Narrow a scan of very many files to a random few, so that looking for hot keys costs the same at any size."""
+    stride = len(rows._jdf.inputFiles()) // _PROFILE_FILES
+    if stride < 2:
+        return rows
+    try:
+        file = rows.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        # Joined or aggregated rows do not belong to one file.
+        return rows
+    return rows.where(F.pmod(F.xxhash64(file), stride) == 0)
+
+
 def _stable_row_hash(rows: DataFrame) -> Column:
     """A hash that, unlike a random number, is the same when a lost task is run again.
 

@@ -43,9 +43,9 @@ def nulls_last(columns: Iterable[str]) -> list[Column]:
 
 def first_rows(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows in ``order``, numbered from 1 in ``row_no``. No task passes on more than that many."""
-    ordering = nulls_last(order)
-    head = rows.orderBy(*ordering).limit(limit)
-    return head.select(F.row_number().over(Window.orderBy(*ordering)).alias("row_no"), "*")
+    head = rows.orderBy(*nulls_last(order)).limit(limit)
+    # A sorted limit is one ordered partition, in which these ids count up from 0.
+    return head.select((F.monotonically_increasing_id() + 1).cast("int").alias("row_no"), "*")
 
 
 def number_rows(rows: DataFrame, group: str, order: Sequence[str], overall: str, within: str) -> DataFrame:

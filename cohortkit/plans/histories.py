@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import all_present, recode
 from cohortkit.functions.numbers import finite_or_null, is_finite
-from cohortkit.operators.history import DAY, reading_summary, with_slope
+from cohortkit.operators.history import DAY, reading_summary, value_summary, with_slope
 from cohortkit.operators.joins import attach
 from cohortkit.operators.ranking import number_rows
 from cohortkit.operators.records import look_up_first
@@ -79,8 +79,7 @@ def first_record_lookup(spark: SparkSession, input_dir: str, strict: bool = Fals
 def analyte_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the largest value, smallest value and number of finite results for every patient and analyte."""
     labs = read_table(spark, input_dir, LABS).where(all_present(PATIENT, "code"))
-    summaries = labs.groupBy(PATIENT, "code").agg(*reading_summary(finite_or_null("value"), day=F.lit(None)))
-    return summaries.select(PATIENT, "code", "value_max", "value_min", "n_readings")
+    return labs.groupBy(PATIENT, "code").agg(*value_summary(finite_or_null("value")))
 
 
 def analyte_slopes(spark: SparkSession, input_dir: str) -> DataFrame:

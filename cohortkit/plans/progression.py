@@ -133,7 +133,8 @@ def forest_walkthrough(
     training, test = _preprocess(features, holdout.is_test)
     training = write_table(training, folder, "training_matrix")
     forest = ForestClassifier(MODEL_INPUTS, "label", PATIENT, seed=seed).fit(training)
-    test_auc = area_under_roc(forest.transform(test), "label", SCORE).first().auc
+    test_scores = materialize(forest.transform(test).select("label", SCORE))
+    test_auc = area_under_roc(test_scores, "label", SCORE).first().auc
 
     ranking = small_frame(spark, forest.ranked_importances(), "feature string, importance double, importance_rank int")
     input_gaps = gaps.replace("sex", "sex_m", "feature").select("feature", "n_missing")

@@ -51,8 +51,12 @@ def stream_risk_scores(
     """
     terms = read_table(spark, input_dir, RISK_MODELS).where(F.col("model_name") == model_name)
     log_odds = load_score_cards(terms).get(model_name, ScoreCard()).log_odds(_READING_FEATURES)
-    scores = _running_alc_features(spark, input_dir).select(PATIENT, "n_readings", *outcome_columns(log_odds))
-    return upsert_stream(scores, PATIENT, output_folder(spark, output_dir), "risk_scores", poll_every)
+    features, folder = _running_alc_features(spark, input_dir), output_folder(spark, output_dir)
+
+    def score(changed: DataFrame) -> DataFrame:
+        return changed.select(PATIENT, "n_readings", *outcome_columns(log_odds))
+
+    return upsert_stream(features, PATIENT, folder, "risk_scores", poll_every, finish=score)
 
 
 def _running_alc_features(spark: SparkSession, input_dir: str) -> DataFrame:

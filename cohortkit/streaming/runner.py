@@ -52,8 +52,19 @@ def run_stream(
         query.stop()
 
 
-def upsert_stream(stream: DataFrame, key: str, folder: str, name: str, poll_every: str | None = None) -> DataFrame:
-    """Keep the stored table ``name`` equal to a streaming aggregation by ``key``, and return the table."""
-    table = KeyedTable(stream.sparkSession, files.join(folder, name), key, stream.schema.simpleString())
-    run_stream(stream, table.upsert, folder, name, poll_every)
+def upsert_stream(
+    stream: DataFrame,
+    key: str,
+    folder: str,
+    name: str,
+    poll_every: str | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Keep the stored table ``name`` current with a streaming aggregation by ``key``, and return the table.
+
+    ``finish`` turns changed aggregates into the rows to store. It is applied outside the stream, so it cannot affect
+    what is kept as state, and may change from one run to the next.
+    """
+    table = KeyedTable(stream.sparkSession, files.join(folder, name), key, finish(stream).schema.simpleString())
+    run_stream(stream, lambda changed: table.upsert(finish(changed)), folder, name, poll_every)
     return table.read()

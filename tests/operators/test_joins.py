@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.operators import joins
 from cohortkit.operators.joins import attach, fits_broadcast
+from cohortkit.sources.parquet import write_table
 from tests.support import assert_same_rows, largest_partition_share, plan_of
 
 N_FACTS = 60_000
@@ -34,6 +36,15 @@ def test_a_misleading_profile_does_not_change_the_result(spark, as_if_large, ent
     assert_same_rows(attach(facts, entities, "key", profile=facts_with(spark, 9)), facts.join(entities, "key"))
 
 
+@pytest.mark.parametrize("aggregated", [False, True])
+def test_hot_keys_are_found_in_a_table_of_many_files(spark, as_if_large, entities, tmp_path, monkeypatch, aggregated):
+    monkeypatch.setattr(joins, "_PROFILE_FILES", 32)
+    facts = write_table(facts_with(spark, 7).withColumn("n", F.monotonically_increasing_id()), tmp_path, "facts")
+    joined = attach(facts.distinct() if aggregated else facts, entities, "key")
+    assert_same_rows(joined, facts.join(entities, "key"))
+    assert largest_partition_share(joined) < 0.3
+
+
 def test_only_small_entities_are_broadcast(spark, entities):
     assert "BroadcastHashJoin" in plan_of(attach(facts_with(spark, 7), entities, "key"))
     assert not fits_broadcast(spark.range(10**9))

@@ -1,6 +1,10 @@
 """A stream ends in the same state however its files arrive and wherever it is stopped."""
 
+import math
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,11 +12,11 @@ from pyspark.errors import StreamingQueryException
 
 from cohortkit.plans import stores
 from cohortkit.plans.quality_sql import CONFORM_LAB_FEED
-from cohortkit.sources.catalog import CONTACTS, LAB_FEED, LABS, REGISTRY, REGISTRY_FEED, RISK_MODELS
+from cohortkit.sources.catalog import ALC, CONTACTS, LAB_FEED, LABS, REGISTRY, REGISTRY_FEED, RISK_MODELS
 from cohortkit.sources.versioned import KeyedTable
 from cohortkit.streaming import cohort, labs
 from cohortkit.streaming.runner import read_stream, run_stream
-from tests.support import assert_matches_sql, assert_same_rows, fail_once, run_sql
+from tests.support import add_file, assert_matches_sql, assert_same_rows, fail_once, run_sql
 
 STREAMS = [
     (labs.stream_lab_ingest, LAB_FEED, (stores, "append_messages")),
@@ -54,6 +58,35 @@ def test_each_rejected_message_is_quarantined_once_with_its_raw_fields(spark, aw
     assert_same_rows(quarantined, run_sql(awkward_dir, f"{messages} WHERE NOT valid"))
 
 
+def test_a_new_score_card_sees_the_readings_from_before_it(spark, tmp_path):
+    inputs, outputs = tmp_path / "in", tmp_path / "out"
+    add_file(inputs, REGISTRY, [("P1", "K", 70, None, None, None)])
+    add_file(inputs, RISK_MODELS, [(feature, feature, 0.0, 0.0, 1.0, 1.0) for feature in ("value_max", "value_min")])
+    for values, card in (([-2.0, 3.0], "value_max"), ([1.0], "value_min")):
+        add_file(inputs, LABS, [("P1", None, ALC.code, ALC.name, value, ALC.unit) for value in values])
+        scores = labs.stream_risk_scores(spark, inputs, outputs, model_name=card)
+    assert_same_rows(scores, [("P1", 3, 1 / (1 + math.exp(2)), 0)])
+
+
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    store = stores.MessageStore(spark, tmp_path / "out", LABS)
+    add_file(tmp_path, LAB_FEED, [])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(labs.stream_lab_ingest, spark, tmp_path, tmp_path / "out", poll_every="200 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for number in (1, 2):
+                message = (number, datetime(2026, 1, 5), "P1", "2026-01-05", ALC.code, ALC.name, "4.5", ALC.unit)
+                add_file(tmp_path, LAB_FEED, [message])
+                query.processAllAvailable()
+                assert store.read().count() == number
+        finally:
+            query.stop()
+        assert running.result().count() == 2
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, tiny_dir):
     before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     cohort.stream_monthly_contacts(spark, tiny_dir)

@@ -29,12 +29,13 @@ class Stopped(Exception):
 
 
 def add_file(folder, spec, rows):
-    """Add one Parquet file of rows to the table in ``folder``, as a delivery would."""
+    """Add one Parquet file of rows to the table in ``folder``, appearing all at once as a delivery must."""
     table = Path(folder) / f"{spec.name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     schema = pa.schema([(field.name, _ARROW_TYPES[field.dtype]) for field in spec.fields])
     records = pa.Table.from_pylist([dict(zip(spec.columns, row, strict=True)) for row in rows], schema)
-    pq.write_table(records, table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    pq.write_table(records, table / "_incoming")
+    (table / "_incoming").rename(table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
 def run_sql(folder, statement):
