@@ -36,11 +36,6 @@ def with_prediction(rows: DataFrame, score: Column) -> DataFrame:
     return rows.withColumn(SCORE, score).withColumn(PREDICTION, predicted_class(F.col(SCORE)))
 
 
-def binary_label(label: Column) -> Column:
-    """The column ``label`` as MLlib wants it. Stating the number of classes saves it a pass to find that out."""
-    return label.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-
-
 def training_partitions(n_rows: int) -> int:
     """Into how many partitions to cut the rows of an iterative fit.
 

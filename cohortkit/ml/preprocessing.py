@@ -4,6 +4,7 @@ MLlib's own stages give other numbers: its imputer takes a lower, approximate me
 uses the sample deviation, and its encoder drops the last category.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model, Pipeline
@@ -13,6 +14,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.errors import CohortKitError
 from cohortkit.frames import collect_bounded
 from cohortkit.functions.numbers import finite_or_null
 from cohortkit.operators.categories import categories_of, most_frequent
@@ -84,11 +86,13 @@ class Standardizer(ColumnEstimator):
     """Learns each column's mean and population standard deviation. A constant column gets spread 1."""
 
     def _fit(self, dataset: DataFrame) -> ScaleModel:
-        scales = {
-            name: (moments.low, 1.0) if moments.low == moments.high else (moments.mean, moments.deviation)
-            for name, moments in column_moments(dataset, self.getInputCols()).items()
-        }
-        return ScaleModel({name: scales.get(name) for name in self.getInputCols()})
+        scales = dict.fromkeys(self.getInputCols())
+        for name, moments in column_moments(dataset, self.getInputCols()).items():
+            if not math.isfinite(moments.deviation):
+                raise CohortKitError(f"{name} cannot be scaled: its values run from {moments.low} to {moments.high}")
+            is_constant = moments.low == moments.high or moments.deviation == 0
+            scales[name] = (moments.low, 1.0) if is_constant else (moments.mean, moments.deviation)
+        return ScaleModel(scales)
 
 
 class IndicatorModel(ColumnModel):

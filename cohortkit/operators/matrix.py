@@ -14,6 +14,7 @@ from cohortkit.functions.numbers import finite_or_null, is_finite
 from cohortkit.operators.distributions import quantile_sketch, quantiles
 
 _BRACKET_ERROR = 0.002
+_MAX_VALUES_PER_TASK = 100_000
 
 
 def array_columns(array: str, names: Sequence[str]) -> list[Column]:
@@ -58,15 +59,20 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
 
     A sketch first brackets each median. Clamping a column to its bracket leaves the median where it is, but turns
     over 99 % of the values into copies of the two ends, which are counted away before anything is shuffled.
+    One task finishes a column if its bracket is known to hold few values; larger brackets are ranked in blocks.
     """
     cells = _finite_cells(rows, columns)
     ends = quantile_sketch("value", [0.5 - _BRACKET_ERROR, 0.5 + _BRACKET_ERROR], _BRACKET_ERROR)
-    brackets = dict(cells.groupBy("position").agg(ends).collect())
+    sketches = cells.groupBy("position").agg(ends.alias("ends"), F.count("*").alias("n")).collect()
+    brackets = {sketch.position: sketch.ends for sketch in sketches}
     lows, highs = zip(*(brackets.get(position, (0.0, 0.0)) for position in range(len(columns))))
 
     low, high = (F.get(F.lit(list(edges)), "position") for edges in (lows, highs))
     clamped = cells.withColumn("value", F.least(F.greatest("value", low), high))
-    medians = quantiles(clamped, "value", ["position"], {"median": 0.5})
+    if all(4 * _BRACKET_ERROR * sketch.n <= _MAX_VALUES_PER_TASK for sketch in sketches):
+        medians = clamped.groupBy("position").agg(F.median("value").alias("median"))
+    else:
+        medians = quantiles(clamped, "value", ["position"], {"median": 0.5})
     return {columns[row.position]: row.median for row in medians.collect()}
 
 

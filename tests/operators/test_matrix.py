@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from cohortkit.frames import small_frame
+from cohortkit.operators import matrix
 from cohortkit.operators.matrix import array_columns, column_medians, is_complete, missing_cells
 from tests.support import INF, NAN, assert_same_rows
 
@@ -15,7 +16,9 @@ def test_array_columns_trust_only_arrays_of_the_right_length(spark):
 
 
 @pytest.mark.parametrize("n_rows", [1, 2, 3, 250, 501, 30_000])
-def test_column_medians_are_exact(spark, as_if_large, n_rows):
+@pytest.mark.parametrize("values_per_task", [0, 100_000])
+def test_column_medians_are_exact(spark, as_if_large, monkeypatch, n_rows, values_per_task):
+    monkeypatch.setattr(matrix, "_MAX_VALUES_PER_TASK", values_per_task)
     rng = np.random.default_rng(n_rows)
     columns = {
         "smooth": rng.normal(size=n_rows),
