@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.functions.columns import any_of
 from cohortkit.functions.numbers import bin_start, is_finite
 from cohortkit.operators.joins import attach
 from cohortkit.operators.ranking import BLOCK, range_blocks, sum_before
@@ -99,22 +100,24 @@ def _tally(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 
 def _quantiles_of(tally: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
-    blocks_of_group = Window.partitionBy(_GROUP)
-    block_sizes = tally.groupBy(_GROUP, BLOCK).agg(F.sum(_COPIES).alias("_size"))
-    offsets = block_sizes.select(
-        _GROUP,
-        BLOCK,
-        sum_before("_size", blocks_of_group.orderBy(BLOCK)).alias("_offset"),
-        F.sum("_size").over(blocks_of_group).alias("n"),
+    """Count the blocks to see which ones hold the quantiles, and sort only those."""
+    blocks_of_group, offset = Window.partitionBy(_GROUP), F.col("_offset")
+    sizes = tally.groupBy(_GROUP, BLOCK).agg(F.sum(_COPIES).alias("_size"))
+    blocks = sizes.withColumns(
+        {"_offset": sum_before("_size", blocks_of_group.orderBy(BLOCK)), "n": F.sum("_size").over(blocks_of_group)}
     )
-    smaller = F.col("_offset") + sum_before(_COPIES, Window.partitionBy(_GROUP, BLOCK).orderBy(_VALUE))
-    ranked = tally.join(offsets, [_GROUP, BLOCK]).withColumn("_smaller", smaller)
-    return ranked.groupBy(_GROUP, "n").agg(*(_hazen(p).alias(name) for name, p in probabilities.items()))
+    holds_quantile = any_of(_position(p).between(offset, offset + F.col("_size") + 1) for p in probabilities.values())
+    smaller = offset + sum_before(_COPIES, Window.partitionBy(_GROUP, BLOCK).orderBy(_VALUE))
+    ranked = tally.join(blocks.where(holds_quantile), [_GROUP, BLOCK]).withColumn("_smaller", smaller)
+    return ranked.groupBy(_GROUP, "n").agg(*(_value_at(_position(p)).alias(name) for name, p in probabilities.items()))
 
 
-def _hazen(probability: float) -> Column:
-    """The value at a rank is the largest one that has fewer than that many values below it."""
-    position = F.least(F.greatest(F.col("n") * probability + 0.5, F.lit(1.0)), F.col("n"))
+def _position(probability: float) -> Column:
+    return F.least(F.greatest(F.col("n") * probability + 0.5, F.lit(1.0)), F.col("n"))
+
+
+def _value_at(position: Column) -> Column:
+    """The value at a whole position is the largest one that has fewer than that many values below it."""
     lower, upper = (
         F.max(F.when(F.col("_smaller") < rank, F.col(_VALUE))) for rank in (F.floor(position), F.ceil(position))
     )
