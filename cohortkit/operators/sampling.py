@@ -1,20 +1,23 @@
 """Repeatable randomness over tables that have no key.
 
-Draws are a function of a row's content, so copies of a row need numbers of their own to get different draws. A
-window would number all the copies of one row in one task; these operators count the copies and expand them again.
+Draws are a function of a row's content, which cannot tell its copies apart. A window would number all the copies of
+one row in one task; these operators count the copies instead, and expand them again as needed.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.draws import DEFAULT_SEED, Draws
+from cohortkit.operators.joins import attach
+from cohortkit.operators.ranking import BLOCK, sum_before
 from cohortkit.session import shuffle_partitions
+from cohortkit.sources.scratch import materialize
 
 COPY_NO = "copy_no"
 _COPIES, _GROUP = "_copies", "_group"
+_SAMPLE_BLOCKS = 2**16
 
 
 def number_copies(rows: DataFrame, chunk_size: int = 10_000) -> DataFrame:
@@ -37,30 +40,32 @@ def number_copies(rows: DataFrame, chunk_size: int = 10_000) -> DataFrame:
 def sample_per_group(rows: DataFrame, by: Sequence[str], size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, or all rows of a smaller group.
 
-    Adds ``draw_no``, from 1, and ``n_rows``, the size of the group. Every row, and every copy of a row, gets an
-    exponential waiting time, and the shortest times win. A row's copies need no more than their ``size`` shortest
-    times, and those can be drawn directly: with m copies left, the wait for the next is exponential with rate m.
+    Adds ``draw_no``, from 1, and ``n_rows``, the size of the group. Each group is lined up in order of a seeded hash,
+    and rows are taken at even steps from a random start. So every row, and every copy of one, is equally likely. Only
+    the few blocks of the line on which a step lands are ever shuffled and sorted.
     """
     if size < 1:
         raise ValueError(f"the sample size must be at least 1, got {size}")
-    counted, copies, group = _count_copies(rows), F.col(_COPIES), F.struct(*by).alias(_GROUP)
-
-    def with_next_wait(waits: Column, copy_no: Column) -> Column:
-        gap = Draws(seed, [*rows.columns, copy_no]).exponential("sample") / (copies - copy_no + 1)
-        return F.array_append(waits, F.coalesce(F.try_element_at(waits, F.lit(-1)), F.lit(0.0)) + gap)
-
-    copy_numbers = F.sequence(F.lit(1), F.least(copies, F.lit(size)))
-    wait = F.explode(F.aggregate(copy_numbers, F.array().cast("array<double>"), with_next_wait))
-
-    # Spark keeps only each task's winners before a shuffle. Heats among the tasks keep the final small as well.
-    heat = F.spark_partition_id() % math.isqrt(shuffle_partitions(rows.sparkSession))
-    winners = counted.withColumn("_wait", wait).select("*", group, heat.alias("_heat"))
-    for rivals in ([_GROUP, "_heat"], [_GROUP]):
-        place = F.row_number().over(Window.partitionBy(*rivals).orderBy("_wait", *rows.columns))
-        winners = winners.withColumn("draw_no", place).where(F.col("draw_no") <= size)
+    lot = Draws(seed, rows.columns).bits("sample")
+    lined_up = rows.withColumn("_lot", lot).withColumn(BLOCK, F.pmod("_lot", _SAMPLE_BLOCKS))
+    group, n_rows, offset = F.struct(*by), F.col("n_rows"), F.col("_offset")
+
+    def draws_among_first(count: Column) -> Column:
+        steps = count.cast("double") * F.least(n_rows, F.lit(size)) / n_rows
+        return F.ceil(steps - Draws(seed, [_GROUP]).unit("start")).cast("int")
+
+    in_group = Window.partitionBy(_GROUP)
+    sizes = lined_up.groupBy(*by, BLOCK).agg(F.count("*").alias("_size")).select(group.alias(_GROUP), BLOCK, "_size")
+    blocks = sizes.withColumns(
+        {"_offset": sum_before("_size", in_group.orderBy(BLOCK)), "n_rows": F.sum("_size").over(in_group)}
+    )
+    landed_on = materialize(blocks.where(draws_among_first(offset) < draws_among_first(offset + F.col("_size"))))
 
-    sizes = counted.groupBy(group).agg(F.sum(copies).alias("n_rows"))
-    return winners.join(sizes, _GROUP).select(*rows.columns, "draw_no", "n_rows")
+    members = _count_copies(attach(lined_up.withColumn(_GROUP, group), landed_on, [BLOCK, _GROUP]))
+    ahead = offset + sum_before(_COPIES, Window.partitionBy(BLOCK, _GROUP).orderBy("_lot", *rows.columns))
+    first, last = draws_among_first(F.col("_ahead")) + 1, draws_among_first(F.col("_ahead") + F.col(_COPIES))
+    drawn = members.withColumn("_ahead", ahead).where(first <= last)
+    return drawn.select(*rows.columns, F.explode(F.sequence(first, last)).alias("draw_no"), "n_rows")
 
 
 def _count_copies(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from cohortkit.functions.columns import all_present, recode
 from cohortkit.functions.numbers import is_finite
 from cohortkit.functions.text import format_metric
 from cohortkit.operators.distributions import approximate_quantiles, box_stats, histogram, outliers
-from cohortkit.operators.history import DAY, event_counts
+from cohortkit.operators.history import event_counts
 from cohortkit.operators.joins import attach
 from cohortkit.operators.ranking import first_rows
-from cohortkit.operators.trends import trend_line
-from cohortkit.plans.clinical import PATIENT, alc_points, cohort_figures, is_labelled
+from cohortkit.plans.clinical import PATIENT, cohort_figures, is_labelled
+from cohortkit.plans.trajectories import alc_trend
 from cohortkit.session import map_concurrently
 from cohortkit.sources.catalog import CONTACTS, FAST, LABS, PROGNOSIS_NAMES, REGISTRY, STABLE
 from cohortkit.sources.parquet import read_cohort, read_table, write_table
@@ -45,7 +45,7 @@ def cohort_explorer_report(spark: SparkSession, input_dir: str, output_dir: str
     charts = {
         "lab_box_stats": lambda: lab_box_stats(spark, input_dir),
         "visit_box_stats": lambda: visit_box_stats(spark, input_dir),
-        "alc_trend": lambda: trend_line(alc_points(cohort.labs, cohort.registry), DAY, "value"),
+        "alc_trend": lambda: alc_trend(spark, input_dir),
         "analyte_catalog": lambda: analyte_catalog(spark, input_dir),
         "age_histogram": lambda: age_histogram(spark, input_dir),
         "registry_preview": lambda: registry_preview(spark, input_dir),
@@ -57,14 +57,15 @@ def cohort_explorer_report(spark: SparkSession, input_dir: str, output_dir: str
     def median_visits(label: int) -> Column:
         return stored["visit_box_stats"].where(F.col("label") == label).select("median").scalar()
 
+    pooled_trend = stored["alc_trend"].where(F.col("scope") == "all")
     headline = cohort.registry.agg(*cohort_figures()).withColumns(
         {
             "median_visits_stable": median_visits(STABLE),
             "median_visits_fast": median_visits(FAST),
             "n_analyte_names": stored["analyte_catalog"].agg(F.count("*")).scalar(),
-            "n_points": stored["alc_trend"].select("n_points").scalar(),
-            "trend_slope": stored["alc_trend"].select("slope").scalar(),
-            "trend_intercept": stored["alc_trend"].select("intercept").scalar(),
+            "n_points": pooled_trend.select("n_points").scalar(),
+            "trend_slope": pooled_trend.select("slope").scalar(),
+            "trend_intercept": pooled_trend.select("intercept").scalar(),
         }
     )
     return write_table(headline, folder, "headline")
@@ -143,7 +144,7 @@ def _preview(rows: DataFrame, time: str, limit: int) -> DataFrame:
 
 
 def _labs_by_sex_and_label(spark: SparkSession, input_dir: str, *lab_columns: str) -> DataFrame:
-    labs = read_table(spark, input_dir, LABS).where(F.col("name").isNotNull() & is_finite("value"))
-    patients = read_table(spark, input_dir, REGISTRY).where(F.col("sex").isNotNull() & is_labelled())
+    labs = read_table(spark, input_dir, LABS).where(all_present("name") & is_finite("value"))
+    patients = read_table(spark, input_dir, REGISTRY).where(all_present("sex") & is_labelled())
     results = labs.select(PATIENT, "name", "value", *lab_columns)
     return attach(results, patients.select(PATIENT, "sex", "label"), PATIENT)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.errors import MissingTableError
-from cohortkit.operators.history import HISTORY_FEATURES, SUMMARY_SCHEMA, merge_summaries, with_slope
+from cohortkit.operators.history import SUMMARY_SCHEMA, history_features, merge_summaries
 from cohortkit.operators.records import last_record
 from cohortkit.operators.validation import ERRORS, TYPED, Verdict, assess_all, check_text, enforce, separate
 from cohortkit.plans.clinical import PATIENT, PATIENT_COLUMNS, patient_summaries
@@ -17,6 +17,13 @@ from cohortkit.sources.scratch import cached
 from cohortkit.sources.spec import TableSpec
 from cohortkit.sources.versioned import KeyedTable, Versions
 
+_PATIENT_SCHEMA = "patient_id string, sex string, age_at_dx bigint, label bigint"
+_BASELINE_SCHEMA = f"{_PATIENT_SCHEMA}, dx_date timestamp_ntz, {SUMMARY_SCHEMA}"
+_MATRIX_SCHEMA = (
+    f"{_PATIENT_SCHEMA}, value_max double, value_min double, n_readings bigint, slope double, n_events bigint, "
+    "refreshed boolean"
+)
+
 
 class CohortStore:
     """Three register tables that are only ever replaced together, and only by wholly valid ones."""
@@ -109,18 +116,17 @@ class FeatureStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{PATIENT} string, sex string, age_at_dx bigint, label bigint, {SUMMARY_SCHEMA}"
         self._spark = spark
-        self._baseline = KeyedTable(spark, files.join(folder, "baseline"), PATIENT, f"{schema}, dx_date timestamp_ntz")
-        self._current = KeyedTable(spark, files.join(folder, "features"), PATIENT, f"{schema}, refreshed boolean")
+        self._baseline = KeyedTable(spark, files.join(folder, "register_summaries"), PATIENT, _BASELINE_SCHEMA)
+        self._matrix = KeyedTable(spark, files.join(folder, "features"), PATIENT, _MATRIX_SCHEMA)
         self._contacts, self._labs = MessageStore(spark, folder, CONTACTS), MessageStore(spark, folder, LABS)
 
     def start_from(self, cohort: Cohort) -> None:
         """Summarise the register tables into the store, unless that has been done before."""
         if not self._baseline.exists():
             self._baseline.replace(patient_summaries(cohort))
-        if not self._current.exists():
-            self._current.replace(self._baseline.read().withColumn("refreshed", F.lit(False)))
+        if not self._matrix.exists():
+            self._matrix.replace(_matrix_rows(self._baseline.read(), refreshed=False))
 
     def apply(self, contact_messages: DataFrame, lab_messages: DataFrame) -> None:
         """Take in the messages, and upsert the features of the patients they concern."""
@@ -131,8 +137,12 @@ class FeatureStore:
         with cached(self._baseline.read().join(named, PATIENT, "left_semi")) as baseline:
             added = patient_summaries(Cohort(baseline, self._contacts.read(), self._labs.read()))
             grown = added.where(F.col("n_events") + F.col("n_readings") > 0)
-            self._current.upsert(merge_summaries(grown, baseline, PATIENT).withColumn("refreshed", F.lit(True)))
+            self._matrix.upsert(_matrix_rows(merge_summaries(grown, baseline, PATIENT), refreshed=True))
 
     def read(self) -> DataFrame:
         """Each patient's current features, and whether messages have ``refreshed`` them."""
-        return with_slope(self._current.read()).select(*PATIENT_COLUMNS, *HISTORY_FEATURES, "refreshed")
+        return self._matrix.read()
+
+
+def _matrix_rows(summaries: DataFrame, refreshed: bool) -> DataFrame:
+    return history_features(summaries, PATIENT_COLUMNS).withColumn("refreshed", F.lit(refreshed))

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import as_rows, recode
+from cohortkit.functions.columns import all_present, as_rows, recode
 from cohortkit.functions.dates import add_days
 from cohortkit.functions.draws import DEFAULT_SEED, Draws
 from cohortkit.functions.numbers import at_least, clip_to_int, round_to
@@ -148,7 +148,7 @@ def draw_labs(visits: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SEED)
 
 
 def _diagnosed_patients(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, REGISTRY).where(is_labelled() & F.col("dx_date").isNotNull())
+    return read_table(spark, input_dir, REGISTRY).where(is_labelled() & all_present("dx_date"))
 
 
 def _tasks_for(spark: SparkSession, size: int) -> int:
