@@ -9,5 +9,3 @@ The package is layered, and each layer uses only those listed before it:
 * ``plans``: the batch jobs, each a function of a session and an input folder.
 * ``streaming``: the jobs that keep a stored table current as files arrive.
 """
-
-__version__ = "0.1.0"

@@ -19,12 +19,6 @@ DEFAULT_SEED = 42
 _FRACTION_BITS = 52
 
 
-def check_seed(seed: int) -> None:
-    """Refuse a seed that is not a whole number."""
-    if isinstance(seed, bool) or not isinstance(seed, Integral):
-        raise ValueError(f"the seed must be a whole number, got {seed!r}")
-
-
 @dataclass(frozen=True)
 class Draws:
     """The draws of the rows identified by ``keys``. Draws with different tags are independent."""
@@ -33,7 +27,8 @@ class Draws:
     keys: Sequence[ColumnOrName]
 
     def __post_init__(self) -> None:
-        check_seed(self.seed)
+        if isinstance(self.seed, bool) or not isinstance(self.seed, Integral):
+            raise ValueError(f"the seed must be a whole number, got {self.seed!r}")
 
     def bits(self, tag: str) -> Column:
         """A uniform 64-bit integer."""

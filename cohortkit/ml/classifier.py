@@ -42,7 +42,7 @@ def training_partitions(n_rows: int) -> int:
     Every pass pays for each partition's partial result as well as for each row, and the sum of the two costs is
     least when the count grows with the square root of the rows. Very large inputs get more, to bound a task's size.
     """
-    return max(1, math.ceil(math.sqrt(n_rows / _BREAK_EVEN_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    return max(2, math.ceil(math.sqrt(n_rows / _BREAK_EVEN_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
 
 
 def concurrent_folds(spark: SparkSession, n_rows: int) -> int:

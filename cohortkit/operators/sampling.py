@@ -23,17 +23,17 @@ _SAMPLE_BLOCKS = 2**16
 def number_copies(rows: DataFrame, chunk_size: int = 10_000) -> DataFrame:
     """The same rows, with equal ones numbered from 1 in ``copy_no``.
 
-    A row's first ``chunk_size`` copies are expanded where they were counted. Only further chunks are shuffled again,
-    to spread them over the cluster.
+    A row's first chunk of copies is expanded where they were counted, and only further chunks are shuffled again, to
+    spread them over the cluster. Chunks have ``chunk_size`` copies, or more if there would be more chunks than that.
     """
-    copies, start = F.col(_COPIES), F.col("_start")
-    counted = _count_copies(rows)
-    later_starts = F.when(copies > chunk_size, F.sequence(F.lit(chunk_size + 1), copies, F.lit(chunk_size)))
+    counted, copies, start = _count_copies(rows), F.col(_COPIES), F.col("_start")
+    step = F.greatest(F.lit(chunk_size), F.ceil(F.sqrt(copies)))
+    later_starts = F.when(copies > step, F.sequence(step + 1, copies, step))
     later_chunks = counted.withColumn("_start", F.explode(later_starts))
     chunks = counted.withColumn("_start", F.lit(1)).unionByName(
         later_chunks.repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
     )
-    numbers = F.sequence(start, F.least(start + (chunk_size - 1), copies))
+    numbers = F.sequence(start, F.least(start + step - 1, copies))
     return chunks.select(*rows.columns, F.explode(numbers).alias(COPY_NO))
 
 

@@ -10,7 +10,6 @@ from collections.abc import Hashable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
-from numbers import Real
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from cohortkit.functions.columns import recode
 from cohortkit.functions.draws import DEFAULT_SEED, Draws
 from cohortkit.operators.ranking import BLOCK, STRATUM, RankedStrata, range_blocks
 from cohortkit.session import shuffle_partitions
+from cohortkit.settings import check_settings
 from cohortkit.sources.scratch import checkpoint
 
 TRAIN, TEST = "train", "test"
@@ -84,12 +84,6 @@ class Folds:
         return len(self.class_sizes) == 2 and min(self.class_sizes.values()) >= self.count
 
 
-def check_test_size(test_size: float) -> None:
-    """Refuse a test share that would leave one side empty by definition."""
-    if not isinstance(test_size, Real) or not 0 < test_size < 1:
-        raise ValueError(f"test_size must be strictly between 0 and 1, got {test_size!r}")
-
-
 def hold_out(
     rows: DataFrame, key: str, test_size: float, seed: int = DEFAULT_SEED, stratify: str | None = None
 ) -> Holdout:
@@ -98,7 +92,7 @@ def hold_out(
     The test rows of a class are those with the smallest hashes. Hashes are uniform, so their leading bits already
     cut the order into even blocks, and finding the cut-off needs no shuffle of the table.
     """
-    check_test_size(test_size)
+    check_settings(test_size=test_size)
     draw = Draws(seed, [key]).bits("split")
     block_bits = min((4 * shuffle_partitions(rows.sparkSession)).bit_length(), _MAX_BLOCK_BITS)
     stratum = F.lit(0) if stratify is None else F.col(stratify)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import all_present, recode
 from cohortkit.functions.numbers import is_finite
-from cohortkit.ml.settings import SETTINGS
 from cohortkit.operators.joins import attach
 from cohortkit.operators.metrics import accuracy, area_under_roc, classification_report, confusion_counts
 from cohortkit.operators.records import first_record, last_record
+from cohortkit.settings import SETTINGS
 from cohortkit.sources.appending import append_new
 from cohortkit.sources.catalog import HOLDOUT_SCORES, RUN_METRICS, RUN_PARAMS, RUNS
 from cohortkit.sources.parquet import append_rows, read_table, table_path

@@ -4,6 +4,8 @@ Preprocessing and classifier are always fitted on training patients alone. A job
 patients of either label to do its work.
 """
 
+from collections.abc import Mapping
+
 from pyspark.ml import Estimator, Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ from cohortkit.plans.preparation import (
     split_patients,
 )
 from cohortkit.plans.synthesis import build_synthetic_cohort
-from cohortkit.session import map_concurrently
+from cohortkit.session import map_concurrently, map_values
 from cohortkit.sources.parquet import read_cohort, write_table
 from cohortkit.sources.scratch import materialize, output_folder
 
@@ -71,7 +73,7 @@ def train_progression_models(
 
     scores = _score_both_models(materialize(patient_features(cohort)), holdout, seed)
     reports = classification_report(scores, "label", PREDICTION, ["model"]).where(F.col("entry") != "accuracy")
-    skill = _skill(scores, "model", holdout.n_rows)
+    skill = _skill(scores, holdout.n_rows)
     return reports.join(skill.select("model", "accuracy", "roc_auc", "n_train"), "model")
 
 
@@ -133,8 +135,7 @@ def forest_walkthrough(
     training, test = _preprocess(features, holdout.is_test)
     training = write_table(training, folder, "training_matrix")
     forest = ForestClassifier(MODEL_INPUTS, "label", PATIENT, seed=seed).fit(training)
-    test_scores = materialize(forest.transform(test).select("label", SCORE))
-    test_auc = area_under_roc(test_scores, "label", SCORE).first().auc
+    test_auc = _skill(_store_scores({"forest": forest.transform(test)}), holdout.n_rows).first().roc_auc
 
     ranking = small_frame(spark, forest.ranked_importances(), "feature string, importance double, importance_rank int")
     input_gaps = gaps.replace("sex", "sex_m", "feature").select("feature", "n_missing")
@@ -153,7 +154,7 @@ def cohort_cross_validation(spark: SparkSession, input_dir: str, n_folds: int =
     features = materialize(patient_features(cohort).where(is_labelled()))
     width = concurrent_folds(spark, folds.n_rows)
     scores = map_concurrently(spark, lambda fold: _score_logistic(features, folds.fold == fold), range(n_folds), width)
-    return _skill(materialize(stack(dict(enumerate(scores)), "fold")), "fold", folds.n_rows)
+    return _skill(_store_scores(dict(enumerate(scores))), folds.n_rows).withColumnRenamed("model", "fold")
 
 
 def first_year_model_check(
@@ -170,11 +171,9 @@ def first_year_model_check(
         schema = "history string, n_train bigint, n_test bigint, accuracy double, roc_auc double"
         return no_rows(spark, schema, _TOO_FEW_TO_TEST)
 
-    histories = {"full": patient_features, "first_year": early_patient_features}
-    scores = map_concurrently(
-        spark, lambda build: _score_logistic(materialize(build(cohort)), holdout.is_test), histories.values()
-    )
-    return _skill(materialize(stack(dict(zip(histories, scores)), "history")), "history", holdout.n_rows)
+    histories = {"full": patient_features(cohort), "first_year": early_patient_features(cohort)}
+    scores = map_values(spark, lambda features: _score_logistic(materialize(features), holdout.is_test), histories)
+    return _skill(_store_scores(scores), holdout.n_rows).withColumnRenamed("model", "history")
 
 
 def synthetic_signal_recovery(
@@ -199,7 +198,7 @@ def measure_signal(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED
 
     features = materialize(patient_features(cohort))
     gaps = missing_cells(features, features.columns).where(F.col("feature") == "total").select("n_missing")
-    skill = _skill(_score_both_models(features, holdout, seed), "model", holdout.n_rows)
+    skill = _skill(_score_both_models(features, holdout, seed), holdout.n_rows)
     return skill.select("model", "n_train", "n_test", gaps.scalar().alias("n_missing"), "accuracy", "roc_auc")
 
 
@@ -243,12 +242,9 @@ def _preprocess(features: DataFrame, is_test: Column) -> tuple[DataFrame, DataFr
     return inputs.where(~is_test), inputs.where(is_test)
 
 
-def _test_scores(classifier: Estimator, training: DataFrame, test: DataFrame) -> DataFrame:
-    return classifier.fit(training).transform(test).select("label", SCORE, PREDICTION)
-
-
 def _score_logistic(features: DataFrame, is_test: Column) -> DataFrame:
-    return _test_scores(LogisticClassifier(MODEL_INPUTS, "label"), *_preprocess(features, is_test))
+    training, test = _preprocess(features, is_test)
+    return LogisticClassifier(MODEL_INPUTS, "label").fit(training).transform(test)
 
 
 def _score_both_models(features: DataFrame, holdout: Holdout, seed: int) -> DataFrame:
@@ -257,16 +253,18 @@ def _score_both_models(features: DataFrame, holdout: Holdout, seed: int) -> Data
         "logistic": LogisticClassifier(MODEL_INPUTS, "label"),
         "forest": ForestClassifier(MODEL_INPUTS, "label", PATIENT, seed=seed),
     }
-    scores = map_concurrently(
-        features.sparkSession, lambda classifier: _test_scores(classifier, training, test), classifiers.values()
-    )
-    return materialize(stack(dict(zip(classifiers, scores)), "model"))
-
-
-def _skill(scores: DataFrame, by: str, n_labelled: int) -> DataFrame:
-    """``n_train``, ``n_test``, ``accuracy`` and ``roc_auc`` of each set of test scores."""
-    figures = accuracy(scores, "label", PREDICTION, [by]).join(area_under_roc(scores, "label", SCORE, [by]), by)
-    n_test = F.col("n_judged")
-    return figures.select(
-        by, (n_labelled - n_test).alias("n_train"), n_test.alias("n_test"), "accuracy", F.col("auc").alias("roc_auc")
-    )
+    scores = map_values(features.sparkSession, lambda classifier: classifier.fit(training).transform(test), classifiers)
+    return _store_scores(scores)
+
+
+def _store_scores(by_model: Mapping[object, DataFrame]) -> DataFrame:
+    """One table of several models' test scores, computed once however many metrics read it."""
+    return materialize(stack(by_model, "model").select("model", "label", SCORE, PREDICTION))
+
+
+def _skill(scores: DataFrame, n_labelled: int) -> DataFrame:
+    """``n_train``, ``n_test``, ``accuracy`` and ``roc_auc`` of each ``model``."""
+    accuracies = accuracy(scores, "label", PREDICTION, ["model"]).withColumnRenamed("n_judged", "n_test")
+    areas = area_under_roc(scores, "label", SCORE, ["model"]).withColumnRenamed("auc", "roc_auc")
+    n_train = (n_labelled - F.col("n_test")).alias("n_train")
+    return accuracies.join(areas, "model").select("model", n_train, "n_test", "accuracy", "roc_auc")

@@ -59,3 +59,8 @@ def map_concurrently(
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def map_values(spark: SparkSession, action: Callable[[Item], Result], items: Mapping[str, Item]) -> dict[str, Result]:
+    """``map_concurrently`` over named items, giving each result the name of its item."""
+    return dict(zip(items, map_concurrently(spark, action, items.values())))

@@ -18,6 +18,10 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        # On tables this small, most time goes to describing and compiling plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.codegen.cache.maxEntries": "3000",
     }
     session = build_session("cohortkit tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
