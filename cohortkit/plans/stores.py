@@ -13,7 +13,7 @@ from cohortkit.sources import files
 from cohortkit.sources.appending import append_messages, read_messages
 from cohortkit.sources.catalog import CONTACTS, LABS, REGISTRY, REGISTRY_FEED
 from cohortkit.sources.parquet import QUARANTINE, Cohort, read_cohort, table_path, write_tables
-from cohortkit.sources.scratch import cached
+from cohortkit.sources.scratch import checkpoint, materialize
 from cohortkit.sources.spec import TableSpec
 from cohortkit.sources.versioned import KeyedTable, Versions
 
@@ -62,12 +62,12 @@ class MessageStore:
 
     def take(self, messages: DataFrame) -> None:
         """Store the messages that have not been seen before. Redeliveries are exact copies."""
-        with cached(check_text(messages.distinct(), self._spec)) as checked:
-            parts = {
-                self._accepted: checked.where(F.col(ERRORS) == "").select("message_id", "sent_at", f"{TYPED}.*"),
-                self._rejected: checked.where(F.col(ERRORS) != "").drop(TYPED),
-            }
-            map_concurrently(self._spark, lambda path: append_messages(parts[path], path, "message_id"), parts)
+        checked = checkpoint(check_text(messages.distinct(), self._spec))
+        parts = {
+            self._accepted: checked.where(F.col(ERRORS) == "").select("message_id", "sent_at", f"{TYPED}.*"),
+            self._rejected: checked.where(F.col(ERRORS) != "").drop(TYPED),
+        }
+        map_concurrently(self._spark, lambda path: append_messages(parts[path], path, "message_id"), parts)
 
     def read(self) -> DataFrame:
         """All accepted messages."""
@@ -134,10 +134,10 @@ class FeatureStore:
         map_concurrently(self._spark, lambda store: store.take(deliveries[store]), deliveries)
 
         named = contact_messages.select(PATIENT).union(lab_messages.select(PATIENT)).distinct()
-        with cached(self._baseline.read().join(named, PATIENT, "left_semi")) as baseline:
-            added = patient_summaries(Cohort(baseline, self._contacts.read(), self._labs.read()))
-            grown = added.where(F.col("n_events") + F.col("n_readings") > 0)
-            self._matrix.upsert(_matrix_rows(merge_summaries(grown, baseline, PATIENT), refreshed=True))
+        baseline = materialize(self._baseline.read().join(named, PATIENT, "left_semi"))
+        added = patient_summaries(Cohort(baseline, self._contacts.read(), self._labs.read()))
+        grown = added.where(F.col("n_events") + F.col("n_readings") > 0)
+        self._matrix.upsert(_matrix_rows(merge_summaries(grown, baseline, PATIENT), refreshed=True))
 
     def read(self) -> DataFrame:
         """Each patient's current features, and whether messages have ``refreshed`` them."""
