@@ -1,5 +1,6 @@
 """Joins of a large fact table to its entities that stay balanced when a few keys own much of the table."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 
@@ -18,6 +19,8 @@ _MIN_PROFILE_ROWS = 10
 _MAX_HOT_KEYS = 200
 _SALTS_PER_PARTITION = 8
 
+log = logging.getLogger(__name__)
+
 
 def attach(
     facts: DataFrame,
@@ -50,6 +53,7 @@ def attach(
     if not salts:
         return facts.join(entities, keys, how)
 
+    log.info("Spreading %d hot value(s) of %s over %d parts", len(salts), ", ".join(keys), sum(salts.values()))
     n_salts = _salt_count(key_hash, salts)
     salted = facts.withColumn(_SALT, F.when(n_salts > 1, F.pmod(_stable_row_hash(facts), n_salts)).otherwise(0))
     copied = entities.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -11,6 +11,7 @@ from collections.abc import Hashable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cohortkit.errors import CohortKitError
 from cohortkit.frames import collect_bounded, small_frame
 from cohortkit.functions.columns import ColumnOrName, any_of
 from cohortkit.session import shuffle_partitions
@@ -105,6 +106,8 @@ class RankedStrata:
         counts = rows.groupBy(STRATUM, BLOCK).count()
         for stratum, block, size in collect_bounded(counts, _MAX_STRATUM_BLOCKS, "blocks over all classes"):
             self._block_sizes[stratum][block] = size
+        if None in self._block_sizes:
+            raise CohortKitError("some rows have no class; leave out the rows with a null label first")
 
     @property
     def sizes(self) -> dict[Hashable, int]:
@@ -116,11 +119,11 @@ class RankedStrata:
         wanted = {(stratum, *self._locate(stratum, rank)): (stratum, rank) for stratum, rank in ranks}
         if not wanted:
             return {}
-        in_block = {spot: (F.col(STRATUM) == spot[0]) & (F.col(BLOCK) == spot[1]) for spot in wanted}
+        spots = [((F.col(STRATUM) == stratum) & (F.col(BLOCK) == block), place) for stratum, block, place in wanted]
         found = (
-            self._rows.where(any_of(in_block.values()))
+            self._rows.where(any_of(in_block for in_block, _ in spots))
             .withColumn("_place", F.row_number().over(Window.partitionBy(STRATUM, BLOCK).orderBy(*self._order)))
-            .where(any_of(inside & (F.col("_place") == spot[2]) for spot, inside in in_block.items()))
+            .where(any_of(in_block & (F.col("_place") == place) for in_block, place in spots))
             .select(STRATUM, BLOCK, "_place", F.struct(*self._order))
         )
         return {wanted[stratum, block, place]: row for stratum, block, place, row in found.collect()}

@@ -14,7 +14,7 @@ from cohortkit.sources import files
 from cohortkit.sources.catalog import CONTACT_FEED, LAB_FEED, REGISTRY, REGISTRY_FEED
 from cohortkit.sources.danish import danish_extract
 from cohortkit.sources.parquet import QUARANTINE, read_cohort, read_table, write_tables
-from cohortkit.sources.scratch import output_folder
+from cohortkit.sources.scratch import output_folder, separate_output_folder
 
 __all__ = [
     "import_danish_extract",
@@ -43,9 +43,7 @@ def publish_cohort_tables(spark: SparkSession, input_dir: str, output_dir: str |
 
     The output folder can be the input of any other cohort job. Returns each table's counts, taken from storage.
     """
-    cohort, folder = read_cohort(spark, input_dir), output_folder(spark, output_dir)
-    if files.qualified(spark, folder) == files.qualified(spark, input_dir):
-        raise ValueError("publishing into the input folder would overwrite the tables being read")
+    cohort, folder = read_cohort(spark, input_dir), separate_output_folder(spark, input_dir, output_dir)
     valid, rejected = separate_cohort(cohort)
     stored = write_tables(spark, valid.by_name() | rejected.by_name(QUARANTINE), folder)
 
@@ -65,7 +63,8 @@ def publish_cohort_tables(spark: SparkSession, input_dir: str, output_dir: str |
 def load_cohort(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the three tables of a cohort store, or refuse the whole load if any row is invalid."""
     verdicts = CohortStore(spark, output_folder(spark, output_dir)).load(read_cohort(spark, input_dir))
-    return small_frame(spark, [verdict[:2] for verdict in verdicts], "table_name string, n_stored bigint")
+    lines = [(verdict.table, verdict.n_rows) for verdict in verdicts]
+    return small_frame(spark, lines, "table_name string, n_stored bigint")
 
 
 def cohort_load_gate(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,8 +75,9 @@ def cohort_load_gate(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     delivery = read_cohort(spark, input_dir)
     store = CohortStore(spark, output_folder(spark, output_dir))
+    valid_rows, _ = separate_cohort(delivery)
     lines = []
-    for attempt, offer in enumerate((separate_cohort(delivery)[0], delivery), start=1):
+    for attempt, offer in enumerate((valid_rows, delivery), start=1):
         try:
             verdicts, accepted = store.load(offer), True
         except InvalidRowsError as refusal:

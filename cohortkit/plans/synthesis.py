@@ -32,7 +32,7 @@ from cohortkit.sources.catalog import (
     STABLE,
 )
 from cohortkit.sources.parquet import Cohort, read_table, write_tables
-from cohortkit.sources.scratch import output_folder
+from cohortkit.sources.scratch import output_folder, separate_output_folder
 
 __all__ = ["build_synthetic_cohort", "write_synthetic_cohort", "synth_contacts", "synth_labs"]
 
@@ -55,7 +55,8 @@ def build_synthetic_cohort(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Store a synthetic cohort with as many patients as the registry, as a stand-in that is safe to share."""
-    return write_synthetic_cohort(spark, read_table(spark, input_dir, REGISTRY).count(), output_dir, seed)
+    size = read_table(spark, input_dir, REGISTRY).count()
+    return write_synthetic_cohort(spark, size, separate_output_folder(spark, input_dir, output_dir), seed)
 
 
 def write_synthetic_cohort(

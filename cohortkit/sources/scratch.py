@@ -39,6 +39,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir)
 
 
+def separate_output_folder(spark: SparkSession, input_dir: str, output_dir: str | None) -> str:
+    """``output_folder`` for a job whose tables have the names of its inputs, which it must not replace."""
+    folder = output_folder(spark, output_dir)
+    if files.qualified(spark, folder) == files.qualified(spark, input_dir):
+        raise ValueError("the output folder must not be the input folder, whose tables would be overwritten")
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and fix them as they are, partitions and order included."""
     shared_folder(rows.sparkSession)

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cohortkit.errors import CohortKitError
 from cohortkit.frames import small_frame
 from cohortkit.operators.splits import apportion, assign_folds, fold_sizes, hold_out
 from cohortkit.session import session_settings
@@ -50,6 +51,12 @@ def test_holdout_refuses_a_share_outside_the_open_interval(spark, test_size):
         hold_out(spark.range(10), "id", test_size)
 
 
+def test_rows_without_a_label_are_refused(spark):
+    rows = small_frame(spark, [(1, 0), (2, None)], "id int, label int")
+    with pytest.raises(CohortKitError, match="null label"):
+        hold_out(rows, "id", 0.5, stratify="label")
+
+
 @pytest.mark.parametrize("labels", [[0, 1] * 3, [1] * 3, [0, 0, 1] * 67, [2, 0, 1, 0, 0, 0, 0] * 30 + [3]])
 def test_folds_are_consecutive_blocks_of_each_class(spark, as_if_large, labels):
     rows = small_frame(spark, [(f"{n:04d}", label) for n, label in enumerate(labels)], "id string, label int")

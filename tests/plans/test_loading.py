@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.errors import InvalidRowsError, MissingTableError
-from cohortkit.plans import features, loading, stores
+from cohortkit.plans import features, loading, stores, synthesis
 from cohortkit.plans.clinical_sql import VALID_LAB, VALID_PATIENT
 from cohortkit.plans.quality_sql import CONFORM_CONTACT_FEED
 from cohortkit.plans.stores import CohortStore, FeatureStore, RegistryStore
@@ -36,10 +36,11 @@ def test_a_rerun_replaces_the_quarantine(spark, tiny_dir, awkward_dir, tmp_path,
     assert_same_rows(quarantined, run_sql(awkward_dir, f"FROM lab_results WHERE NOT ({VALID_LAB})"))
 
 
-def test_publishing_over_the_input_is_refused(spark, tiny_dir, tmp_path):
+@pytest.mark.parametrize("job", [loading.publish_cohort_tables, synthesis.build_synthetic_cohort])
+def test_writing_over_the_input_is_refused(spark, tiny_dir, tmp_path, job):
     loading.publish_cohort_tables(spark, tiny_dir, tmp_path)
     with pytest.raises(ValueError, match="input folder"):
-        loading.publish_cohort_tables(spark, tmp_path, f"file://{tmp_path}/")
+        job(spark, tmp_path, f"file://{tmp_path}/")
 
 
 def test_only_a_valid_and_completed_load_changes_the_store(spark, tiny_dir, empty_dir, tmp_path, monkeypatch):
