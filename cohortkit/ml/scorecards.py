@@ -17,7 +17,7 @@ MAX_TERMS = 10_000
 
 
 class Term(NamedTuple):
-    """Adds ``weight * (x - center) / spread`` to the log-odds, x being the feature or else ``fill_value``."""
+    """One feature's part in a card. ``fill_value`` stands in where the feature is missing or unknown."""
 
     feature: str
     fill_value: float
@@ -30,6 +30,10 @@ class Term(NamedTuple):
         """A term without spread, or with a number that is not finite, adds nothing."""
         return self.spread != 0 and all(map(math.isfinite, self[1:]))
 
+    def adds(self, value: Column | float) -> Column | float:
+        """What the term adds to the log-odds at this value of its feature."""
+        return self.weight * (value - self.center) / self.spread
+
 
 @dataclass(frozen=True)
 class ScoreCard:
@@ -39,12 +43,9 @@ class ScoreCard:
 
     def log_odds(self, features: Collection[str]) -> Column:
         """The sum of the terms, for a table that has the named feature columns."""
-        total = F.lit(0.0)
-        for term in self.terms:
-            fill = F.lit(term.fill_value)
-            value = F.coalesce(term.feature, fill) if term.feature in features else fill
-            total += term.weight * (value - term.center) / term.spread
-        return total
+        known = [term for term in self.terms if term.feature in features]
+        constant = sum((term.adds(term.fill_value) for term in self.terms if term.feature not in features), 0.0)
+        return sum((term.adds(F.coalesce(term.feature, F.lit(term.fill_value))) for term in known), F.lit(constant))
 
 
 def load_score_cards(table: DataFrame) -> dict[str, ScoreCard]:

@@ -1,3 +1,5 @@
+"""The malformed dates and numbers here are made up for the tests."""
+
 from datetime import date, datetime, timedelta
 
 import pytest

@@ -6,10 +6,16 @@ from cohortkit.plans import experiments, exploration, histories, synthesis, traj
 from tests.support import assert_same_rows, rows_of
 
 
-def lose_every_other_map_output(spark):
-    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    shuffles = sorted(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
-    for shuffle in shuffles[-10:]:
+def map_output_tracker(spark):
+    return spark.sparkContext._jsc.sc().env().mapOutputTracker()
+
+
+def known_shuffles(tracker):
+    return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+
+def lose_every_other_map_output(tracker, shuffles):
+    for shuffle in shuffles:
         for index, status in enumerate(tracker.shuffleStatuses().apply(shuffle).mapStatuses()):
             if index % 2 == 0 and status is not None:
                 tracker.unregisterMapOutput(shuffle, index, status.location())
@@ -26,7 +32,10 @@ def lose_every_other_map_output(spark):
     ],
 )
 def test_a_partly_recomputed_result_is_unchanged(spark, awkward_dir, as_if_large, job):
-    result = job(spark, awkward_dir)
+    result, tracker = job(spark, awkward_dir), map_output_tracker(spark)
+    unrelated = known_shuffles(tracker)
     before = rows_of(result)
-    lose_every_other_map_output(spark)
+    shuffles = known_shuffles(tracker) - unrelated
+    assert shuffles
+    lose_every_other_map_output(tracker, shuffles)
     assert_same_rows(result, before)
