@@ -1,5 +1,5 @@
 """``pyspark.ml`` stages for preprocessing and binary classification, and the grid search over them.
 
 The stages work on named columns, so keys and labels travel with the features. A fitted classifier adds ``score``,
-the probability of class 1, and ``prediction``. Fitted stages can be saved and loaded as part of a ``PipelineModel``.
+the probability of class 1, and ``prediction``. All stages, fitted or not, can be saved as part of a pipeline.
 """

@@ -3,6 +3,9 @@
 import math
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
+from pyspark.ml.param.shared import HasInputCols, HasLabelCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,14 @@ _BREAK_EVEN_ROWS = 5_000
 _MAX_PARTITION_ROWS = 500_000
 
 
+class Classifier(Estimator, HasInputCols, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
+    """An estimator of a 0/1 label from named features. Its settings are ``Param``s, so MLlib can tune and save it."""
+
+    def __init__(self, features: Sequence[str], label: str):
+        super().__init__()
+        self._set(inputCols=list(features), labelCol=label)
+
+
 def has_both_classes(rows: DataFrame, label: str) -> bool:
     """Whether the labels, which are 0 or 1, are not all the same. A classifier cannot be fitted otherwise."""
     return tuple(rows.agg(F.min(label), F.max(label)).first()) == (0, 1)

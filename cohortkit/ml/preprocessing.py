@@ -23,10 +23,10 @@ from cohortkit.operators.matrix import column_medians, column_moments
 MAX_INDICATOR_COLUMNS = 1_000
 
 
-class ColumnEstimator(Estimator, HasInputCols):
+class ColumnEstimator(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Learns one statistic for each of its input columns."""
 
-    def __init__(self, columns: Sequence[str]):
+    def __init__(self, columns: Sequence[str] = ()):
         super().__init__()
         self._set(inputCols=list(columns))
 
