@@ -106,7 +106,7 @@ def registry_upsert(spark: SparkSession, input_dir: str, output_dir: str | None
 def feature_matrix_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored feature matrix up to date with the contact and lab feeds, as a full rebuild would.
 
-    An empty store starts from the register tables, whose history is not read again after that. ``refreshed`` marks
+    An empty store starts from the register tables, which are not read again after that. ``refreshed`` marks
     the patients to whom the feeds have added a contact or a reading.
     """
     feeds = read_table(spark, input_dir, CONTACT_FEED), read_table(spark, input_dir, LAB_FEED)

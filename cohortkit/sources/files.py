@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of ``path``, for comparing two spellings of one place."""
     file_system, location = _resolve(spark, path)

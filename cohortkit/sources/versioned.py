@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortkit.frames import small_frame, stack
+from cohortkit.frames import small_frame
 from cohortkit.sources import files
 
 FULL, CHANGES = "full", "changes"
@@ -60,11 +60,11 @@ class Versions:
 class KeyedTable:
     """A stored table with one row per non-null ``key``, whose upserts cost only as much as the rows they change.
 
-    Changes are stored beside the last full version and laid over it on reading. After ``max_changes`` of them, the
-    table is written out in full again.
+    Changes are stored beside the last full version and laid over it on reading. The table is written out in full
+    again only once they outweigh it, or once there are ``max_changes`` of them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: str, max_changes: int = 20):
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: str, max_changes: int = 500):
         self._spark, self._key, self._max_changes = spark, key, max_changes
         self._schema = StructType.fromDDL(schema)
         self._versions = Versions(spark, root)
@@ -78,11 +78,11 @@ class KeyedTable:
         paths = self._versions.current()
         if not paths:
             return small_frame(self._spark, [], self._schema.toDDL())
-        base, *changes = (self._spark.read.schema(self._schema).parquet(path) for path in paths)
+        full, *changes = paths
         if not changes:
-            return base
-        latest = changes[0] if len(changes) == 1 else self._latest(changes)
-        return base.join(latest, self._key, "left_anti").unionByName(latest).select(*self._schema.names)
+            return self._scan(full)
+        latest = self._scan(*changes) if len(changes) == 1 else self._latest(changes)
+        return self._scan(full).join(latest, self._key, "left_anti").unionByName(latest).select(*self._schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -91,14 +91,19 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Add these rows, one per key, each in place of any stored row with its key. Repeating this is harmless."""
         self._write(rows, CHANGES)
-        if len(self._versions.current()) > self._max_changes:
+        full_size, *change_sizes = (files.size(self._spark, path) for path in self._versions.current())
+        if sum(change_sizes) > full_size or len(change_sizes) >= self._max_changes:
             self.replace(self.read())
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         with self._versions.commit(kind) as path:
             rows.select(*self._schema.names).to(self._schema).write.parquet(path)
 
-    def _latest(self, changes: list[DataFrame]) -> DataFrame:
-        stacked = stack(dict(enumerate(changes)), "_version")
+    def _scan(self, *paths: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _latest(self, changes: list[str]) -> DataFrame:
         values = F.struct(*(name for name in self._schema.names if name != self._key))
-        return stacked.groupBy(self._key).agg(F.max_by(values, "_version").alias("_row")).select(self._key, "_row.*")
+        # Version numbers are padded with zeros, so a later version's files have greater paths.
+        newest = F.max_by(values, "_metadata.file_path").alias("_row")
+        return self._scan(*changes).groupBy(self._key).agg(newest).select(self._key, "_row.*")

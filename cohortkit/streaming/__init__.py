@@ -2,5 +2,6 @@
 
 A job takes in everything that has arrived, stops, and returns the stored table. Run it again with the same
 ``output_dir`` and it resumes where it stopped. Give it ``poll_every``, such as ``"1 minute"``, and it keeps running.
-No job has a watermark, because a late row must still count.
+No job has a watermark, because a late row must still count. The registry and the score cards are read as they are
+when a run starts, so rows of a patient who is not registered by then do not count.
 """

@@ -22,6 +22,22 @@ def test_the_latest_upsert_of_each_key_wins_across_compactions(spark, tmp_path):
         assert versions.superseded() + versions.current() == sorted(map(str, tmp_path.iterdir()))
 
 
+def test_a_large_table_is_rewritten_only_once_its_changes_outweigh_it(spark, tmp_path):
+    def rows(note, count):
+        return spark.range(count, numPartitions=1).select(F.lit(note).alias("note"), F.col("id").alias("key"))
+
+    table, versions = KeyedTable(spark, tmp_path, "key", SCHEMA), Versions(spark, tmp_path)
+    table.replace(rows("old", 50_000))
+    for step in range(11):
+        table.upsert(rows(f"step {step}", 11 - step))
+    assert not versions.superseded() and table.read().count() == 50_000
+    assert_same_rows(table.read().where("note <> 'old'"), [(f"step {10 - key}", key) for key in range(11)])
+
+    table.upsert(rows("new", 60_000))
+    assert len(versions.current()) == 1
+    assert_same_rows(table.read().groupBy("note").count(), [("new", 60_000)])
+
+
 def test_a_failed_write_is_never_seen_and_does_not_block_the_next(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, "key", SCHEMA)
     table.replace(small_frame(spark, [("old", 1)], SCHEMA))
