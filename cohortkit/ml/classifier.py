@@ -9,10 +9,13 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.session import heap_bytes
+
 SCORE, PREDICTION = "score", "prediction"
 
 _BREAK_EVEN_ROWS = 5_000
 _MAX_PARTITION_ROWS = 500_000
+_HEAP_BYTES_PER_FOLD = 2**30
 
 
 class Classifier(Estimator, HasInputCols, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -57,5 +60,6 @@ def training_partitions(n_rows: int) -> int:
 
 
 def concurrent_folds(spark: SparkSession, n_rows: int) -> int:
-    """How many folds to work on at once: enough to keep all cores busy, and no more, since each caches its rows."""
-    return math.ceil(2 * spark.sparkContext.defaultParallelism / training_partitions(n_rows))
+    """How many folds to work on at once: just enough to keep all cores busy, if the heap has room for their models."""
+    for_cores = math.ceil(2 * spark.sparkContext.defaultParallelism / training_partitions(n_rows))
+    return max(1, min(for_cores, heap_bytes(spark) // _HEAP_BYTES_PER_FOLD))

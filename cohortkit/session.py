@@ -30,6 +30,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The heap limit of the JVM that submits the work, which also holds the models being fitted."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a block, then put the earlier ones back."""
