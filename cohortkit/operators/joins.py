@@ -43,7 +43,7 @@ def attach(
     keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(entities):
         return facts.join(F.broadcast(entities), keys, how)
-    if _estimated_bytes(entities) <= _MAX_HASHED_BYTES_PER_TASK * shuffle_partitions(facts.sparkSession):
+    if estimated_bytes(entities) <= _MAX_HASHED_BYTES_PER_TASK * shuffle_partitions(facts.sparkSession):
         # Hashing each task's entities spares sorting the facts, which is half the cost of the join.
         entities = entities.hint("shuffle_hash")
 
@@ -63,10 +63,11 @@ def attach(
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimiser's size for these rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's size for these rows, which for a plain scan is the size of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

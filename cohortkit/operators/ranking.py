@@ -7,6 +7,7 @@ sizes of the blocks before it.
 
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from cohortkit.sources.scratch import checkpoint
 
 BLOCK = "_block"
 STRATUM = "_stratum"
-_MAX_STRATUM_BLOCKS = 2_000_000
+MAX_BLOCKS = 2_000_000
 
 
 def range_blocks(rows: DataFrame, *order: ColumnOrName, count: int | None = None) -> DataFrame:
@@ -37,6 +38,18 @@ def sum_before(weight: ColumnOrName, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
+def with_total_before(rows: DataFrame, block: str, order: Sequence[str], weight: ColumnOrName, name: str) -> DataFrame:
+    """Add the total weight of all earlier rows, in order of ``block`` and then ``order``.
+
+    ``rows`` is read twice, so store it first. A block is what one task handles, such as a file, and is never null.
+    """
+    totals = sorted(collect_bounded(rows.groupBy(block).agg(F.sum(weight)), MAX_BLOCKS, "blocks"))
+    starts = zip((key for key, _ in totals), accumulate((total for _, total in totals), initial=0))
+    offsets = small_frame(rows.sparkSession, starts, f"{block} {dict(rows.dtypes)[block]}, {name} bigint")
+    before = F.col(name) + sum_before(weight, Window.partitionBy(block).orderBy(*order))
+    return rows.join(F.broadcast(offsets), block).select(*rows.columns, before.alias(name))
+
+
 def nulls_last(columns: Iterable[str]) -> list[Column]:
     """Ascending order on each column, with NaN after all numbers and null after everything."""
     return [F.asc_nulls_last(name) for name in columns]
@@ -104,7 +117,7 @@ class RankedStrata:
         self._rows, self._order = rows, list(order)
         self._block_sizes: dict[Hashable, dict[int, int]] = defaultdict(dict)
         counts = rows.groupBy(STRATUM, BLOCK).count()
-        for stratum, block, size in collect_bounded(counts, _MAX_STRATUM_BLOCKS, "blocks over all classes"):
+        for stratum, block, size in collect_bounded(counts, MAX_BLOCKS, "blocks over all classes"):
             self._block_sizes[stratum][block] = size
         if None in self._block_sizes:
             raise CohortKitError("some rows have no class; leave out the rows with a null label first")

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, failing if it is already there."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def new_child(spark: SparkSession, folder: str, prefix: str, keep: bool) -> str:
     """Create a folder with a unique name inside ``folder``. Unless kept, it is removed when the application ends."""
     path = join(folder, f"{prefix}-{uuid.uuid4().hex}")
