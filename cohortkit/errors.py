@@ -11,6 +11,13 @@ class MissingTableError(CohortKitError):
     """An input table is not where the job was told to look."""
 
 
+class MissingColumnError(CohortKitError):
+    """A stored table lacks declared columns, which Spark would otherwise read as null."""
+
+    def __init__(self, table: str, columns: Sequence[str], path: str):
+        super().__init__(f"table '{table}' has no column {', '.join(map(repr, columns))} in {path}")
+
+
 class InvalidRowsError(CohortKitError):
     """Rows break the declared rules of a table that must be valid as a whole."""
 

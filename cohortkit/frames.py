@@ -28,6 +28,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), struct)
 
 
+def fetched(report: DataFrame) -> DataFrame:
+    """A report of a few rows, computed now, so that it no longer depends on the tables it came from."""
+    return report.sparkSession.createDataFrame(report.toArrow(), report.schema)
+
+
 def no_rows(spark: SparkSession, schema: str, reason: str) -> DataFrame:
     """The empty result of a job whose input is too small to work on, with a warning that says why."""
     log.warning("The result is empty: %s", reason)

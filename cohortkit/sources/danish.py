@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cohortkit.errors import MissingColumnError
 from cohortkit.functions.dates import from_epoch_nanoseconds
 from cohortkit.session import session_settings
 from cohortkit.sources.catalog import COHORT_TABLES, CONTACTS, LABS, REGISTRY
@@ -33,9 +34,18 @@ def danish_extract(spark: SparkSession, folder: str) -> Iterator[Cohort]:
         yield Cohort(*(_read(spark, folder, spec) for spec in COHORT_TABLES))
 
 
+def with_danish_names(cohort: Cohort) -> dict[str, DataFrame]:
+    """Each table under its Danish name, with its columns renamed and nothing else changed."""
+    return {DANISH_NAMES[spec][0]: rows.toDF(*DANISH_NAMES[spec][1]) for spec, rows in cohort.by_spec().items()}
+
+
 def _read(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     table, columns = DANISH_NAMES[spec]
-    rows = spark.read.parquet(existing_table_path(spark, folder, table)).select(*columns).toDF(*spec.columns)
+    path = existing_table_path(spark, folder, table)
+    stored = spark.read.parquet(path)
+    if absent := [name for name in columns if name not in stored.columns]:
+        raise MissingColumnError(table, absent, path)
+    rows = stored.select(*columns).toDF(*spec.columns)
     for field, (_, stored_type) in zip(spec.fields, rows.dtypes):
         if (field.dtype, stored_type) == ("timestamp_ntz", "bigint"):
             rows = rows.withColumn(field.name, from_epoch_nanoseconds(field.name))

@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +68,27 @@ def new_child(spark: SparkSession, folder: str, prefix: str, keep: bool) -> str:
     return path
 
 
+@contextmanager
+def temporary_child(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
+    """A new folder inside ``folder`` that is removed when the block ends."""
+    path = new_child(spark, folder, prefix, keep=False)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The top-level column names in the footer of one Parquet file. Reading it here spares a Spark job."""
+    parquet, configuration = "org.apache.parquet.hadoop", spark._jsc.hadoopConfiguration()
+    file = getattr(spark._jvm, f"{parquet}.util.HadoopInputFile").fromPath(_resolve(spark, path)[1], configuration)
+    with closing(getattr(spark._jvm, f"{parquet}.ParquetFileReader").open(file)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+    return [schema.getFieldName(position) for position in range(schema.getFieldCount())]
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

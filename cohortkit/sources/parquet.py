@@ -2,11 +2,13 @@
 
 import secrets
 from collections.abc import Mapping, Sequence
+from itertools import islice
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.errors import MissingTableError
+from cohortkit.errors import MissingColumnError, MissingTableError
 from cohortkit.session import map_concurrently
 from cohortkit.sources import files
 from cohortkit.sources.catalog import COHORT_TABLES
@@ -14,6 +16,8 @@ from cohortkit.sources.spec import TableSpec
 
 QUARANTINE = "quarantine"
 
+_CHECKED_FILES = 4
+
 
 class Cohort(NamedTuple):
     """The three linked register tables."""
@@ -45,8 +49,17 @@ def existing_table_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Read a table with its declared schema, which also spares Spark a pass over the file footers."""
-    return spark.read.schema(spec.schema).parquet(existing_table_path(spark, folder, spec.name))
+    """Read a table with its declared schema, or raise ``MissingColumnError``.
+
+    Like Spark, this takes the files of a table to be alike, and looks at the columns of only a few of them.
+    """
+    rows = spark.read.schema(spec.schema).parquet(existing_table_path(spark, folder, spec.name))
+    for path in map(unquote, islice(rows._jdf.inputFiles(), _CHECKED_FILES)):
+        stored = {name.lower() for name in files.parquet_columns(spark, path)}
+        # A column by which the table is partitioned is in the path instead of the file.
+        if absent := [name for name in spec.columns if name.lower() not in stored and f"/{name}=" not in path]:
+            raise MissingColumnError(spec.name, absent, path)
+    return rows
 
 
 def read_cohort(spark: SparkSession, folder: str) -> Cohort:

@@ -2,8 +2,10 @@
 
 import logging
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,9 @@ from cohortkit.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A local property of the submitting thread, which the threads of ``map_concurrently`` inherit.
+_SCOPE = "cohortkit.scratch.folder"
+
 log = logging.getLogger(__name__)
 
 
@@ -27,8 +32,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for data that is needed only until the application ends."""
-    return files.join(files.new_child(spark, shared_folder(spark), "cohortkit-scratch", keep=False), "data")
+    """An unused path in the shared folder. It lasts until its ``scratch_scope`` ends, or else the application."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    folder = scope or files.new_child(spark, shared_folder(spark), "cohortkit-scratch", keep=False)
+    return files.join(folder, uuid.uuid4().hex)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends. Nothing may read them after that."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with files.temporary_child(spark, shared_folder(spark), "cohortkit-scratch") as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a ``scratch_scope``. Its result must be a table of its output folder, or rows already fetched."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.session import session_settings
 from cohortkit.sources import files
-from cohortkit.sources.parquet import existing_table_path, table_path
+from cohortkit.sources.parquet import read_table, table_path
+from cohortkit.sources.scratch import scratch_scope
 from cohortkit.sources.spec import TableSpec
 from cohortkit.sources.versioned import KeyedTable
 
@@ -22,8 +23,12 @@ _STATE_ON_DISK = {
 
 
 def read_stream(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The table's files as a stream with the declared schema. A backlog is worked off in batches of bounded size."""
-    path = existing_table_path(spark, folder, spec.name)
+    """The table's files as a stream with the declared schema. A backlog is worked off in batches of bounded size.
+
+    The table must pass the checks of ``read_table`` when the stream starts.
+    """
+    read_table(spark, folder, spec)
+    path = table_path(folder, spec.name)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern that matches only it.
         path = table_path(folder, f"{{{spec.name}}}")
@@ -37,9 +42,14 @@ def run_stream(
 
     After a stop, Spark repeats the unfinished batch with the same rows, so ``store_batch`` must be idempotent.
     """
+
+    def store(batch: DataFrame, _: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            store_batch(batch)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: store_batch(batch))
+        .foreachBatch(store)
         .option("checkpointLocation", files.join(folder, "progress", name))
     )
     writer = writer.trigger(availableNow=True) if poll_every is None else writer.trigger(processingTime=poll_every)

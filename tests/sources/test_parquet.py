@@ -1,11 +1,14 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from cohortkit.errors import CohortKitError, MissingTableError
-from cohortkit.sources.catalog import CONTACTS, REGISTRY
-from cohortkit.sources.parquet import append_rows, read_cohort, write_table
-from cohortkit.sources.scratch import materialize, shared_folder
+from cohortkit.errors import CohortKitError, MissingColumnError, MissingTableError
+from cohortkit.session import map_concurrently
+from cohortkit.sources.catalog import CONTACTS, LABS, REGISTRY
+from cohortkit.sources.parquet import append_rows, read_cohort, read_table, write_table
+from cohortkit.sources.scratch import materialize, scratch_scope, shared_folder
+from cohortkit.streaming.runner import read_stream
 from tests.support import add_file, assert_same_rows
 
 
@@ -16,6 +19,19 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_cohort(spark, tmp_path)
 
 
+@pytest.mark.parametrize("read", [read_table, read_stream])
+def test_a_missing_column_is_named(spark, tiny_dir, tmp_path, read):
+    write_table(read_table(spark, tiny_dir, LABS).withColumnRenamed("value", "result"), tmp_path / "a b", LABS.name)
+    with pytest.raises(MissingColumnError, match="table 'lab_results' has no column 'value'"):
+        read(spark, tmp_path / "a b", LABS)
+
+
+def test_a_partition_column_is_not_missing(spark, tiny_dir, tmp_path):
+    registry = read_table(spark, tiny_dir, REGISTRY)
+    registry.write.partitionBy("label").parquet(str(tmp_path / "cancer_registry.parquet"))
+    assert_same_rows(read_table(spark, tmp_path, REGISTRY), registry)
+
+
 def test_writing_creates_the_folder_and_replaces_earlier_output(spark, tmp_path):
     write_table(spark.range(10), tmp_path / "new", "numbers")
     assert_same_rows(write_table(spark.range(2), tmp_path / "new", "numbers"), [(0,), (1,)])
@@ -33,6 +49,19 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        [outer] = map_concurrently(spark, materialize, [spark.range(2)])
+        with scratch_scope(spark):
+            inner = materialize(spark.range(3))
+        assert exists(outer) and not exists(inner)
+    assert exists(before) and not exists(outer) and exists(materialize(spark.range(4)))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(CohortKitError, match="spark.checkpoint.dir"):
