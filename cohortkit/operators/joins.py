@@ -2,9 +2,9 @@
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType, TimestampType
@@ -13,10 +13,9 @@ from cohortkit.session import shuffle_partitions
 
 _SALT = "_salt"
 _MAX_HASHED_BYTES_PER_TASK = 16 * 2**20
-_PROFILE_FILES = 1_000
 _PROFILE_FRACTION = 0.01
 _MIN_PROFILE_ROWS = 10
-_MAX_HOT_KEYS = 200
+_HOT_KEYS_PER_PARTITION = 4
 _SALTS_PER_PARTITION = 8
 
 log = logging.getLogger(__name__)
@@ -72,31 +71,23 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """Into how many parts to cut each key that would fill over a quarter of a shuffle partition, by key hash."""
-    sample = _from_some_files(rows).select(key_hash.alias("key")).sample(_PROFILE_FRACTION, seed=0)
-    heaviest = sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1)
-    counts = dict(heaviest)
-    rows_per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    """Into how many parts to cut each key that would fill over a quarter of a shuffle partition, by key hash.
+
+    There cannot be more than four such keys per partition, so none is left out. The key column is sampled in every
+    file, since a key may be all in a few of them.
+    """
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    sample = rows.select(key_hash.alias("key")).sample(_PROFILE_FRACTION, seed=0)
+    frequent = sample.rollup("key").count().where(F.col("count") >= _MIN_PROFILE_ROWS)
+    counts = dict(frequent.orderBy(F.desc("count")).take(_HOT_KEYS_PER_PARTITION * n_partitions + 1))
+    rows_per_partition = counts.pop(None, 0) / n_partitions
     return {
-        key: math.ceil(_SALTS_PER_PARTITION * count / rows_per_partition)
+        key: 2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * count / rows_per_partition))
         for key, count in counts.items()
-        if count >= max(_MIN_PROFILE_ROWS, rows_per_partition / 4)
+        if count >= rows_per_partition / _HOT_KEYS_PER_PARTITION
     }
 
 
-def _from_some_files(rows: DataFrame) -> DataFrame:
-    """Narrow a scan of very many files to a random few, so that looking for hot keys costs the same at any size."""
-    stride = len(rows._jdf.inputFiles()) // _PROFILE_FILES
-    if stride < 2:
-        return rows
-    try:
-        file = rows.metadataColumn("_metadata")["file_path"]
-    except AnalysisException:
-        # Joined or aggregated rows do not belong to one file.
-        return rows
-    return rows.where(F.pmod(F.xxhash64(file), stride) == 0)
-
-
 def _stable_row_hash(rows: DataFrame) -> Column:
     """A hash that, unlike a random number, is the same when a lost task is run again.
 
@@ -108,5 +99,8 @@ def _stable_row_hash(rows: DataFrame) -> Column:
 
 
 def _salt_count(key_hash: Column, salts: Mapping[int, int]) -> Column:
-    by_key = F.map_from_arrays(F.lit(list(salts)).cast("array<bigint>"), F.lit(list(salts.values())))
-    return F.when(key_hash.isin(list(salts)), by_key[key_hash]).otherwise(1)
+    """Counts are powers of two, so a row looks in only a few hash sets, however many keys are hot."""
+    keys_by_count = defaultdict(list)
+    for key, count in salts.items():
+        keys_by_count[count].append(key)
+    return F.coalesce(*(F.when(key_hash.isin(keys), count) for count, keys in keys_by_count.items()), F.lit(1))

@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.operators import joins
 from cohortkit.operators.joins import attach, fits_broadcast
+from cohortkit.session import session_settings
 from cohortkit.sources.parquet import write_table
 from tests.support import assert_same_rows, largest_partition_share, plan_of
 
@@ -37,14 +37,29 @@ def test_a_misleading_profile_does_not_change_the_result(spark, as_if_large, ent
 
 
 @pytest.mark.parametrize("aggregated", [False, True])
-def test_hot_keys_are_found_in_a_table_of_many_files(spark, as_if_large, entities, tmp_path, monkeypatch, aggregated):
-    monkeypatch.setattr(joins, "_PROFILE_FILES", 32)
+def test_hot_keys_are_found_in_a_table_of_many_files(spark, as_if_large, entities, tmp_path, aggregated):
     facts = write_table(facts_with(spark, 7).withColumn("n", F.monotonically_increasing_id()), tmp_path, "facts")
     joined = attach(facts.distinct() if aggregated else facts, entities, "key")
     assert_same_rows(joined, facts.join(entities, "key"))
     assert largest_partition_share(joined) < 0.3
 
 
+def test_a_key_that_lies_in_a_few_of_many_files_is_spread(spark, as_if_large, entities, tmp_path):
+    spark.range(30_000, numPartitions=300).withColumn("key", F.col("id") % 1000).write.parquet(str(tmp_path / "facts"))
+    spark.range(30_000, numPartitions=2).withColumn("key", F.lit(7).cast("long")).write.parquet(str(tmp_path / "hot"))
+    facts = spark.read.parquet(str(tmp_path / "facts"), str(tmp_path / "hot"))
+    assert largest_partition_share(attach(facts, entities, "key")) < 0.3
+
+
+def test_hundreds_of_hot_keys_are_all_spread(spark, as_if_large, entities):
+    facts = spark.range(1_500_000).withColumn("key", F.col("id") % 300)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "256"}):
+        joined = attach(facts, entities, "key")
+        sizes = joined.groupBy("key", F.spark_partition_id().alias("task")).count().toPandas()
+    assert sizes["count"].sum() == 1_500_000 and sizes.groupby("key").size().min() > 1
+    assert sizes.groupby("task")["count"].sum().max() < 2.5 * 1_500_000 / 256
+
+
 def test_only_small_entities_are_broadcast(spark, entities):
     assert "BroadcastHashJoin" in plan_of(attach(facts_with(spark, 7), entities, "key"))
     assert not fits_broadcast(spark.range(10**9))
