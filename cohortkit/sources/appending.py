@@ -29,17 +29,17 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
 def append_messages(messages: DataFrame, path: str, key: str, sent_at: str = "sent_at") -> None:
     """``append_new`` for messages, whose redeliveries carry the original time of sending.
 
-    The table is partitioned by month of sending, and only the span of time that the offered messages cover is
-    searched for them, so the cost of a delivery does not grow with the table.
+    The table is partitioned by month of sending, and only the months of the offered messages are searched for them,
+    so the cost of a delivery does not grow with the table, even if one of its messages is years late.
     """
     spark = messages.sparkSession
     new = messages.withColumn(_MONTH, month_start(sent_at))
     if files.exists(spark, path):
         # Dates cross into Python and back unchanged, where timestamps would pick up a time zone.
         day = F.col(sent_at).cast("date")
-        first_month, first_day, last_day = new.agg(F.min(_MONTH), F.min(day), F.max(day)).first()
-        in_span = F.col(_MONTH).between(first_month, last_day) & day.between(first_day, last_day)
-        new = new.join(spark.read.schema(new.schema).parquet(path).where(in_span), key, "left_anti")
+        months, first_day, last_day = new.agg(F.collect_set(_MONTH), F.min(day), F.max(day)).first()
+        is_near = F.col(_MONTH).isin(months) & day.between(first_day, last_day)
+        new = new.join(spark.read.schema(new.schema).parquet(path).where(is_near), key, "left_anti")
     append_rows(new.select(*messages.columns, _MONTH), path, [_MONTH])
 
 
