@@ -4,19 +4,19 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
-from typing import get_args
+from collections.abc import Callable, Mapping, Sequence
+from typing import get_args, get_origin
 
 from cohortkit.errors import CohortKitError
 from cohortkit.jobs import JOBS
 from cohortkit.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser of all commands. Their help texts and options come from the jobs' docstrings and signatures."""
     parser = argparse.ArgumentParser(prog="cohortkit", description="Run a cohort analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -26,16 +26,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job. Returns the exit status: 1 if the input or a setting was refused, else 0."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, result_path, n_shown = (options.pop(key) for key in ("job", "save_result", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("cohortkit").setLevel(logging.INFO)
 
     spark = build_session(f"cohortkit {name}")
     try:
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, **options)
     except (CohortKitError, ValueError) as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1
@@ -50,9 +50,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    values = {"type": kind, "nargs": "+" if get_origin(parameter.annotation) is Sequence else None}
     if kind is bool:
         command.add_argument(flag, action="store_true")
     elif parameter.default is inspect.Parameter.empty:
-        command.add_argument(flag, type=kind, required=True)
+        command.add_argument(flag, **values, required=True)
     else:
-        command.add_argument(flag, type=kind, default=parameter.default, help=f"default: {parameter.default}")
+        command.add_argument(flag, **values, default=parameter.default, help=f"default: {parameter.default}")

@@ -3,18 +3,20 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.errors import MissingTableError
 from cohortkit.session import heap_bytes
+from cohortkit.sources import files
 
 SCORE, PREDICTION = "score", "prediction"
 
 _BREAK_EVEN_ROWS = 5_000
-_MAX_PARTITION_ROWS = 500_000
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 20_000, 500_000
 _HEAP_BYTES_PER_FOLD = 2**30
 
 
@@ -26,6 +28,13 @@ class Classifier(Estimator, HasInputCols, HasLabelCol, DefaultParamsReadable, De
         self._set(inputCols=list(features), labelCol=label)
 
 
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """A saved classifier with its preprocessing, or a ``MissingTableError`` if ``path`` does not hold one."""
+    if not files.exists(spark, files.join(path, "metadata")):
+        raise MissingTableError(f"no saved model was found at {path}")
+    return PipelineModel.load(str(path))
+
+
 def has_both_classes(rows: DataFrame, label: str) -> bool:
     """Whether the labels, which are 0 or 1, are not all the same. A classifier cannot be fitted otherwise."""
     return tuple(rows.agg(F.min(label), F.max(label)).first()) == (0, 1)
@@ -50,16 +59,17 @@ def with_prediction(rows: DataFrame, score: Column) -> DataFrame:
     return rows.withColumn(SCORE, score).withColumn(PREDICTION, predicted_class(F.col(SCORE)))
 
 
-def training_partitions(n_rows: int) -> int:
+def training_partitions(n_rows: int, n_cores: int = 1) -> int:
     """Into how many partitions to cut the rows of an iterative fit.
 
-    Every pass pays for each partition's partial result as well as for each row, and the sum of the two costs is
-    least when the count grows with the square root of the rows. Very large inputs get more, to bound a task's size.
+    Every pass pays for each partition's partial result as well as for each row, so for a small input the count grows
+    with the square root of the rows. A large one gets all ``n_cores``, and more partitions still to bound a task.
     """
-    return max(2, math.ceil(math.sqrt(n_rows / _BREAK_EVEN_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    for_cores = min(n_cores, n_rows // _MIN_PARTITION_ROWS)
+    return max(2, math.ceil(math.sqrt(n_rows / _BREAK_EVEN_ROWS)), for_cores, math.ceil(n_rows / _MAX_PARTITION_ROWS))
 
 
-def concurrent_folds(spark: SparkSession, n_rows: int) -> int:
+def concurrent_folds(spark: SparkSession, n_rows: int, model_bytes: int = 0) -> int:
     """How many folds to work on at once: just enough to keep all cores busy, if the heap has room for their models."""
     for_cores = math.ceil(2 * spark.sparkContext.defaultParallelism / training_partitions(n_rows))
-    return max(1, min(for_cores, heap_bytes(spark) // _HEAP_BYTES_PER_FOLD))
+    return max(1, min(for_cores, heap_bytes(spark) // max(_HEAP_BYTES_PER_FOLD, model_bytes)))

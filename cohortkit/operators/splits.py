@@ -93,7 +93,15 @@ def hold_out(
     cut the order into even blocks, and finding the cut-off needs no shuffle of the table.
     """
     check_settings(test_size=test_size)
-    draw = Draws(seed, [key]).bits("split")
+    return _draw_share(rows, key, Fraction(str(test_size)), Draws(seed, [key]).bits("split"), stratify)
+
+
+def stratified_sample(rows: DataFrame, key: str, label: str, share: Fraction, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly ``ceil(share * n)`` of the rows, drawn within each class as in ``hold_out`` but independently of it."""
+    return rows.where(_draw_share(rows, key, share, Draws(seed, [key]).bits("sample"), label).is_test)
+
+
+def _draw_share(rows: DataFrame, key: str, share: Fraction, draw: Column, stratify: str | None) -> Holdout:
     block_bits = min((4 * shuffle_partitions(rows.sparkSession)).bit_length(), _MAX_BLOCK_BITS)
     stratum = F.lit(0) if stratify is None else F.col(stratify)
     block = F.shiftright(draw, 64 - block_bits)
@@ -101,7 +109,7 @@ def hold_out(
     strata = RankedStrata(drawn, ["draw", "key"])
 
     sizes = strata.sizes
-    quotas = apportion(math.ceil(Fraction(str(test_size)) * sum(sizes.values())), sizes)
+    quotas = apportion(math.ceil(share * sum(sizes.values())), sizes)
     last_test_rows = strata.rows_at((name, quota) for name, quota in quotas.items() if quota)
     within_quota = {
         name: (draw < last.draw) | ((draw == last.draw) & (F.col(key) <= last.key))

@@ -1,7 +1,8 @@
 """Jobs that fit and assess classifiers of fast progression on the patients' features.
 
 Preprocessing and classifier are always fitted on training patients alone. A job returns no rows if there are too few
-patients of either label to do its work.
+patients of either label to do its work. A forest is fitted on at most ``max_training_rows`` of the training patients,
+while splits, statistics, scores and metrics always cover everyone.
 """
 
 from collections.abc import Mapping
@@ -10,10 +11,10 @@ from pyspark.ml import Estimator, Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.frames import no_rows, small_frame, stack
+from cohortkit.frames import fetched, no_rows, small_frame, stack
 from cohortkit.functions.draws import DEFAULT_SEED
 from cohortkit.ml.classifier import PREDICTION, SCORE, concurrent_folds, has_both_classes
-from cohortkit.ml.forest import ForestClassifier
+from cohortkit.ml.forest import MAX_TRAINING_ROWS, ForestClassifier
 from cohortkit.ml.logistic import INTERCEPT, LogisticClassifier
 from cohortkit.operators.matrix import missing_cells
 from cohortkit.operators.metrics import accuracy, area_under_roc, classification_report
@@ -39,7 +40,7 @@ from cohortkit.plans.preparation import (
 from cohortkit.plans.synthesis import build_synthetic_cohort
 from cohortkit.session import map_concurrently, map_values
 from cohortkit.sources.parquet import read_cohort, write_table
-from cohortkit.sources.scratch import materialize, output_folder
+from cohortkit.sources.scratch import materialize, output_folder, releases_scratch
 
 __all__ = [
     "train_progression_models",
@@ -58,8 +59,13 @@ _TOO_FEW_TO_TRAIN = "both labels must occur among the training patients"
 _TOO_FEW_TO_TEST = "both labels must occur among the training patients and among the test patients"
 
 
+@releases_scratch
 def train_progression_models(
-    spark: SparkSession, input_dir: str, test_size: float = PATIENT_TEST_SIZE, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    input_dir: str,
+    test_size: float = PATIENT_TEST_SIZE,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Fit a logistic model and a random forest on one stratified split, and report on each over the test patients.
 
@@ -71,10 +77,10 @@ def train_progression_models(
         report = "model string, entry string, precision double, recall double, f1 double, support bigint"
         return no_rows(spark, f"{report}, accuracy double, roc_auc double, n_train bigint", _TOO_FEW_TO_TEST)
 
-    scores = _score_both_models(materialize(patient_features(cohort)), holdout, seed)
+    scores = _score_both_models(materialize(patient_features(cohort)), holdout, _forest(seed, max_training_rows))
     reports = classification_report(scores, "label", PREDICTION, ["model"]).where(F.col("entry") != "accuracy")
     skill = _skill(scores, holdout.n_rows)
-    return reports.join(skill.select("model", "accuracy", "roc_auc", "n_train"), "model")
+    return fetched(reports.join(skill.select("model", "accuracy", "roc_auc", "n_train"), "model"))
 
 
 def logistic_coefficients(spark: SparkSession, input_dir: str, c: float = 1.0, max_iter: int = 1000) -> DataFrame:
@@ -106,18 +112,21 @@ def forest_patient_scores(
     max_depth: int | None = None,
     test_size: float = PATIENT_TEST_SIZE,
     seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Score every patient, in ``train``, ``test`` or ``unlabelled``, with a random forest of the training patients."""
-    forest = ForestClassifier(MODEL_INPUTS, "label", PATIENT, n_estimators, max_depth, seed=seed)
+    forest = _forest(seed, max_training_rows, n_estimators=n_estimators, max_depth=max_depth)
     return _score_all_patients(spark, input_dir, forest, test_size, seed)
 
 
+@releases_scratch
 def forest_walkthrough(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     test_size: float = PATIENT_TEST_SIZE,
     seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Store each step on the way from raw features to a random forest, so that the model can be inspected.
 
@@ -134,7 +143,7 @@ def forest_walkthrough(
 
     training, test = _preprocess(features, holdout.is_test)
     training = write_table(training, folder, "training_matrix")
-    forest = ForestClassifier(MODEL_INPUTS, "label", PATIENT, seed=seed).fit(training)
+    forest = _forest(seed, max_training_rows).fit(training)
     test_auc = _skill(_store_scores({"forest": forest.transform(test)}), holdout.n_rows).first().roc_auc
 
     ranking = small_frame(spark, forest.ranked_importances(), "feature string, importance double, importance_rank int")
@@ -143,6 +152,7 @@ def forest_walkthrough(
     return write_table(summary, folder, "feature_importances")
 
 
+@releases_scratch
 def cohort_cross_validation(spark: SparkSession, input_dir: str, n_folds: int = 5) -> DataFrame:
     """Give the logistic model's accuracy and ROC area on each stratified fold, preprocessing each fold afresh."""
     cohort = read_cohort(spark, input_dir)
@@ -154,9 +164,10 @@ def cohort_cross_validation(spark: SparkSession, input_dir: str, n_folds: int =
     features = materialize(patient_features(cohort).where(is_labelled()))
     width = concurrent_folds(spark, folds.n_rows)
     scores = map_concurrently(spark, lambda fold: _score_logistic(features, folds.fold == fold), range(n_folds), width)
-    return _skill(_store_scores(dict(enumerate(scores))), folds.n_rows).withColumnRenamed("model", "fold")
+    return fetched(_skill(_store_scores(dict(enumerate(scores))), folds.n_rows)).withColumnRenamed("model", "fold")
 
 
+@releases_scratch
 def first_year_model_check(
     spark: SparkSession, input_dir: str, test_size: float = PATIENT_TEST_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -173,11 +184,15 @@ def first_year_model_check(
 
     histories = {"full": patient_features(cohort), "first_year": early_patient_features(cohort)}
     scores = map_values(spark, lambda features: _score_logistic(materialize(features), holdout.is_test), histories)
-    return _skill(_store_scores(scores), holdout.n_rows).withColumnRenamed("model", "history")
+    return fetched(_skill(_store_scores(scores), holdout.n_rows)).withColumnRenamed("model", "history")
 
 
 def synthetic_signal_recovery(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Store a synthetic cohort as large as the registry, and show that both classifiers find its planted signal.
 
@@ -185,10 +200,13 @@ def synthetic_signal_recovery(
     """
     folder = output_folder(spark, output_dir)
     build_synthetic_cohort(spark, input_dir, folder, seed)
-    return measure_signal(spark, folder, seed)
+    return measure_signal(spark, folder, seed, max_training_rows)
 
 
-def measure_signal(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+@releases_scratch
+def measure_signal(
+    spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Give both classifiers' accuracy and ROC area on a stored cohort, with the gaps in its feature matrix."""
     cohort = read_cohort(spark, input_dir)
     holdout = split_patients(cohort.registry, seed=seed)
@@ -198,14 +216,19 @@ def measure_signal(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED
 
     features = materialize(patient_features(cohort))
     gaps = missing_cells(features, features.columns).where(F.col("feature") == "total").select("n_missing")
-    skill = _skill(_score_both_models(features, holdout, seed), holdout.n_rows)
-    return skill.select("model", "n_train", "n_test", gaps.scalar().alias("n_missing"), "accuracy", "roc_auc")
+    skill = _skill(_score_both_models(features, holdout, _forest(seed, max_training_rows)), holdout.n_rows)
+    return fetched(skill.select("model", "n_train", "n_test", gaps.scalar().alias("n_missing"), "accuracy", "roc_auc"))
+
+
+def _forest(seed: int, max_training_rows: int, **sizes: int | None) -> ForestClassifier:
+    return ForestClassifier(MODEL_INPUTS, "label", PATIENT, seed=seed, max_training_rows=max_training_rows, **sizes)
 
 
 def _can_test(holdout: Holdout) -> bool:
     return holdout.trains_on_both_classes and holdout.tests_on_both_classes
 
 
+@releases_scratch
 def _logistic_weights(spark: SparkSession, input_dir: str, c: float, max_iter: int) -> DataFrame:
     schema = "feature string, weight double, spread double"
     classifier = LogisticClassifier(MODEL_INPUTS, "label", c, max_iter)
@@ -247,12 +270,9 @@ def _score_logistic(features: DataFrame, is_test: Column) -> DataFrame:
     return LogisticClassifier(MODEL_INPUTS, "label").fit(training).transform(test)
 
 
-def _score_both_models(features: DataFrame, holdout: Holdout, seed: int) -> DataFrame:
+def _score_both_models(features: DataFrame, holdout: Holdout, forest: ForestClassifier) -> DataFrame:
     training, test = _preprocess(features, holdout.is_test)
-    classifiers = {
-        "logistic": LogisticClassifier(MODEL_INPUTS, "label"),
-        "forest": ForestClassifier(MODEL_INPUTS, "label", PATIENT, seed=seed),
-    }
+    classifiers = {"logistic": LogisticClassifier(MODEL_INPUTS, "label"), "forest": forest}
     scores = map_values(features.sparkSession, lambda classifier: classifier.fit(training).transform(test), classifiers)
     return _store_scores(scores)
 
