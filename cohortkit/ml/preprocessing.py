@@ -111,12 +111,18 @@ class IndicatorModel(ColumnModel):
 class DropFirstEncoder(ColumnEstimator):
     """Learns each column's sorted categories, of which the first gets no indicator.
 
-    For more categories than make sense as columns, use ``indicator_rows``.
+    More than ``max_categories`` in all are refused. For more than make sense as columns, use ``indicator_rows``.
     """
 
+    maxCategories = Param(Params._dummy(), "maxCategories", "the most categories of all columns together")
+
+    def __init__(self, columns: Sequence[str] = (), max_categories: int = MAX_INDICATOR_COLUMNS):
+        super().__init__(columns)
+        self._set(maxCategories=max_categories)
+
     def _fit(self, dataset: DataFrame) -> IndicatorModel:
-        columns = self.getInputCols()
-        found = sorted(collect_bounded(categories_of(dataset, columns), MAX_INDICATOR_COLUMNS, "categories"))
+        columns, limit = self.getInputCols(), self.getOrDefault(self.maxCategories)
+        found = sorted(collect_bounded(categories_of(dataset, columns), limit, "categories"))
         return IndicatorModel({name: [row.category for row in found if row.column_name == name] for name in columns})
 
 

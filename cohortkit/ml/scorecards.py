@@ -48,9 +48,9 @@ class ScoreCard:
         return sum((term.adds(F.coalesce(term.feature, F.lit(term.fill_value))) for term in known), F.lit(constant))
 
 
-def load_score_cards(table: DataFrame) -> dict[str, ScoreCard]:
+def load_score_cards(table: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, ScoreCard]:
     """The cards in a table, by model name. They become constants of the scoring plan, so scoring needs no join."""
-    rows = sorted(collect_bounded(table.select("model_name", *Term._fields), MAX_TERMS, "score card terms"))
+    rows = sorted(collect_bounded(table.select("model_name", *Term._fields), max_terms, "score card terms"))
     return {
         name: ScoreCard([term for row in card_rows if (term := Term(*row[1:])).usable])
         for name, card_rows in groupby(rows, key=lambda row: row.model_name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortkit.frames import small_frame
 from cohortkit.functions.numbers import round_to
 from cohortkit.ml.classifier import PREDICTION, SCORE
-from cohortkit.ml.scorecards import ScoreCard, load_score_cards, outcome_columns
+from cohortkit.ml.scorecards import MAX_TERMS, ScoreCard, load_score_cards, outcome_columns
 from cohortkit.operators.metrics import area_under_roc
 from cohortkit.plans.clinical import MODEL_INPUTS, PATIENT, is_labelled, patient_features, with_sex_indicator
 from cohortkit.sources.catalog import FAST, FEMALE, MALE, RISK_MODELS
@@ -20,20 +20,22 @@ __all__ = ["score_cohort", "risk_model_validation"]
 _RANKING_DECIMALS = 9
 
 
-def score_cohort(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_cohort(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_terms: int = MAX_TERMS
+) -> DataFrame:
     """Store every patient's probability of fast progression and predicted class under each score card."""
-    cards = load_score_cards(read_table(spark, input_dir, RISK_MODELS))
+    cards = load_score_cards(read_table(spark, input_dir, RISK_MODELS), max_terms)
     scores = apply_score_cards(patient_features(read_cohort(spark, input_dir)), cards)
     folder = output_folder(spark, output_dir)
     return write_table(scores.select("model_name", PATIENT, SCORE, PREDICTION), folder, "cohort_scores")
 
 
-def risk_model_validation(spark: SparkSession, input_dir: str) -> DataFrame:
+def risk_model_validation(spark: SparkSession, input_dir: str, max_terms: int = MAX_TERMS) -> DataFrame:
     """Check each score card against the known outcomes, for ``all`` labelled patients and for each sex.
 
     Scores are rounded before they are ranked, so that the order in which sums were taken cannot break a tie.
     """
-    cards = load_score_cards(read_table(spark, input_dir, RISK_MODELS))
+    cards = load_score_cards(read_table(spark, input_dir, RISK_MODELS), max_terms)
     labelled = materialize(patient_features(read_cohort(spark, input_dir)).where(is_labelled()))
     everyone, sex = F.lit("all"), F.col("sex")
     subgroups = F.when(sex.isin(MALE, FEMALE), F.array(everyone, sex)).otherwise(F.array(everyone))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.ml.scorecards import ScoreCard, load_score_cards, outcome_columns
+from cohortkit.ml.scorecards import MAX_TERMS, ScoreCard, load_score_cards, outcome_columns
 from cohortkit.operators.history import reading_summary, with_slope
 from cohortkit.plans.clinical import PATIENT, readings_of, since_diagnosis
 from cohortkit.plans.stores import MessageStore
@@ -44,13 +44,14 @@ def stream_risk_scores(
     output_dir: str | None = None,
     poll_every: str | None = None,
     model_name: str = "score_card_labs",
+    max_terms: int = MAX_TERMS,
 ) -> DataFrame:
     """Rescore a patient with a stored score card whenever a lymphocyte count of theirs arrives.
 
     Features that do not come from the counts take the card's fill values, and a card without terms gives even odds.
     """
     terms = read_table(spark, input_dir, RISK_MODELS).where(F.col("model_name") == model_name)
-    log_odds = load_score_cards(terms).get(model_name, ScoreCard()).log_odds(_READING_FEATURES)
+    log_odds = load_score_cards(terms, max_terms).get(model_name, ScoreCard()).log_odds(_READING_FEATURES)
     features, folder = _running_alc_features(spark, input_dir), output_folder(spark, output_dir)
 
     def score(changed: DataFrame) -> DataFrame:
