@@ -89,8 +89,11 @@ class RegistryStore:
             unreported = {"report_id": F.lit(None), "sent_at": F.lit(None), "outcome": F.lit("kept")}
             self._records.replace(registry.withColumns(unreported))
 
-    def apply(self, reports: DataFrame) -> None:
-        """Take each patient's latest valid report if it is newer than their record, and quarantine invalid ones."""
+    def apply(self, reports: DataFrame) -> DataFrame:
+        """Take each patient's latest valid report if it is newer than their record, and quarantine invalid ones.
+
+        Returns the records taken, each with the one that it ``replaced``, which is null for a new patient.
+        """
         valid, rejected = separate(reports, REGISTRY)
         append_messages(rejected.distinct(), self._quarantine, "report_id")
 
@@ -98,10 +101,17 @@ class RegistryStore:
         latest = last_record(valid, [PATIENT], recency)
         # Narrowing the store to the reported patients first lets a small delivery skip shuffling all of it.
         reported = self._records.read().join(latest, PATIENT, "left_semi")
-        stored = reported.select(PATIENT, F.struct(*recency).alias("stored_recency"), "outcome")
+        replaced = F.struct(*REGISTRY.columns).alias("replaced")
+        stored = reported.select(PATIENT, F.struct(*recency).alias("stored_recency"), "outcome", replaced)
         is_newer = F.col("outcome").isNull() | (F.struct(*recency) > F.col("stored_recency"))
         outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
-        self._records.upsert(latest.join(stored, PATIENT, "left").where(is_newer).withColumn("outcome", outcome))
+        taken = materialize(latest.join(stored, PATIENT, "left").where(is_newer).withColumn("outcome", outcome))
+        self._records.upsert(taken)
+        return taken
+
+    def version(self) -> str:
+        """A name for the store's present content."""
+        return self._records.version()
 
     def read(self) -> DataFrame:
         """Each patient's current record, with the ``report_id`` it came from and its ``outcome``."""

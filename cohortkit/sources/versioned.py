@@ -5,6 +5,7 @@ the table it reads. Here every change goes to a new numbered folder, which count
 There is one writer at a time. Nothing is ever deleted: clearing superseded folders is left to a retention policy.
 """
 
+import posixpath
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -73,6 +74,10 @@ class KeyedTable:
         """Whether anything has been committed."""
         return bool(self._versions.current())
 
+    def version(self) -> str:
+        """The name of the last commit, which changes with every write."""
+        return posixpath.basename(self._versions.current()[-1])
+
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
         paths = self._versions.current()

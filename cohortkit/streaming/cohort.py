@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import all_present
 from cohortkit.functions.dates import month_start
 from cohortkit.operators.joins import attach
-from cohortkit.plans.clinical import PATIENT, cohort_figures, label_counts
+from cohortkit.plans.clinical import PATIENT, is_labelled, label_counts
 from cohortkit.plans.stores import RegistryStore
 from cohortkit.sources import files
-from cohortkit.sources.catalog import ADMITTED, CONTACTS, FEMALE, MALE, REGISTRY, REGISTRY_FEED
+from cohortkit.sources.catalog import ADMITTED, CONTACTS, FAST, FEMALE, MALE, REGISTRY, REGISTRY_FEED
 from cohortkit.sources.parquet import read_table
 from cohortkit.sources.scratch import output_folder
 from cohortkit.sources.versioned import KeyedTable
@@ -17,7 +17,11 @@ from cohortkit.streaming.runner import read_stream, run_stream, upsert_stream
 
 __all__ = ["stream_monthly_contacts", "stream_cohort_summary"]
 
-_SUMMARY_SCHEMA = "sex_group string, n_patients bigint, mean_age double, pct_fast double"
+_TOTALS = ("n_patients", "n_ages", "age_sum", "n_labelled", "n_fast")
+_SUMMARY_SCHEMA = (
+    "sex_group string, n_patients bigint, mean_age double, pct_fast double, "
+    "n_ages bigint, age_sum decimal(38, 0), n_labelled bigint, n_fast bigint, registry_version string"
+)
 
 
 def stream_monthly_contacts(
@@ -48,23 +52,47 @@ def stream_cohort_summary(
 ) -> DataFrame:
     """Keep the size, mean age and percentage of fast progression of each sex current as registry reports arrive.
 
-    Reports are merged into a stored registry, and the summary is taken from that. So a correction replaces the
-    patient's earlier contribution, even where it moves them to another group.
+    Reports are merged into a stored registry. Each batch adds its new records to the stored totals and takes out the
+    records that they replace, so a correction can also move a patient to another group.
+
+    The totals name the version of the registry that they describe. If that is not the current one, as after a stop
+    between the two writes, they are counted afresh. So no batch is lost or applied twice.
     """
     reports, folder = read_stream(spark, input_dir, REGISTRY_FEED), output_folder(spark, output_dir)
     registry = RegistryStore(spark, folder)
     summary = KeyedTable(spark, files.join(folder, "cohort_summary"), "sex_group", _SUMMARY_SCHEMA)
 
-    def summarize() -> None:
-        sex_group = F.when(F.col("sex").isin(MALE, FEMALE), F.col("sex")).otherwise("other").alias("sex_group")
-        summary.replace(registry.read().groupBy(sex_group).agg(*cohort_figures()))
-
     def store_batch(batch: DataFrame) -> None:
-        registry.apply(batch)
-        summarize()
+        taken = registry.apply(batch)
+        replaced = taken.where(F.col("replaced").isNotNull()).select("replaced.*")
+        changes = _contributions(taken, 1).union(_contributions(replaced, -1))
+        summary.replace(_summarize(summary.read().select(*changes.columns).union(changes), registry.version()))
 
     registry.start_from(read_table(spark, input_dir, REGISTRY))
-    if not summary.exists():
-        summarize()
+    if summary.read().where(F.col("registry_version") == registry.version()).isEmpty():
+        summary.replace(_summarize(_contributions(registry.read(), 1), registry.version()))
     run_stream(reports, store_batch, folder, "cohort_summary", poll_every)
-    return summary.read()
+    return summary.read().select("sex_group", "n_patients", "mean_age", "pct_fast")
+
+
+def _contributions(records: DataFrame, sign: int) -> DataFrame:
+    """What each record adds to the totals of its group, or with a sign of -1, takes from them."""
+    sex, age = F.col("sex"), F.col("age_at_dx")
+    return records.select(
+        F.when(sex.isin(MALE, FEMALE), sex).otherwise("other"),
+        F.lit(sign),
+        F.when(age.isNotNull(), sign),
+        age.cast("decimal(20, 0)") * sign,
+        F.when(is_labelled(), sign),
+        F.when(F.col("label") == FAST, sign),
+    ).toDF("sex_group", *_TOTALS)
+
+
+def _summarize(contributions: DataFrame, registry_version: str) -> DataFrame:
+    totals = contributions.groupBy("sex_group").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _TOTALS))
+    figures = {
+        "mean_age": F.try_divide(F.col("age_sum").cast("double"), "n_ages"),
+        "pct_fast": 100 * F.try_divide("n_fast", "n_labelled"),
+        "registry_version": F.lit(registry_version),
+    }
+    return totals.where(F.col("n_patients") > 0).withColumns(figures)

@@ -50,6 +50,21 @@ def test_resuming_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_path, m
         assert_matches_sql(job(spark, inputs, outputs), job, awkward_dir)
 
 
+def test_corrections_move_patients_without_counting_the_registry_again(spark, tmp_path, monkeypatch):
+    inputs, outputs, day = tmp_path / "in", tmp_path / "out", datetime(2026, 1, 5)
+    add_file(inputs, REGISTRY, [("P1", "M", 60, day, "DC911", 0), ("P2", None, None, None, None, None)])
+    add_file(inputs, REGISTRY_FEED, [])
+    summary = cohort.stream_cohort_summary(spark, inputs, outputs)
+    assert_same_rows(summary, [("M", 1, 60.0, 0.0), ("other", 1, None, None)])
+
+    monkeypatch.delattr(stores.RegistryStore, "read")
+    reports = [(2, day, "P2", "M", 70, day, "DC911", 1), (3, day, "P3", "K", 80, day, "DC911", 1)]
+    for delivery in (reports, [*reports, (1, day, "P2", "K", 20, day, "DC911", 0)]):
+        add_file(inputs, REGISTRY_FEED, delivery)
+        summary = cohort.stream_cohort_summary(spark, inputs, outputs)
+        assert_same_rows(summary, [("M", 2, 65.0, 50.0), ("K", 1, 80.0, 100.0)])
+
+
 def test_each_rejected_message_is_quarantined_once_with_its_raw_fields(spark, awkward_dir, tmp_path):
     store = stores.MessageStore(spark, tmp_path, LABS)
     run_stream(read_stream(spark, awkward_dir, LAB_FEED, files_per_batch=1), store.take, tmp_path, "ingest")
