@@ -9,16 +9,18 @@ from cohortkit.functions.text import format_metric
 from cohortkit.operators.distributions import approximate_quantiles, box_stats, histogram, outliers
 from cohortkit.operators.history import event_counts
 from cohortkit.operators.joins import attach
+from cohortkit.operators.metrics import area_under_roc
 from cohortkit.operators.ranking import first_rows
 from cohortkit.plans.clinical import PATIENT, cohort_figures, is_labelled
 from cohortkit.plans.trajectories import alc_trend
 from cohortkit.session import map_concurrently
-from cohortkit.sources.catalog import CONTACTS, FAST, LABS, PROGNOSIS_NAMES, REGISTRY, STABLE
+from cohortkit.sources.catalog import ALC, CONTACTS, FAST, LABS, PROGNOSIS_NAMES, REGISTRY, STABLE
 from cohortkit.sources.parquet import read_cohort, read_table, write_table
-from cohortkit.sources.scratch import output_folder
+from cohortkit.sources.scratch import materialize, output_folder, releases_scratch
 
 __all__ = [
     "cohort_explorer_report",
+    "analyte_comparison_report",
     "cohort_summary",
     "age_histogram",
     "visit_box_stats",
@@ -35,6 +37,7 @@ PREVIEW_ROWS = 100
 AGE_BIN_YEARS = 5
 
 
+@releases_scratch
 def cohort_explorer_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cohort's chart tables and previews, and return its one row of headline figures.
 
@@ -71,6 +74,34 @@ def cohort_explorer_report(spark: SparkSession, input_dir: str, output_dir: str
     return write_table(headline, folder, "headline")
 
 
+@releases_scratch
+def analyte_comparison_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, name: str = ALC.name
+) -> DataFrame:
+    """Store one analyte's box plot and outliers, and measure for each sex whether its level differs by prognosis.
+
+    ``share_fast_higher`` is the exact share of the pairs of a fast and a stable result in which the fast one is higher,
+    with ties counting half. One half means no difference. The pairs are counted, never formed.
+    """
+    results = materialize(_labs_by_sex_and_label(spark, input_dir, name, "sample_date"))
+    folder, charts = output_folder(spark, output_dir), {"analyte_box_stats": _boxes, "analyte_outliers": _outliers}
+    boxes, _ = map_concurrently(spark, lambda chart: write_table(charts[chart](results), folder, chart), charts)
+
+    def median_of(label: int) -> Column:
+        return F.max(F.when(F.col("prognosis") == PROGNOSIS_NAMES[label], F.col("median")))
+
+    medians = boxes.groupBy("sex").agg(median_of(STABLE).alias("median_stable"), median_of(FAST).alias("median_fast"))
+    comparison = area_under_roc(results, "label", "value", ["sex"]).join(medians, "sex").select(
+        "sex",
+        F.col("n_negative").alias("n_stable"),
+        F.col("n_positive").alias("n_fast"),
+        "median_stable",
+        "median_fast",
+        F.col("auc").alias("share_fast_higher"),
+    )
+    return write_table(comparison, folder, "analyte_comparison")
+
+
 def cohort_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the cohort's size, mean age and percentage of fast progression, as numbers and as display text."""
     registry = read_table(spark, input_dir, REGISTRY)
@@ -106,16 +137,14 @@ def analyte_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     return registered.groupBy("name").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_patients"))
 
 
-def lab_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give exact box-plot figures of every analyte by sex and prognosis."""
-    figures = box_stats(_labs_by_sex_and_label(spark, input_dir), "value", ["name", "sex", "label"])
-    return figures.withColumn("label", recode("label", PROGNOSIS_NAMES)).withColumnRenamed("label", "prognosis")
+def lab_box_stats(spark: SparkSession, input_dir: str, name: str | None = None) -> DataFrame:
+    """Give exact box-plot figures by sex and prognosis, of every analyte or only of the one with this ``name``."""
+    return _boxes(_labs_by_sex_and_label(spark, input_dir, name))
 
 
-def lab_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the lab results beyond the whiskers of their analyte, sex and prognosis."""
-    found = outliers(_labs_by_sex_and_label(spark, input_dir, "sample_date"), "value", ["name", "sex", "label"])
-    return found.select(PATIENT, "sample_date", "name", "value", "sex", "label", "side")
+def lab_outliers(spark: SparkSession, input_dir: str, name: str | None = None) -> DataFrame:
+    """List the lab results beyond the whiskers of their analyte, sex and prognosis, optionally for one ``name``."""
+    return _outliers(_labs_by_sex_and_label(spark, input_dir, name, "sample_date"))
 
 
 def approx_lab_quartiles(spark: SparkSession, input_dir: str, rank_error: float = 0.001) -> DataFrame:
@@ -143,8 +172,19 @@ def _preview(rows: DataFrame, time: str, limit: int) -> DataFrame:
     return first_rows(rows, [PATIENT, time, *rows.drop(PATIENT, time).columns], limit)
 
 
-def _labs_by_sex_and_label(spark: SparkSession, input_dir: str, *lab_columns: str) -> DataFrame:
-    labs = read_table(spark, input_dir, LABS).where(all_present("name") & is_finite("value"))
+def _boxes(results: DataFrame) -> DataFrame:
+    figures = box_stats(results, "value", ["name", "sex", "label"])
+    return figures.withColumn("label", recode("label", PROGNOSIS_NAMES)).withColumnRenamed("label", "prognosis")
+
+
+def _outliers(results: DataFrame) -> DataFrame:
+    found = outliers(results, "value", ["name", "sex", "label"])
+    return found.select(PATIENT, "sample_date", "name", "value", "sex", "label", "side")
+
+
+def _labs_by_sex_and_label(spark: SparkSession, input_dir: str, name: str | None, *lab_columns: str) -> DataFrame:
+    is_wanted = all_present("name") if name is None else F.col("name") == name
+    labs = read_table(spark, input_dir, LABS).where(is_wanted & is_finite("value"))
     patients = read_table(spark, input_dir, REGISTRY).where(all_present("sex") & is_labelled())
     results = labs.select(PATIENT, "name", "value", *lab_columns)
     return attach(results, patients.select(PATIENT, "sex", "label"), PATIENT)

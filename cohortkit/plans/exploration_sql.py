@@ -26,6 +26,19 @@ COHORT_EXPLORER_REPORT = f"""
     FROM cancer_registry
 """
 
+ANALYTE_COMPARISON_REPORT = """
+    WITH ranked AS (
+        SELECT sex, label, value,
+            rank() OVER (PARTITION BY sex ORDER BY value) + (count(*) OVER (PARTITION BY sex, value) - 1) / 2 AS place
+        FROM lab_results JOIN cancer_registry USING (patient_id)
+        WHERE name = 'Lymfocytter [ALC]' AND isfinite(value) AND sex IS NOT NULL AND label IN (0, 1)
+    )
+    SELECT sex, count(*) FILTER (label = 0) AS n_stable, count(*) FILTER (label = 1) AS n_fast,
+        median(value) FILTER (label = 0) AS median_stable, median(value) FILTER (label = 1) AS median_fast,
+        (sum(place) FILTER (label = 1) - n_fast * (n_fast + 1) / 2) / nullif(n_fast * n_stable, 0) AS share_fast_higher
+    FROM ranked GROUP BY sex
+"""
+
 COHORT_SUMMARY = f"""
     SELECT n_patients, mean_age, n_labelled, pct_fast,
            printf('%.1f år', mean_age) AS mean_age_text, printf('%.1f %%', pct_fast) AS pct_fast_text

@@ -70,8 +70,14 @@ def first_year_features(
 
 
 def feature_preview(spark: SparkSession, input_dir: str, limit: int = 50) -> DataFrame:
-    """Show the first rows of the feature matrix in order of patient, as they are before preprocessing."""
-    return first_rows(patient_features(read_cohort(spark, input_dir)), [PATIENT], limit)
+    """Show the first rows of the feature matrix in order of patient, as they are before preprocessing.
+
+    The patients are picked first, and their ids reach the scans, so only their own history is read and aggregated.
+    """
+    cohort = read_cohort(spark, input_dir)
+    shown = [row[PATIENT] for row in first_rows(cohort.registry.select(PATIENT), [PATIENT], limit).collect()]
+    narrowed = Cohort(*(table.where(F.col(PATIENT).isin(shown)) for table in cohort))
+    return first_rows(patient_features(narrowed), [PATIENT], limit)
 
 
 def missing_profile(spark: SparkSession, input_dir: str) -> DataFrame:
