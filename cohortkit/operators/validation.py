@@ -157,6 +157,25 @@ def check_schema(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return small_frame(rows.sparkSession, lines, schema)
 
 
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Each column's name, number from 1 and ``data_type``, with ``n_rows``, ``n_null`` and the exact ``n_distinct``.
+
+    NaN counts as one value, and so do the two zeros.
+    """
+    lines = (
+        {
+            "column_name": name,
+            "column_no": number,
+            "data_type": dtype,
+            "n_rows": F.count("*"),
+            "n_null": F.count_if(F.isnull(name)),
+            "n_distinct": F.count_distinct(name),
+        }
+        for number, (name, dtype) in enumerate(rows.dtypes, start=1)
+    )
+    return rows.agg(as_rows(lines))
+
+
 def _field_rules(field: Field, value: Column) -> list[Rule]:
     rules = []
     if field.required:

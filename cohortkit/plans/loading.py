@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from cohortkit.errors import InvalidRowsError
 from cohortkit.frames import small_frame, stack
+from cohortkit.operators.ranking import nulls_last
+from cohortkit.operators.validation import describe_columns
 from cohortkit.plans.clinical import PATIENT, separate_cohort
 from cohortkit.plans.stores import CohortStore, FeatureStore, RegistryStore
 from cohortkit.session import map_concurrently
 from cohortkit.sources import files
 from cohortkit.sources.catalog import CONTACT_FEED, LAB_FEED, REGISTRY, REGISTRY_FEED
-from cohortkit.sources.danish import danish_extract
-from cohortkit.sources.parquet import QUARANTINE, read_cohort, read_table, write_tables
-from cohortkit.sources.scratch import output_folder, separate_output_folder
+from cohortkit.sources.danish import danish_extract, with_danish_names
+from cohortkit.sources.parquet import QUARANTINE, read_cohort, read_table, table_path, write_table, write_tables
+from cohortkit.sources.scratch import output_folder, releases_scratch, separate_output_folder
 
 __all__ = [
     "import_danish_extract",
+    "export_danish_extract",
     "publish_cohort_tables",
     "load_cohort",
     "cohort_load_gate",
@@ -38,6 +41,21 @@ def import_danish_extract(spark: SparkSession, input_dir: str, output_dir: str |
     return stack({name: rows.agg(F.count("*").alias("n_stored")) for name, rows in stored.items()}, "table_name")
 
 
+def export_danish_extract(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the three register tables under their Danish table and column names, with a manifest of what was written.
+
+    Rows are neither checked nor changed, and contacts are stored in order of patient and date. The ``manifest`` is
+    taken from the stored tables, and has each column's place and type, and its rows, nulls and distinct values.
+    """
+    cohort, folder = read_cohort(spark, input_dir), output_folder(spark, output_dir)
+    # Ordering last by the source partition lets the contacts of one patient and date span several tasks.
+    tagged = cohort.contacts.withColumn("_source", F.spark_partition_id())
+    contacts = tagged.orderBy(*nulls_last([PATIENT, "contact_date", "_source"])).drop("_source")
+    names = write_tables(spark, with_danish_names(cohort._replace(contacts=contacts)), folder)
+    described = {name: describe_columns(spark.read.parquet(table_path(folder, name))) for name in names}
+    return write_table(stack(described, "table_name"), folder, "manifest")
+
+
 def publish_cohort_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the valid rows of the three register tables, and quarantine the rest with their broken rules.
 
@@ -103,6 +121,7 @@ def registry_upsert(spark: SparkSession, input_dir: str, output_dir: str | None
     return store.read()
 
 
+@releases_scratch
 def feature_matrix_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored feature matrix up to date with the contact and lab feeds, as a full rebuild would.
 

@@ -5,6 +5,26 @@ from cohortkit.plans.quality_sql import CONFORM_CONTACT_FEED, CONFORM_LAB_FEED
 
 _VALIDITY = {"cancer_registry": VALID_PATIENT, "hospital_contacts": VALID_CONTACT, "lab_results": VALID_LAB}
 
+_DANISH_COLUMNS = {
+    ("cancerregisteret", "cancer_registry"): """patient_id:patient_id:string koen:sex:string
+        alder_ved_diagnose:age_at_dx:bigint diagnosedato:dx_date:timestamp_ntz icd10_primær:icd10:string
+        progression_speed_LATENT:label:bigint""",
+    ("landspatientregisteret", "hospital_contacts"): """dw_ek_kontakt:contact_id:string patient_id:patient_id:string
+        dato_ind:contact_date:timestamp_ntz kontakttype:contact_type:string p_diagnose:diagnosis:string""",
+    ("klinisk_biokemi", "lab_results"): """patient_id:patient_id:string proevedato:sample_date:timestamp_ntz
+        analyse_kode:code:string analyse_navn:name:string resultat:value:double enhed:unit:string""",
+}
+
+EXPORT_DANISH_EXTRACT = "UNION ALL".join(
+    f"""
+    SELECT '{stored_table}' AS table_name, '{stored}' AS column_name, {number} AS column_no, '{dtype}' AS data_type,
+        count(*) AS n_rows, count(*) - count({source}) AS n_null, count(DISTINCT {source}) AS n_distinct
+    FROM {table}
+    """
+    for (stored_table, table), columns in _DANISH_COLUMNS.items()
+    for number, (stored, source, dtype) in enumerate((column.split(":") for column in columns.split()), start=1)
+)
+
 PUBLISH_COHORT_TABLES = "UNION ALL".join(
     f"""
     SELECT '{table}' AS table_name, count(*) AS n_read, count(*) FILTER (valid) AS n_published,

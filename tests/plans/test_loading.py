@@ -5,24 +5,56 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.errors import InvalidRowsError, MissingTableError
+from cohortkit.errors import InvalidRowsError, MissingColumnError, MissingTableError
 from cohortkit.plans import features, loading, stores, synthesis
 from cohortkit.plans.clinical_sql import VALID_LAB, VALID_PATIENT
 from cohortkit.plans.quality_sql import CONFORM_CONTACT_FEED
 from cohortkit.plans.stores import CohortStore, FeatureStore, RegistryStore
 from cohortkit.sources.catalog import CONTACT_FEED, LAB_FEED, REGISTRY, REGISTRY_FEED
-from cohortkit.sources.danish import DANISH_NAMES
 from cohortkit.sources.parquet import read_cohort, read_table
 from cohortkit.sources.versioned import KeyedTable
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, fail_once, run_sql
 
+DANISH_EXTRACT = {
+    "cancerregisteret": """
+        SELECT patient_id, sex AS koen, age_at_dx AS alder_ved_diagnose, dx_date AS diagnosedato,
+               icd10 AS icd10_primær, label AS progression_speed_LATENT
+        FROM cancer_registry""",
+    "landspatientregisteret": """
+        SELECT contact_id AS dw_ek_kontakt, patient_id, contact_date AS dato_ind, contact_type AS kontakttype,
+               diagnosis AS p_diagnose
+        FROM hospital_contacts""",
+    "klinisk_biokemi": """
+        SELECT patient_id, sample_date AS proevedato, code AS analyse_kode, name AS analyse_navn, value AS resultat,
+               unit AS enhed
+        FROM lab_results""",
+}
+
+
+def test_a_danish_export_replaces_the_earlier_one(spark, as_if_large, tiny_dir, awkward_dir, tmp_path):
+    loading.export_danish_extract(spark, tiny_dir, tmp_path / "new")
+    loading.export_danish_extract(spark, awkward_dir, tmp_path / "new")
+    for name, statement in DANISH_EXTRACT.items():
+        stored, expected = run_sql(tmp_path / "new", f"FROM {name}"), run_sql(awkward_dir, statement)
+        assert stored.schema == expected.schema
+        assert_same_rows(stored, expected)
+    times = "SELECT patient_id, dato_ind FROM landspatientregisteret"
+    assert run_sql(tmp_path / "new", times) == run_sql(tmp_path / "new", f"{times} ORDER BY ALL")
+
+
+def test_a_danish_extract_without_a_column_is_refused(spark, tiny_dir, tmp_path):
+    registry = run_sql(tiny_dir, DANISH_EXTRACT["cancerregisteret"])
+    pq.write_table(registry.drop_columns("koen"), tmp_path / "cancerregisteret.parquet")
+    with pytest.raises(MissingColumnError, match="table 'cancerregisteret' has no column 'koen'"):
+        loading.import_danish_extract(spark, tmp_path)
+
 
 @pytest.mark.parametrize("unit", ["us", "ns"])
 def test_a_danish_extract_is_imported_unchanged(spark, awkward_dir, tmp_path, unit):
-    for spec, (name, columns) in DANISH_NAMES.items():
-        table = run_sql(awkward_dir, f"FROM {spec.name}")
+    for name, statement in DANISH_EXTRACT.items():
+        table = run_sql(awkward_dir, statement)
         types = [pa.timestamp(unit) if pa.types.is_timestamp(dtype) else dtype for dtype in table.schema.types]
-        pq.write_table(table.rename_columns(columns).cast(pa.schema(zip(columns, types))), tmp_path / f"{name}.parquet")
+        pq.write_table(table.cast(pa.schema(zip(table.column_names, types))), tmp_path / f"{name}.parquet")
     loading.import_danish_extract(spark, tmp_path, tmp_path / "imported")
     for imported, original in zip(read_cohort(spark, tmp_path / "imported"), read_cohort(spark, awkward_dir)):
         assert_same_rows(imported, original)
