@@ -12,6 +12,7 @@ from cohortkit.plans import (
     features,
     histories,
     loading,
+    newcomers,
     preparation,
     progression,
     quality,
@@ -33,6 +34,7 @@ _MODULES = (
     preparation,
     progression,
     scoring,
+    newcomers,
     biopsies,
     biopsy_models,
     tuning,

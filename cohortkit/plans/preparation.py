@@ -10,12 +10,13 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.frames import collect_bounded, small_frame
+from cohortkit.frames import collect_bounded, small_frame, stack
 from cohortkit.functions.draws import DEFAULT_SEED
 from cohortkit.ml.preprocessing import FillModel, ModeImputer, ScaleModel, preprocessor
 from cohortkit.operators.categories import indicator_rows
 from cohortkit.operators.matrix import missing_cells
-from cohortkit.operators.splits import Holdout, hold_out
+from cohortkit.operators.ranking import first_rows
+from cohortkit.operators.splits import TEST, TRAIN, Holdout, hold_out
 from cohortkit.plans.clinical import (
     MODEL_INPUTS,
     NUMERIC_INPUTS,
@@ -25,10 +26,17 @@ from cohortkit.plans.clinical import (
     with_sex_indicator,
 )
 from cohortkit.sources.catalog import PREPROCESSOR_STATISTICS, REGISTRY
-from cohortkit.sources.parquet import read_cohort, read_table, write_table
-from cohortkit.sources.scratch import materialize, output_folder
-
-__all__ = ["stratified_split", "impute_mode", "one_hot_encode", "preprocessor_statistics", "preprocessed_matrix"]
+from cohortkit.sources.parquet import read_cohort, read_table, write_table, write_tables
+from cohortkit.sources.scratch import materialize, output_folder, releases_scratch
+
+__all__ = [
+    "stratified_split",
+    "impute_mode",
+    "one_hot_encode",
+    "preprocessor_statistics",
+    "preprocessed_matrix",
+    "prepare_training_sets",
+]
 
 PATIENT_TEST_SIZE = 0.2
 CATEGORICAL_COLUMNS = ("sex", "icd10")
@@ -68,13 +76,12 @@ def one_hot_encode(spark: SparkSession, input_dir: str, strict: bool = False) ->
     return indicator_rows(registry, registry.where(is_labelled()), PATIENT, CATEGORICAL_COLUMNS, strict)
 
 
+@releases_scratch
 def preprocessor_statistics(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store each model input's fill value, center and spread, for later jobs to apply unchanged."""
     labelled = materialize(raw_model_inputs(spark, input_dir).where(is_labelled()))
-    learned = learn_statistics(labelled)
-    table = small_frame(spark, learned, "feature string, fill_value double, center double, spread double")
-    with_gaps = table.join(missing_cells(labelled, MODEL_INPUTS), "feature").select(*PREPROCESSOR_STATISTICS.columns)
-    return write_table(with_gaps.coalesce(1), output_folder(spark, output_dir), PREPROCESSOR_STATISTICS.name)
+    table = _statistics_table(labelled, learn_statistics(labelled))
+    return write_table(table, output_folder(spark, output_dir), PREPROCESSOR_STATISTICS.name)
 
 
 def preprocessed_matrix(spark: SparkSession, input_dir: str, statistics_dir: str | None = None) -> DataFrame:
@@ -91,6 +98,36 @@ def preprocessed_matrix(spark: SparkSession, input_dir: str, statistics_dir: str
     return apply_statistics(features, statistics).select(PATIENT, "label", *MODEL_INPUTS)
 
 
+@releases_scratch
+def prepare_training_sets(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    test_size: float = PATIENT_TEST_SIZE,
+    seed: int = DEFAULT_SEED,
+    preview_rows: int = 50,
+) -> DataFrame:
+    """Store model-ready training and test sets of the labelled patients, and return both with their ``split``.
+
+    Both are filled and scaled by the statistics of the training set alone. Those are stored too, so the folder can be
+    the ``statistics_dir`` of ``preprocessed_matrix``, and so is a preview of the first training rows.
+    """
+    cohort, folder = read_cohort(spark, input_dir), output_folder(spark, output_dir)
+    is_test = split_patients(cohort.registry, test_size, seed).is_test
+    labelled = materialize(with_sex_indicator(patient_features(cohort)).where(is_labelled()))
+    learned = learn_statistics(labelled.where(~is_test))
+    inputs = apply_statistics(labelled, learned).select(PATIENT, "label", *MODEL_INPUTS)
+    tables = {
+        "training_set": inputs.where(~is_test),
+        "test_set": inputs.where(is_test),
+        "training_preview": first_rows(inputs.where(~is_test), [PATIENT], preview_rows),
+        PREPROCESSOR_STATISTICS.name: _statistics_table(labelled.where(~is_test), learned),
+    }
+    stored = write_tables(spark, tables, folder)
+    both = stack({TRAIN: stored["training_set"], TEST: stored["test_set"]}, "split")
+    return both.select(PATIENT, "label", "split", *MODEL_INPUTS)
+
+
 def raw_model_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
     """The feature matrix with sex as an indicator, before filling and scaling."""
     return with_sex_indicator(patient_features(read_cohort(spark, input_dir)))
@@ -125,3 +162,9 @@ def apply_statistics(features: DataFrame, statistics: Sequence[InputStatistics])
     """Fill and scale the raw model inputs. One that had no training values becomes null for everyone."""
     filled = FillModel({line.feature: line.fill_value for line in statistics}).transform(features)
     return ScaleModel({line.feature: (line.center, line.spread) for line in statistics}).transform(filled)
+
+
+def _statistics_table(training: DataFrame, learned: Sequence[InputStatistics]) -> DataFrame:
+    schema = "feature string, fill_value double, center double, spread double"
+    table = small_frame(training.sparkSession, learned, schema).join(missing_cells(training, MODEL_INPUTS), "feature")
+    return table.select(*PREPROCESSOR_STATISTICS.columns).coalesce(1)

@@ -6,7 +6,7 @@ import pytest
 from cohortkit.plans import progression
 from cohortkit.plans.clinical import MODEL_INPUTS
 from cohortkit.plans.features_sql import FEATURE_MATRIX, FIRST_YEAR_FEATURES, MISSING_PROFILE
-from cohortkit.plans.preparation import stratified_split
+from cohortkit.plans.preparation import prepare_training_sets, preprocessed_matrix, stratified_split
 from cohortkit.sources.catalog import CONTACTS, LABS, REGISTRY
 from tests.brute_force import logistic_weights, pairwise_auc, patient_inputs, probabilities, unshuffled_folds
 from tests.support import add_file, as_pandas, assert_same_rows, run_sql
@@ -34,6 +34,26 @@ def exact_skill(patients, training, test):
     return int(training.sum()), int(test.sum()), ((scores > 0.5) == labels).mean(), pairwise_auc(labels, scores)
 
 
+def test_training_sets_are_prepared_with_the_training_statistics(spark, folder, tiny_dir, tmp_path):
+    prepare_training_sets(spark, tiny_dir, tmp_path)
+    prepared = prepare_training_sets(spark, folder, tmp_path)
+    patients = patients_of(spark, folder).query("split != 'unlabelled'")
+    inputs = patient_inputs(patients, patients.split == "train").tolist()
+    expected = [(row.patient_id, int(row.label), row.split, *own) for row, own in zip(patients.itertuples(), inputs)]
+    assert_same_rows(prepared, expected)
+
+    for table, split in (("training_set", "train"), ("test_set", "test")):
+        assert_same_rows(run_sql(tmp_path, f"FROM {table}"), prepared.where(f"split = '{split}'").drop("split"))
+    first_rows = "SELECT row_number() OVER (ORDER BY patient_id), * FROM training_set ORDER BY 1 LIMIT 50"
+    assert_same_rows(run_sql(tmp_path, "FROM training_preview"), run_sql(tmp_path, first_rows))
+    assert_same_rows(preprocessed_matrix(spark, folder, tmp_path).where("label IN (0, 1)"), prepared.drop("split"))
+
+
+def test_no_patients_give_empty_training_sets(spark, tiny_dir, empty_dir):
+    empty = prepare_training_sets(spark, empty_dir)
+    assert empty.isEmpty() and empty.dtypes == prepare_training_sets(spark, tiny_dir).dtypes
+
+
 def test_logistic_coefficients(spark, folder):
     patients = patients_of(spark, folder)
     labelled = patients.split != "unlabelled"
