@@ -31,14 +31,16 @@ def vote(good: Column | None = None, bad: Column | None = None) -> Column:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The estimated share of good rows, and the estimated accuracy of each rule."""
+    """The probability that a row is good before any vote, and the estimated accuracy of each rule."""
 
     prior: float
     accuracies: Mapping[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, votes: Mapping[str, Column]) -> "LabelModel":
-        """Estimate the model from all rows. Without rows, and for a rule that never votes, the first guess stays.
+    def fit(cls, rows: DataFrame, votes: Mapping[str, Column], prior: float | None = None) -> "LabelModel":
+        """Estimate the accuracies from all rows, and the ``prior`` unless it is given.
+
+        Without rows, and for a rule that never votes, the first guess of 0.7 stays.
 
         The likelihood depends only on how many rows have each pattern of votes. Spark counts those in one pass, and
         there are at most 3 to the power of ``MAX_RULES`` of them to iterate over.
@@ -47,7 +49,7 @@ class LabelModel:
             raise ValueError(f"expected 1 to {MAX_RULES} rules, got {len(votes)}")
         counted = rows.groupBy(*votes.values()).count().toArrow()
         *columns, counts = (column.to_numpy() for column in counted.columns)
-        prior, *accuracies = _maximise_likelihood(np.column_stack(columns), counts).tolist()
+        prior, *accuracies = _maximise_likelihood(np.column_stack(columns), counts, prior).tolist()
         return cls(prior, dict(zip(votes, accuracies)))
 
     def probability(self, votes: Mapping[str, Column]) -> Column:
@@ -56,14 +58,17 @@ class LabelModel:
         return sigmoid(sum(weighted, F.lit(_logit(self.prior))))
 
 
-def _maximise_likelihood(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _maximise_likelihood(patterns: np.ndarray, counts: np.ndarray, prior: float | None) -> np.ndarray:
     """The prior, then each accuracy. The prior is estimated as the accuracy of a rule that always votes ``GOOD``."""
     votes = np.column_stack([np.full(len(patterns), GOOD), patterns])
     n_votes, estimates = counts @ (votes != ABSTAIN), np.full(votes.shape[1], _FIRST_GUESS)
+    is_free = n_votes > 0
+    if prior is not None:
+        estimates[0], is_free[0] = prior, False
     for _ in range(_MAX_ITERATIONS):
         n_good = counts / (1 + np.exp(-votes @ np.log(estimates / (1 - estimates))))
         n_right = n_good @ (votes == GOOD) + (counts - n_good) @ (votes == BAD)
-        earlier, estimates = estimates, np.where(n_votes, n_right / np.maximum(n_votes, 1), estimates).clip(*_BOUNDS)
+        earlier, estimates = estimates, np.where(is_free, (n_right / np.maximum(n_votes, 1)).clip(*_BOUNDS), estimates)
         if np.abs(estimates - earlier).max() < _TOLERANCE:
             break
     return estimates

@@ -91,7 +91,8 @@ def assess_quality(
     measured = documents.select(carried.alias("carried"), signals.alias("signals"))
     rows = store_step(measured.select("carried", "signals.*"))
     votes = prose_rules() if rules is None else rules
-    model = LabelModel.fit(rows, votes)
+    # Most votes for a text only reflect that most texts are good. Starting from even odds avoids counting that twice.
+    model = LabelModel.fit(rows, votes, prior=0.5)
     log.info("Estimated %s", model)
 
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
