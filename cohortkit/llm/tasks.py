@@ -17,7 +17,7 @@ from cohortkit.llm.ragged import offsets_of
 from cohortkit.session import session_settings
 from cohortkit.sources import files
 from cohortkit.sources.parquet import table_path
-from cohortkit.sources.scratch import materialize, scratch_path
+from cohortkit.sources.scratch import materialize, shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 Increments = Iterable[tuple[np.ndarray, np.ndarray | float]]
@@ -44,7 +44,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
-    path = files.join(scratch_path(spark), _ARCHIVE)
+    path = files.join(files.new_child(spark, shared_folder(spark), "cohortkit-code", keep=False), _ARCHIVE)
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
 
