@@ -12,9 +12,10 @@ from cohortkit.llm.jaccard import drop_near_duplicates
 from cohortkit.llm.jobs import TOXIC_FROM, fit_toxicity_model, layout_of
 from cohortkit.llm.quality import drop_low_quality
 from cohortkit.llm.tables import BENCHMARK, DOCUMENTS, spread
-from cohortkit.llm.tasks import store_step
+from cohortkit.llm.tasks import write_new_table
 from cohortkit.llm.toxicity import drop_toxic
 from cohortkit.sources.parquet import read_table
+from cohortkit.sources.scratch import scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +55,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus. Each result is stored as Parquet in the shared folder and read by the next."""
-    docs = read_table(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = store_step(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the corpus. Each result is stored as Parquet under its stage's name and read by the next.
+
+    The tables stay in ``output_dir``, a new folder. Without one, they last until the application ends.
+    """
+    docs, folder = read_table(spark, sf_dir, DOCUMENTS), output_dir or scratch_path(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = write_new_table(stage(spark, docs, sf_dir), folder, name)
     return docs
