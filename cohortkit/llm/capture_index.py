@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from cohortkit.frames import collect_bounded, small_frame
 from cohortkit.functions.columns import ColumnOrName
 from cohortkit.llm.ragged import starts_run
-from cohortkit.llm.tasks import Batches, map_batches, store_step
+from cohortkit.llm.tasks import Batches, map_batches
 from cohortkit.session import shuffle_partitions
+from cohortkit.sources.scratch import checkpoint
 
 Item = TypeVar("Item")
 
@@ -56,11 +57,12 @@ def merge_runs(runs: DataFrame, captures_per_task: int = 250_000) -> DataFrame:
 
     Adds ``index_position``, the capture's place from 0 in the whole index, and ``capture_no``, its place from 1 in the
     history of its URL key. Equal keys and times are ordered by page id, null first, and then by where they are stored.
+    The partitions of the result are in that order, so writing it stores a sorted table.
     """
     spark, columns = runs.sparkSession, runs.drop("run_position").columns
     n_ranges = max(shuffle_partitions(spark), math.ceil(runs.count() / captures_per_task))
     schema = runs.select(*columns, *(F.lit(0).cast("long").alias(name) for name in ("range", "place", "nth"))).schema
-    merged = store_step(map_batches(runs.repartitionByRange(n_ranges, *CAPTURE_ORDER), _merge_range, schema))
+    merged = checkpoint(map_batches(runs.repartitionByRange(n_ranges, *CAPTURE_ORDER), _merge_range, schema))
 
     offsets = small_frame(spark, _range_offsets(merged, n_ranges), "range bigint, before bigint, history_before bigint")
     continued = F.when(F.col("nth") == F.col("place") + 1, F.col("history_before")).otherwise(0)

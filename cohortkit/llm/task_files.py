@@ -59,7 +59,7 @@ class TaskFile:
 
     @property
     def uri(self) -> str:
-        """Where the file is, once it has been closed. Sorting by this puts files in the order of their partitions."""
+        """Where the file goes if nothing more is added. Sorting by this orders files by partition."""
         name = f"part-{TaskContext.get().partitionId():07d}-{self._digest.hexdigest()}{self._suffix}"
         return posixpath.join(self._folder, name)
 

@@ -76,7 +76,7 @@ def write_warc(
     target = files.qualified(pages.sparkSession, files.join(folder, "archives"))
     written = map_batches(linked, lambda batches: _write_file(batches, target), _CAPTURE)
     runs = write_new_table(as_runs(written), folder, "runs")
-    return write_new_table(merge_runs(runs).orderBy("index_position"), folder, "index")
+    return write_new_table(merge_runs(runs), folder, "index")
 
 
 def read_warc(index: DataFrame) -> DataFrame:
@@ -109,6 +109,7 @@ def _write_file(batches: Batches, folder: str) -> Batches:
     with TaskFile(folder, ".warc.gz") as file:
         for batch in batches:
             for block in blocks(pc.binary_length(batch["payload"]).to_numpy()):
+                # The file's name so far hashes all earlier records, so it gives each record an id of its own.
                 offsets = [file.append(_record(capture, file.uri)) for capture in batch[block].to_pylist()]
                 # Taking rows copies them, so that the entries do not keep the payloads in memory.
                 entry = batch.select(["page_id", "url_key", "timestamp"]).take(list(range(block.start, block.stop)))
