@@ -114,7 +114,10 @@ def labelled_examples(
     fit, and lets the labels be broadcast so that no text is shuffled.
     """
     usable = labels.select(key, label).where(F.col(key).isNotNull() & F.col(label).isin(0, 1))
-    chosen = usable.orderBy(Draws(seed, [key]).bits("examples"), label).limit(max_training_rows).distinct()
+    lot = Draws(seed, [key]).unit("examples")
+    # Lots are uniform, so those far above the last one wanted need not be sorted.
+    shortlist = usable.where(lot * usable.count() <= 2 * max_training_rows + 100)
+    chosen = shortlist.orderBy(lot, label).limit(max_training_rows).distinct()
     return documents.select(key, whole_text(text).alias("text")).join(F.broadcast(chosen), key).select("text", label)
 
 
