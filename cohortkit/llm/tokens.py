@@ -5,8 +5,9 @@ join and checksum that without unpacking it, and ``numpy.frombuffer(value, ID_TY
 """
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
 
@@ -25,7 +26,8 @@ from cohortkit.llm.words import Words
 ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_BYTES = 64 * 2**20
-_ENCODING_BLOCK_BYTES = 2**14
+_ENCODING_BLOCK_BYTES = 2**12
+_SEPARATOR = " \x01 "
 _PROBE = " It's a\ttest,\n\nof  12.5 wörds\x0b-\x0c\r\nthe end . "
 
 
@@ -116,7 +118,7 @@ class _WordMemory:
         return self._ids.take(rows)
 
     def _remember(self, words: pa.Array) -> None:
-        old, new = self._ids, _encode_each(self._tokenizer, words)
+        old, new = self._ids, _encode_words(self._tokenizer, words)
         self._words = pa.concat_arrays([self._words, words])
         self._ids = Ragged(np.r_[old.values, new.values], np.r_[old.offsets[:-1], old.offsets[-1] + new.offsets])
 
@@ -124,12 +126,38 @@ class _WordMemory:
         self._words, self._ids = pa.array([], pa.string()), Ragged(np.zeros(0, ID_TYPE), np.zeros(1, np.int64))
 
 
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
+    """Encode many words as one text, with a control character between them, which halves the cost of each."""
+    [marker] = _ids(tokenizer, [_SEPARATOR])
+
+    def encode_block(block: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(_ids(tokenizer, [_SEPARATOR.join([*block, ""])])[0], ID_TYPE)
+        ends = np.flatnonzero(ids == marker[0]) if len(marker) == 1 else ()
+        if len(ends) != len(block):
+            # The marker is not a single id, or a word has that id too.
+            return _encode_block(tokenizer, block)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    return _by_block(words, encode_block)
+
+
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
-    """Call the tokenizer on small blocks, because its results take about a hundred bytes per token."""
+    return _by_block(texts, partial(_encode_block, tokenizer))
+
+
+def _by_block(texts: pa.Array, encode_block: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> Ragged:
+    """Encode small blocks, because the tokenizer's results take about a hundred bytes per token."""
     parts, sizes = [np.zeros(0, ID_TYPE)], np.zeros(len(texts), np.int64)
     for block in blocks(pc.binary_length(texts).to_numpy(), _ENCODING_BLOCK_BYTES):
-        inputs = texts[block].to_numpy(zero_copy_only=False).tolist()
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(inputs, add_special_tokens=False)]
-        sizes[block] = list(map(len, ids))
-        parts.append(np.fromiter(chain.from_iterable(ids), ID_TYPE))
+        ids, sizes[block] = encode_block(texts[block].to_numpy(zero_copy_only=False).tolist())
+        parts.append(ids)
     return Ragged(np.concatenate(parts), offsets_of(sizes))
+
+
+def _encode_block(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids = _ids(tokenizer, texts)
+    return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -58,7 +58,7 @@ def test_checksums_of_every_length():
     assert crc32c([b"123456789"]).tolist() == [0xE3069283]
 
 
-@given(st.lists(st.lists(st.text(max_size=4) | st.sampled_from([*" \n\x0b'sΣ́", "<|endoftext|>"])), min_size=1))
+@given(st.lists(st.lists(st.text(max_size=4) | st.sampled_from([*" \n\x0b\x01'sΣ́", "<|endoftext|>"])), min_size=1))
 @settings(deadline=None)
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, plain_ids, parts):
     texts = list(map("".join, parts))
