@@ -15,6 +15,8 @@ from cohortkit.functions.columns import ColumnOrName
 from cohortkit.llm.tasks import Batches, map_batches, map_texts, store_step, text_blocks, whole_text
 from cohortkit.llm.words import Words
 
+_SHORT_WORD_BYTES = 32
+
 
 @dataclass(frozen=True)
 class UnigramModel:
@@ -41,10 +43,10 @@ class UnigramModel:
 
         A null or empty text has only its end token. A model of no texts gives every text a log probability of 0.
 
-        Words that make up at least 1/``max_broadcast_words`` of the tokens cannot outnumber that bound, so they are
-        broadcast. The other words are joined to their counts. The bound has no effect on the result.
+        Words that make up at least 1/``max_broadcast_words`` of the tokens cannot outnumber that bound, so the short
+        ones are broadcast. The other words are joined to their counts. The bound has no effect on the result.
         """
-        is_common = F.col("n") >= self.n_tokens / max_broadcast_words
+        is_common = (F.col("n") >= self.n_tokens / max_broadcast_words) & (F.octet_length("word") <= _SHORT_WORD_BYTES)
         common = self.counts.where(is_common).toArrow()
         lookup = _CommonWords(common["word"].combine_chunks(), common["n"].to_numpy(), self.n_texts)
         found = map_texts(text, lookup.score, "n_tokens bigint, n_known bigint, log_counts double, rare array<string>")
