@@ -13,6 +13,7 @@ Words are compared by their letters and digits only, in lower case and Unicode f
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -55,7 +56,8 @@ def find_leaks(
     no leaks. Other columns are ignored, whatever their names.
 
     The index is broadcast and the corpus is not shuffled. A benchmark whose index would exceed ``max_index_bytes`` is
-    cut into parts that are searched one after the other, and shingle frequencies are then those within a part.
+    cut into parts that are searched one after the other, with the same result. The work per word grows with the number
+    of items and steeply with ``radius``, so lower that for a very large benchmark.
     """
     if shingle_words < 1 or not 0 < threshold <= 1 or not 0 <= radius < 64:
         raise ValueError("expected shingle_words of at least 1, a threshold in (0, 1] and a radius in 0..63")
@@ -63,12 +65,17 @@ def find_leaks(
     items = benchmark.select(*columns).distinct()
     entry_bytes = _INDEX_BYTES_PER_ENTRY * HammingIndex.entries_per_fingerprint(radius)
     index_bytes = F.sum(F.octet_length("text").cast("long") * _INDEX_BYTES_PER_TEXT_BYTE + entry_bytes)
-    n_parts = (items.agg(index_bytes).first()[0] or 0) // max_index_bytes + 1
+    n_items, n_bytes = items.agg(F.count("*"), F.zeroifnull(index_bytes)).first()
+    n_parts = n_bytes // max_index_bytes + 1
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), n_parts))
+    shared = _shared_shingles(items, shingle_words)
 
     rows = documents.select(carried, whole_text(text), F.array().cast(LEAKS)).toDF("carried", "text", "leaks")
     for part in range(n_parts):
-        ids, texts = items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part).toArrow().columns
-        index = ItemIndex(ids.to_pylist(), texts.combine_chunks(), shingle_words, threshold, radius)
+        ids, texts, _ = items.where(F.col("part") == part).toArrow().columns
+        hashes, counts, _ = shared.where(F.array_contains("parts", part)).toArrow().sort_by("shingle").columns
+        weights = ShingleWeights(hashes.to_numpy(), counts.to_numpy(), n_items)
+        index = ItemIndex(ids.to_pylist(), texts.combine_chunks(), weights, shingle_words, threshold, radius)
         rows = store_step(rows) if part else rows
         rows = rows.withColumn("leaks", F.concat("leaks", map_texts("text", index.leaks, LEAKS)))
     keyed = F.transform("leaks", lambda leak: F.struct((-leak["similarity"]).alias("order"), leak.alias("leak")))
@@ -80,6 +87,21 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return find_leaks(documents, benchmark, F.struct("*"), **options).where(F.size("leaks") == 0).select("carried.*")
 
 
+class ShingleWeights(NamedTuple):
+    """The ascending hashes of the shingles that several of ``n_items`` items have, and how many items have each."""
+
+    shared: np.ndarray = np.zeros(0, np.int64)
+    n_items_with: np.ndarray = np.zeros(0, np.int64)
+    n_items: int = 1
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """The inverse frequency of each shingle."""
+        first, after = (self.shared.searchsorted(shingles.view(np.int64), side) for side in ("left", "right"))
+        frequencies = np.ones(len(shingles))
+        frequencies[first < after] = self.n_items_with[first[first < after]]
+        return np.log1p(self.n_items / frequencies)
+
+
 class _WindowSize(NamedTuple):
     """The items that are searched for with windows of ``size`` shingles, and their fingerprints."""
 
@@ -91,18 +113,17 @@ class _WindowSize(NamedTuple):
 class ItemIndex:
     """Benchmark items, ready to be searched for in blocks of texts."""
 
-    def __init__(self, ids: list[int | None], texts: pa.Array, shingle_words: int, threshold: float, radius: int):
-        self._ids, self._threshold = ids, threshold
+    def __init__(
+        self, ids: list, texts: pa.Array, weights: ShingleWeights, shingle_words: int, threshold: float, radius: int
+    ):
+        self._ids, self._weights, self._threshold = ids, weights, threshold
         words, _ = _comparable_words(texts)
         widths = np.minimum(words.sizes, shingle_words)
         self._shingles = {width: ngram_hashes(words, width) for width in set(widths.tolist()) - {0}}
-        by_window, in_items = defaultdict(list), [np.zeros(1, np.uint64)]
+        by_window = defaultdict(list)
         for item, width in enumerate(widths.tolist()):
             if width:
                 by_window[width, _window_size(len(self._shingles[width][item]))].append(item)
-                in_items.append(np.unique(self._shingles[width][item]))
-        self._known, self._n_items_with = np.unique(np.concatenate(in_items), return_counts=True)
-        self._n_items = len(in_items) - 1
 
         self._windows: dict[int, list[_WindowSize]] = defaultdict(list)
         for (width, size), items in by_window.items():
@@ -148,12 +169,24 @@ class ItemIndex:
     def _similarity(self, passage: np.ndarray, item: np.ndarray) -> float:
         shingles, which = np.unique(np.concatenate([passage, item]), return_inverse=True)
         counts = [np.bincount(part, minlength=len(shingles)) for part in (which[: len(passage)], which[len(passage) :])]
-        places = self._known.searchsorted(shingles, "right") - 1
-        weights = np.log1p(self._n_items / np.where(self._known[places] == shingles, self._n_items_with[places], 1))
+        weights = self._weights.of(shingles)
         # Rounding keeps a similarity of exactly the threshold from falling short by an error of summation.
         return round(float((weights @ np.minimum(*counts)) / (weights @ np.maximum(*counts))), 12)
 
 
+def _shared_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Each ``shingle`` of several items, with their number and the ``parts`` of the benchmark that they are in."""
+    hashes = map_texts("text", partial(_shingle_lists, shingle_words), "array<bigint>")
+    shingles = items.select(F.explode(F.array_distinct(hashes)).alias("shingle"), "part")
+    counted = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts"))
+    return store_step(counted.where("n > 1"))
+
+
+def _shingle_lists(shingle_words: int, texts: pa.Array) -> pa.Array:
+    shingles = ngram_hashes(_comparable_words(texts)[0], shingle_words)
+    return pa.ListArray.from_arrays(shingles.offsets, shingles.values.view(np.int64))
+
+
 def _comparable_words(texts: pa.Array) -> tuple[Ragged, Ragged]:
     """The hashes of the words that have a letter or digit, and the number of each among all words of its text."""
     words = Words.of(texts)

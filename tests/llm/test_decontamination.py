@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.frames import small_frame
-from cohortkit.llm.decontamination import ItemIndex, drop_contaminated, find_leaks
+from cohortkit.llm.decontamination import ItemIndex, ShingleWeights, drop_contaminated, find_leaks
 from cohortkit.llm.jobs import benchmark_leaks
 from cohortkit.llm.simhash import HammingIndex, SlidingSimHash
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose, with_clashing_columns
@@ -19,8 +19,8 @@ def benchmark(spark, rows):
     return with_clashing_columns(small_frame(spark, rows, "item_id bigint, text string"))
 
 
-def leaks_in(texts, items=ITEMS, shingle_words=5, threshold=0.8, radius=11):
-    index = ItemIndex(list(range(len(items))), pa.array(items), shingle_words, threshold, radius)
+def leaks_in(texts, radius=11):
+    index = ItemIndex(list(range(len(ITEMS))), pa.array(ITEMS), ShingleWeights(), 5, 0.8, radius)
     return [sorted(tuple(leak.values()) for leak in leaks) for leaks in index.leaks(pa.array(texts)).to_pylist()]
 
 
@@ -61,9 +61,12 @@ def test_shared_phrases_and_neighbouring_texts_are_not_leaks():
     assert leaks_in(texts, radius=20) == [[]] * 4
 
 
-def test_shingles_that_many_items_share_weigh_less():
+@pytest.mark.parametrize("max_index_bytes", [2**27, 700_000])
+def test_shingles_that_many_items_share_weigh_less(spark, max_index_bytes):
+    items, corpus = benchmark(spark, enumerate(["it is red", "it is blue"])), documents(spark, [(1, "it is red")])
+    options = {"shingle_words": 1, "threshold": 0.1, "radius": 63, "max_index_bytes": max_index_bytes}
     common, rare = math.log1p(1), math.log1p(2)
-    [found] = leaks_in(["which is red"], ["which is red", "which is blue"], 1, 0.1, radius=63)
+    found = find_leaks(corpus, items, F.col("doc_id"), **options).first().leaks
     assert found == [(0, 1.0, 0, 3), (1, pytest.approx(common / (common + rare)), 0, 3)]
 
 
