@@ -6,7 +6,7 @@ counts once, however often it occurs, so a few abusive words are not diluted by
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,14 +21,15 @@ from pyspark.sql.types import StructType
 
 from cohortkit.functions.columns import ColumnOrName
 from cohortkit.functions.draws import DEFAULT_SEED, Draws
-from cohortkit.llm.ragged import Ragged, offsets_of, sorted_distinct
+from cohortkit.llm.ragged import Ragged, sorted_distinct
 from cohortkit.llm.tasks import Batches, Increments, map_batches, map_texts, store_step, tally, text_blocks, whole_text
-from cohortkit.llm.words import Words, ngram_hashes
+from cohortkit.llm.words import GOLDEN, Words, scramble
 from cohortkit.ml.classifier import training_partitions
 from cohortkit.sources.scratch import cached
 
 _HASH_BITS = 22
 _COUNTING_BLOCK_BYTES = 2**19
+_CACHED_CHARACTERS = 2**15
 # A G statistic of 20 has a chance of about 1 in 100,000 if an n-gram has nothing to do with the label.
 _MIN_EVIDENCE = 20
 
@@ -43,9 +44,11 @@ class Features:
 
     def present(self, texts: pa.Array) -> Ragged:
         """For each text, the positions of the chosen n-grams that it has, ascending."""
-        words, ngrams = _word_ngrams(texts, self.sizes)
-        positions = Ragged(self._position_of.take(ngrams.values), ngrams.offsets)
-        return _union_by_text(words, positions.where(positions.values >= 0))
+        words, found = Words.of(texts), []
+        for entries, hashes in _ngrams(words.vocabulary, self.sizes):
+            positions = self._position_of.take(hashes)
+            found.append((entries[positions >= 0], positions[positions >= 0]))
+        return _union_by_text(words, found)
 
     @cached_property
     def _position_of(self) -> np.ndarray:
@@ -128,26 +131,37 @@ def drop_toxic(
     return documents.where(model.score(text) < threshold)
 
 
-def _word_ngrams(texts: pa.Array, sizes: Sequence[int]) -> tuple[Ragged, Ragged]:
-    """Each text's words as positions in a vocabulary, and the hashed n-grams of each entry of that vocabulary."""
-    words = Words.of(texts)
-    entries = [f" {word} " for word in pc.utf8_lower(words.vocabulary).to_numpy(zero_copy_only=False)]
-    characters = np.frombuffer("".join(entries).encode("utf-32-le"), np.uint32)
-    spelled = Ragged(characters, offsets_of(np.fromiter(map(len, entries), np.int64)))
-    by_size = [ngram_hashes(spelled, size) for size in sizes]
-    hashes = np.concatenate([ngrams.values >> 64 - _HASH_BITS for ngrams in by_size]).view(np.int64)
-    return words.codes, _as_sets(np.concatenate([ngrams.owners for ngrams in by_size]), hashes, len(entries))
-
-
-def _union_by_text(words: Ragged, by_entry: Ragged) -> Ragged:
-    words = words.where(by_entry.sizes.take(words.values) > 0)
-    distinct = _as_sets(words.owners, words.values, len(words))
+def _ngrams(vocabulary: pa.Array, sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams of distinct words, a stretch of characters at a time: each one's vocabulary entry and hash."""
+    line = f" {' '.join(pc.utf8_lower(vocabulary).to_numpy(zero_copy_only=False))} "
+    characters, n_spaces = np.frombuffer(line.encode("utf-32-le"), np.uint32), 0
+    for start in range(0, len(characters), _CACHED_CHARACTERS):
+        stretch = characters[start : start + _CACHED_CHARACTERS + max(sizes)]
+        is_space = stretch == ord(" ")
+        entries = n_spaces + np.cumsum(is_space[:_CACHED_CHARACTERS]) - 1
+        rolling, in_one_word = np.ones(len(entries), np.uint64), np.ones(len(entries), bool)
+        for size in range(1, max(sizes) + 1):
+            last = stretch[size - 1 :][: len(entries)]
+            rolling, in_one_word = rolling[: len(last)] * GOLDEN + last, in_one_word[: len(last)]
+            if size > 2:
+                in_one_word &= ~is_space[size - 2 :][: len(last)]
+            if size in sizes:
+                hashes = scramble(rolling[in_one_word]) >> 64 - _HASH_BITS
+                yield entries[: len(last)][in_one_word], hashes.view(np.int64)
+        n_spaces = entries[-1] + 1
+
+
+def _union_by_text(words: Words, of_entries: Iterable[tuple[np.ndarray, np.ndarray]]) -> Ragged:
+    """For each text, the distinct values that belong to the vocabulary entries of its words."""
+    by_entry = _as_sets(of_entries, len(words.vocabulary))
+    codes = words.codes.where(words.each(by_entry.sizes > 0))
+    distinct = _as_sets([(codes.owners, codes.values)], len(codes))
     by_word = by_entry.take(distinct.values)
-    return _as_sets(distinct.owners.repeat(by_word.sizes), by_word.values, len(words))
+    return _as_sets([(distinct.owners.repeat(by_word.sizes), by_word.values)], len(codes))
 
 
-def _as_sets(owners: np.ndarray, values: np.ndarray, n_rows: int) -> Ragged:
-    pairs = sorted_distinct(owners << 32 | values)
+def _as_sets(parts: Iterable[tuple[np.ndarray, np.ndarray]], n_rows: int) -> Ragged:
+    pairs = sorted_distinct(np.concatenate([rows << 32 | values for rows, values in parts]))
     return Ragged(pairs.astype(np.int32), pairs.searchsorted(np.arange(n_rows + 1) << 32))
 
 
@@ -156,7 +170,8 @@ def _count_ngrams(rows: DataFrame, sizes: Sequence[int]) -> np.ndarray:
 
     def increments(batches: Batches) -> Increments:
         for block in text_blocks(batches, _COUNTING_BLOCK_BYTES):
-            present = _union_by_text(*_word_ngrams(block["text"], sizes))
+            words = Words.of(block["text"])
+            present = _union_by_text(words, _ngrams(words.vocabulary, sizes))
             yield block["label"].to_numpy().repeat(present.sizes) << _HASH_BITS | present.values, 1.0
 
     return tally(rows, 2 * 2**_HASH_BITS, increments).reshape(2, -1)
