@@ -24,12 +24,12 @@ from cohortkit.functions.draws import DEFAULT_SEED, Draws
 from cohortkit.llm.ragged import Ragged, sorted_distinct
 from cohortkit.llm.tasks import Batches, Increments, map_batches, map_texts, store_step, tally, text_blocks, whole_text
 from cohortkit.llm.words import GOLDEN, Words, scramble
-from cohortkit.ml.classifier import training_partitions
 from cohortkit.sources.scratch import cached
 
 _HASH_BITS = 22
 _COUNTING_BLOCK_BYTES = 2**19
 _CACHED_CHARACTERS = 2**15
+_MIN_ROWS_PER_TASK = 1000
 # A G statistic of 20 has a chance of about 1 in 100,000 if an n-gram has nothing to do with the label.
 _MIN_EVIDENCE = 20
 
@@ -87,7 +87,8 @@ class ToxicityModel:
         features = _choose_features(_count_ngrams(rows, ngram_sizes), ngram_sizes, max_features)
         if not len(features.hashes):
             return cls(features, np.zeros(0), math.log((n_toxic + 1) / (n_rows - n_toxic + 1)))
-        with cached(_vectors(rows, features).repartition(training_partitions(n_rows))) as vectors:
+        n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+        with cached(_vectors(rows, features).repartition(n_tasks)) as vectors:
             fitted = LogisticRegression(regParam=1 / (c * n_rows), standardization=False).fit(vectors)
         return cls(features, fitted.coefficients.toArray(), fitted.intercept)
 
