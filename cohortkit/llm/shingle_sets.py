@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cohortkit.functions.columns import ColumnOrName
 from cohortkit.llm.ragged import Ragged, offsets_of, sorted_distinct, starts_run
@@ -33,7 +33,6 @@ from cohortkit.session import shuffle_partitions
 
 _HASH_BITS = 64 - BLOCK_ROW_BITS
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
-_BUCKETS_PER_PARTITION = 4
 _STEPS_PER_DOUBLING, _TOP_STEP = 48, 2 ** (BLOCK_ROW_BITS - 1) - 1
 
 
@@ -48,26 +47,27 @@ def rare_first_sets(
     """
     rows = documents.select(key.alias("key"), whole_text(text).alias("text"))
     n_bytes = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n_buckets = max(_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), n_bytes // _TEXT_BYTES_PER_BUCKET)
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    n_buckets = n_tasks * (n_bytes // (n_tasks * _TEXT_BYTES_PER_BUCKET) + 1)
 
     def ask(batches: Batches) -> Batches:
         for number, block in enumerate(text_blocks(batches), TaskContext.get().partitionId() << 20):
             yield _questions(block, number, shingle_words, n_buckets)
 
     key_type = rows.schema["key"].dataType
-    message = StructType.fromDDL("bucket bigint, block bigint, postings binary, numbers binary")
+    message = StructType.fromDDL("bucket int, block bigint, postings binary, numbers binary")
     message = message.add("keys", ArrayType(key_type))
     result = StructType.fromDDL("node bigint, size bigint, digest binary, shared array<bigint>").add("key", key_type)
     # A task that is run again must form the same blocks, even if its rows then arrive in another order.
     questions = map_batches(rows.sortWithinPartitions(F.xxhash64("key", "text")), ask, message)
-    answers = questions.groupBy("bucket").applyInArrow(_answers, message)
+    answers = questions.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(_answers, message)
     return store_step(answers.groupBy("block").applyInArrow(lambda mail: _ordered_sets(mail, threshold), result))
 
 
 def _questions(block: pa.RecordBatch, number: int, shingle_words: int, n_buckets: int) -> pa.RecordBatch:
     """A message per bucket with the first posting and the count of each shingle, and a last one for the block itself.
 
-    That one is passed on unread. It has the remaining postings, the set sizes and the documents' keys.
+    That one has a negative bucket, and is passed on unread. It has the other postings, the set sizes and the keys.
     """
     shingles = shingle_hashes(Words.of(pc.ascii_lower(block["text"])).hashes(), shingle_words)
     postings = sorted_distinct(_hash_of(shingles.values) << BLOCK_ROW_BITS | shingles.owners.view(np.uint64))
@@ -80,7 +80,7 @@ def _questions(block: pa.RecordBatch, number: int, shingle_words: int, n_buckets
     numbers = np.concatenate([counts.astype(np.uint16), sizes.view(np.uint16)])
     key_offsets = np.append(np.zeros_like(edges), len(block))
     messages = {
-        "bucket": np.append(buckets[edges[:-1]], -1 - number),
+        "bucket": np.append(buckets[edges[:-1]], -1 - xxh3_64_intdigest(b"", number) % n_buckets).astype(np.int32),
         "block": np.full(len(edges), number),
         "postings": Ragged(np.concatenate([firsts, postings[~is_first]]), np.append(edges, len(postings))).to_binary(),
         "numbers": Ragged(numbers, np.append(edges, len(numbers))).to_binary(),
