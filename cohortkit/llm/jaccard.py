@@ -25,7 +25,7 @@ from cohortkit.functions.columns import ColumnOrName, as_column
 from cohortkit.llm.components import smallest_connected
 from cohortkit.llm.ragged import Ragged
 from cohortkit.llm.shingle_sets import rare_first_sets
-from cohortkit.llm.tasks import Batches, map_batches, store_step
+from cohortkit.llm.tasks import Batches, map_batches, store_outcome, store_step
 from cohortkit.operators.joins import attach
 
 _SUFFIX_FILTER_DEPTH = 2
@@ -162,8 +162,12 @@ def drop_near_duplicates(
     all stay, except that rows with the same key and text are one document, of which one row stays.
     """
     identity = F.struct(F.isnull(key).alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
-    components = JaccardJoin(documents, identity, text, shingle_words, threshold).components()
-    staying = store_step(components.where(F.col("key") == F.col("component")).select("key").distinct())
+
+    def first_of_each_group() -> DataFrame:
+        components = JaccardJoin(documents, identity, text, shingle_words, threshold).components()
+        return components.where(F.col("key") == F.col("component")).select("key").distinct()
+
+    staying = store_outcome(documents.sparkSession, first_of_each_group)
     rows = documents.select(identity.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
     return rows.join(staying, "key", "left_semi").select("row.*")
 

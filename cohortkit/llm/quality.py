@@ -87,23 +87,19 @@ def assess_quality(
     A null or empty text has signals of 0 and fails outright. Repeated rows each count and each get their result, an
     empty table gives no rows, and other columns of ``documents`` are ignored, whatever their names.
     """
-    signals = map_texts(text, measure, ", ".join(f"{name} bigint" for name in SIGNALS))
-    measured = documents.select(carried.alias("carried"), signals.alias("signals"))
-    rows = store_step(measured.select("carried", "signals.*"))
-    votes = prose_rules() if rules is None else rules
-    # Most votes for a text only reflect that most texts are good. Starting from even odds avoids counting that twice.
-    model = LabelModel.fit(rows, votes, prior=0.5)
-    log.info("Estimated %s", model)
+    rows, votes = store_step(_measured(documents, carried, text)), rules or prose_rules()
+    return _judged(rows, _weigh(rows, votes), threshold)
 
-    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    judged = rows.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
-    judged = judged.withColumn("quality_probability", model.probability(votes))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= threshold))
 
+def drop_low_quality(
+    documents: DataFrame, text: ColumnOrName = "text", rules: Mapping[str, Column] | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """The rows that ``assess_quality`` keeps, with all their columns unchanged.
 
-def drop_low_quality(documents: DataFrame, text: ColumnOrName = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows that ``assess_quality`` keeps, with all their columns unchanged."""
-    return assess_quality(documents, F.struct("*"), text, threshold=threshold).where("kept").select("carried.*")
+    Texts are measured twice, to weigh the rules and then to apply them, so that no copy of the corpus is stored.
+    """
+    probability = _weigh(_measured(documents, F.lit(0), text), rules or prose_rules())
+    return _judged(_measured(documents, F.struct("*"), text), probability, threshold).where("kept").select("carried.*")
 
 
 def measure(texts: pa.Array) -> pa.Array:
@@ -129,6 +125,25 @@ def measure(texts: pa.Array) -> pa.Array:
     return pa.record_batch(columns).select(list(SIGNALS)).to_struct_array()
 
 
+def _measured(documents: DataFrame, carried: Column, text: ColumnOrName) -> DataFrame:
+    signals = map_texts(text, measure, ", ".join(f"{name} bigint" for name in SIGNALS))
+    return documents.select(carried.alias("carried"), signals.alias("signals")).select("carried", "signals.*")
+
+
+def _weigh(measured: DataFrame, votes: Mapping[str, Column]) -> Column:
+    # Most votes for a text only reflect that most texts are good. Starting from even odds avoids counting that twice.
+    model = LabelModel.fit(measured, votes, prior=0.5)
+    log.info("Estimated %s", model)
+    return model.probability(votes)
+
+
+def _judged(measured: DataFrame, probability: Column, threshold: float) -> DataFrame:
+    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    base_failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
+    judged = measured.withColumns({"base_failed": base_failed, "quality_probability": probability})
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= threshold))
+
+
 def _count_distinct(codes: Ragged) -> np.ndarray:
     return np.bincount(sorted_distinct(codes.owners << 32 | codes.values) >> 32, minlength=len(codes))
 

@@ -17,7 +17,7 @@ from cohortkit.llm.ragged import offsets_of
 from cohortkit.session import session_settings
 from cohortkit.sources import files
 from cohortkit.sources.parquet import table_path
-from cohortkit.sources.scratch import materialize, shared_folder
+from cohortkit.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 Increments = Iterable[tuple[np.ndarray, np.ndarray | float]]
@@ -63,6 +63,13 @@ def write_new_table(rows: DataFrame, folder: str, name: str, partition_by: Seque
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` gives, and remove the tables of all the steps that led to it."""
+    folder = scratch_path(spark)
+    with scratch_scope(spark):
+        return write_new_table(compute(), folder, "outcome")
+
+
 def whole_text(text: ColumnOrName) -> Column:
     """A text as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

@@ -24,7 +24,7 @@ from cohortkit.functions.draws import DEFAULT_SEED, Draws
 from cohortkit.llm.ragged import Ragged, sorted_distinct
 from cohortkit.llm.tasks import Batches, Increments, map_batches, map_texts, store_step, tally, text_blocks, whole_text
 from cohortkit.llm.words import GOLDEN, Words, scramble
-from cohortkit.sources.scratch import cached
+from cohortkit.sources.scratch import cached, scratch_scope
 
 _HASH_BITS = 22
 _COUNTING_BLOCK_BYTES = 2**19
@@ -81,15 +81,16 @@ class ToxicityModel:
         ``c`` times the summed log loss plus half the squared weights. If no n-gram tells the classes apart, as with one
         class or none, every text gets the smoothed share of label 1, which is one half for an empty table.
         """
-        labelled = examples.where(F.col(label).isin(0, 1))
-        rows = store_step(labelled.select(whole_text(text).alias("text"), F.col(label).cast("int").alias("label")))
-        n_rows, n_toxic = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        features = _choose_features(_count_ngrams(rows, ngram_sizes), ngram_sizes, max_features)
-        if not len(features.hashes):
-            return cls(features, np.zeros(0), math.log((n_toxic + 1) / (n_rows - n_toxic + 1)))
-        n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-        with cached(_vectors(rows, features).repartition(n_tasks)) as vectors:
-            fitted = LogisticRegression(regParam=1 / (c * n_rows), standardization=False).fit(vectors)
+        spark, columns = examples.sparkSession, (whole_text(text), F.col(label).cast("int"))
+        with scratch_scope(spark):
+            rows = store_step(examples.where(F.col(label).isin(0, 1)).select(*columns).toDF("text", "label"))
+            n_rows, n_toxic = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+            features = _choose_features(_count_ngrams(rows, ngram_sizes), ngram_sizes, max_features)
+            if not len(features.hashes):
+                return cls(features, np.zeros(0), math.log((n_toxic + 1) / (n_rows - n_toxic + 1)))
+            n_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+            with cached(_vectors(rows, features).repartition(n_tasks)) as vectors:
+                fitted = LogisticRegression(regParam=1 / (c * n_rows), standardization=False).fit(vectors)
         return cls(features, fitted.coefficients.toArray(), fitted.intercept)
 
     def score(self, text: ColumnOrName = "text") -> Column:
