@@ -78,7 +78,8 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length", identity: Seq
     plan = small_frame(pieces.sparkSession, plan_packing(histogram, capacity), schema)
 
     rank = F.col("before") + F.row_number().over(Window.partitionBy("length", "block").orderBy("lot")) - 1
-    ranked = rows.join(blocks, ["length", "block"]).withColumn("rank", rank)
+    # The ranking needs this shuffle anyway, so a broadcast would save nothing.
+    ranked = rows.join(blocks.hint("shuffle_hash"), ["length", "block"]).withColumn("rank", rank)
     place = F.col("rank") - F.col("first_rank")
     placed = ranked.join(F.broadcast(plan), "length").where((place >= 0) & (place < F.col("n_pieces")))
     return placed.select(
