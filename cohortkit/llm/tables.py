@@ -15,7 +15,7 @@ def _table(name: str, **columns: str) -> TableSpec:
 
 
 DOCUMENTS = _table("documents", doc_id="bigint", text="string", lang="string", source="string", n_chars="bigint")
-LABELS = _table("labels", doc_id="bigint", toxic="int")
+LABELS = _table("labels", doc_id="bigint", toxic="bigint")
 BENCHMARK = _table("benchmark", item_id="bigint", text="string")
 PAGES = _table("pages", page_id="bigint", url="string", html="string")
 CONVERSATIONS = _table("conversations", conv_id="bigint", turn="bigint", role="string", text="string")
