@@ -6,7 +6,8 @@ A shingle weighs its count times its inverse frequency among the items, so a phr
 
 So that the number of window sizes stays small, sizes are rounded down to three binary digits, by less than a fifth, and
 an item is indexed by its middle part of that size. Verification uses the whole item. A word-for-word copy has the same
-fingerprint and is always found. An edited one is found if its fingerprint is still within ``radius`` bits.
+fingerprint and is always found. An edited one is found if its fingerprint is still within ``radius`` bits. To keep it
+there, fingerprints are made of word pairs: a changed word alters two of those, but five shingles of five words.
 
 Words are compared by their letters and digits only, in lower case and Unicode form NFKC.
 """
@@ -23,13 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import ColumnOrName
-from cohortkit.llm.ragged import Ragged
+from cohortkit.llm.ragged import Ragged, offsets_of
 from cohortkit.llm.simhash import HammingIndex, SlidingSimHash
 from cohortkit.llm.tasks import map_texts, store_step, whole_text
 from cohortkit.llm.words import Words, ngram_hashes
 
 LEAKS = "array<struct<item_id bigint, similarity double, first_word bigint, n_words bigint>>"
 
+_FEATURE_WORDS = 2
 _CACHED_WINDOWS = 2**14
 _INDEX_BYTES_PER_TEXT_BYTE, _INDEX_BYTES_PER_ENTRY = 8, 4
 
@@ -103,7 +105,7 @@ class ShingleWeights(NamedTuple):
 
 
 class _WindowSize(NamedTuple):
-    """The items that are searched for with windows of ``size`` shingles, and their fingerprints."""
+    """The items that are searched for with windows of ``size`` features, and their fingerprints."""
 
     size: int
     items: list[int]
@@ -116,59 +118,61 @@ class ItemIndex:
     def __init__(
         self, ids: list, texts: pa.Array, weights: ShingleWeights, shingle_words: int, threshold: float, radius: int
     ):
-        self._ids, self._weights, self._threshold = ids, weights, threshold
-        words, _ = _comparable_words(texts)
-        widths = np.minimum(words.sizes, shingle_words)
-        self._shingles = {width: ngram_hashes(words, width) for width in set(widths.tolist()) - {0}}
+        self._ids, self._weights, self._shingle_words, self._threshold = ids, weights, shingle_words, threshold
+        self._words, _ = _comparable_words(texts)
+        widths = np.minimum(self._words.sizes, min(shingle_words, _FEATURE_WORDS)).tolist()
+        features = {width: ngram_hashes(self._words, width) for width in set(widths) - {0}}
         by_window = defaultdict(list)
-        for item, width in enumerate(widths.tolist()):
+        for item, width in enumerate(widths):
             if width:
-                by_window[width, _window_size(len(self._shingles[width][item]))].append(item)
+                by_window[width, _window_size(len(features[width][item]))].append(item)
 
         self._windows: dict[int, list[_WindowSize]] = defaultdict(list)
         for (width, size), items in by_window.items():
-            middles = [_middle_fingerprint(self._shingles[width][item], size) for item in items]
+            middles = [_middle_fingerprint(features[width][item], size) for item in items]
             self._windows[width].append(_WindowSize(size, items, HammingIndex(np.array(middles), radius)))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text of a block, in no fixed order."""
         words, word_numbers = _comparable_words(texts)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for width, windows in self._windows.items():
-            shingles = ngram_hashes(words, width)
-            for row, item, start in self._candidates(shingles, self._shingles[width], windows):
-                wanted = self._shingles[width][item]
-                passage = shingles[row][start : start + len(wanted)]
-                if (similarity := self._similarity(passage, wanted)) >= self._threshold:
-                    first, last = word_numbers[row][[start, start + len(passage) + width - 2]].tolist()
+        for width in self._windows:
+            for row, item, start in self._candidates(words, width):
+                passage = words[row][start : start + self._words.sizes[item]]
+                if (similarity := self._similarity(passage, self._words[item])) >= self._threshold:
+                    first, last = word_numbers[row][[start, start + len(passage) - 1]].tolist()
                     best[row][item] = max(best[row].get(item, ()), (similarity, -first, last - first + 1))
         found = [[(self._ids[item], score, -first, n) for item, (score, first, n) in row.items()] for row in best]
         fields = {"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()}
         return pa.array(found, pa.list_(pa.struct(fields)))
 
-    def _candidates(self, shingles: Ragged, items: Ragged, windows: list[_WindowSize]) -> Iterator[tuple[int, ...]]:
+    def _candidates(self, words: Ragged, width: int) -> Iterator[tuple[int, int, int]]:
         """For each window near an item's fingerprint: the text, the item, and where the whole item would start."""
+        features, windows = ngram_hashes(words, width), self._windows[width]
         longest = max(window.size for window in windows)
-        for base in range(0, len(shingles.values), _CACHED_WINDOWS):
-            sliding = SlidingSimHash(shingles.values[base : base + _CACHED_WINDOWS + longest - 1], longest)
+        for base in range(0, len(features.values), _CACHED_WINDOWS):
+            sliding = SlidingSimHash(features.values[base : base + _CACHED_WINDOWS + longest - 1], longest)
             for size, members, index in windows:
                 for position, member in set(index.search(sliding.fingerprints(size)[:_CACHED_WINDOWS])):
-                    row, item = shingles.offsets.searchsorted(base + position, "right") - 1, members[member]
-                    n_text, n_item = shingles.sizes[row], items.sizes[item]
-                    if (start := base + position - shingles.offsets[row]) + size <= n_text:
+                    row, item = features.offsets.searchsorted(base + position, "right") - 1, members[member]
+                    n_text, n_item = features.sizes[row], self._words.sizes[item] - width + 1
+                    if (start := base + position - features.offsets[row]) + size <= n_text:
                         yield row, item, max(0, min(start - (n_item - size) // 2, n_text - n_item))
 
         # A text that is shorter than a window may still be most of an item, so it is one window as a whole.
-        short = np.flatnonzero((shingles.sizes > 0) & (shingles.sizes < longest))
-        wholes = np.array([_middle_fingerprint(shingles[row], len(shingles[row])) for row in short], np.uint64)
+        short = np.flatnonzero((features.sizes > 0) & (features.sizes < longest))
+        wholes = np.array([_middle_fingerprint(features[row], len(features[row])) for row in short], np.uint64)
         for size, members, index in windows:
             for position, member in set(index.search(wholes)):
-                if shingles.sizes[short[position]] < size:
+                if features.sizes[short[position]] < size:
                     yield short[position], members[member], 0
 
     def _similarity(self, passage: np.ndarray, item: np.ndarray) -> float:
-        shingles, which = np.unique(np.concatenate([passage, item]), return_inverse=True)
-        counts = [np.bincount(part, minlength=len(shingles)) for part in (which[: len(passage)], which[len(passage) :])]
+        """The weighted Jaccard similarity of the shingles of two runs of words."""
+        words = Ragged(np.concatenate([passage, item]), offsets_of([len(passage), len(item)]))
+        both = ngram_hashes(words, min(len(item), self._shingle_words))
+        shingles, which = np.unique(both.values, return_inverse=True)
+        counts = [np.bincount(part, minlength=len(shingles)) for part in np.split(which, both.sizes[:1])]
         weights = self._weights.of(shingles)
         # Rounding keeps a similarity of exactly the threshold from falling short by an error of summation.
         return round(float((weights @ np.minimum(*counts)) / (weights @ np.maximum(*counts))), 12)

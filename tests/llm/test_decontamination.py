@@ -1,4 +1,5 @@
 import math
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from cohortkit.frames import small_frame
 from cohortkit.llm.decontamination import ItemIndex, ShingleWeights, drop_contaminated, find_leaks
 from cohortkit.llm.jobs import benchmark_leaks
 from cohortkit.llm.simhash import HammingIndex, SlidingSimHash
-from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose, shingles_of, with_clashing_columns
 from tests.support import assert_same_rows, plan_of
 
 ITEMS = [prose(f"item {n_words}", n_words) for n_words in (3, 5, 14, 23, 37, 59, 83, 400)]
@@ -55,6 +56,28 @@ def test_case_punctuation_and_small_edits_do_not_hide_a_copy():
     assert found == [[(3, 1.0, 1, 45)], [(7, pytest.approx(386 / 406), 1, 400)], [(4, pytest.approx(31 / 33), 0, 35)]]
 
 
+@pytest.mark.parametrize(("n_removed", "added"), [(1, ["other"]), (0, ["extra"]), (1, [])])
+def test_edited_copies_just_above_the_threshold_are_found(n_removed, added):
+    draw, items, texts = random.Random(n_removed), [], []
+    for number in range(400):
+        items.append(prose(f"item {number}", draw.randrange(50, 60)))
+        words, place = items[-1].split(), draw.randrange(5, 45)
+        words[place : place + n_removed] = added
+        texts.append(" ".join([prose("before", 9), *words, prose("after", 9)]))
+        wanted = shingles_of(items[-1], 5)
+        window = shingles_of(" ".join(texts[-1].split()[9 : 9 + len(wanted) + 4]), 5)
+        assert 0.8 <= len(window & wanted) / len(window | wanted) < 0.85
+    index = ItemIndex(list(range(len(items))), pa.array(items), ShingleWeights(), 5, 0.8, 11)
+    found = [[leak["item_id"] for leak in leaks] for leaks in index.leaks(pa.array(texts)).to_pylist()]
+    assert np.mean([ids == [number] for number, ids in enumerate(found)]) >= 0.99
+
+
+def test_an_item_of_one_or_two_words_is_matched_whole():
+    index = ItemIndex([1, 2], pa.array(["alone", "two words"]), ShingleWeights(), 5, 0.8, 11)
+    found = index.leaks(pa.array(["not alone here", "just two words", "two", "words two"])).to_pylist()
+    assert [[tuple(leak.values()) for leak in leaks] for leaks in found] == [[(1, 1.0, 1, 1)], [(2, 1.0, 1, 2)], [], []]
+
+
 def test_shared_phrases_and_neighbouring_texts_are_not_leaks():
     words = ITEMS[5].split()
     texts = [" ".join(words[:30]), " ".join(words[30:]), " ".join(reversed(words)), f"{prose(1, 90)} {words[9:20]}"]
