@@ -15,13 +15,14 @@ Texts are compared by their words with A-Z in lower case, and shingles by a 52-b
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import ColumnOrName, as_column
+from cohortkit.functions.columns import ColumnOrName, as_column, as_rows
 from cohortkit.llm.components import smallest_connected
 from cohortkit.llm.ragged import Ragged
 from cohortkit.llm.shingle_sets import rare_first_sets
@@ -51,7 +52,7 @@ class JaccardJoin:
             raise ValueError("expected shingle_words of at least 1 and a threshold in (0, 1]")
         self._threshold = Fraction(threshold).limit_denominator()
         self._rows = rare_first_sets(documents, as_column(key), text, shingle_words, self._threshold)
-        firsts = F.min("node").alias("node"), F.min("key").alias("key")
+        firsts = F.min("node").alias("node"), F.min("key").alias("key"), F.count("*").alias("n_rows")
         alike = F.first("size").alias("size"), F.first("shared").alias("shared")
         self._sets = store_step(self._rows.where(F.col("digest").isNotNull()).groupBy("digest").agg(*firsts, *alike))
 
@@ -72,25 +73,45 @@ class JaccardJoin:
         root = F.coalesce("root", "node").alias("root")
         rooted = store_step(self._sets.join(roots, "node", "left").select("digest", "key", root))
         names = store_step(rooted.groupBy("root").agg(F.min("key").alias("component")))
-        return self._for_each_row(store_step(rooted.join(names, "root").select("digest", "component")), "component")
+        named = store_step(rooted.join(names, "root").select("digest", "component"))
+        return self._for_each_row(named, "component", alone=F.col("key"))
 
     def links(self) -> DataFrame:
         """Every link between different sets, once: the ``representative`` of each as ``key_a`` and ``key_b``, and
         their ``similarity``. Unlike ``components``, this grows with the square of a group of near copies.
         """
-        alone = self._prefixes(self._sets.withColumn("group", F.col("node")), "group")
-        linked = self._verify(self._pairs_across_groups(alone)).where("linked")
+        linked = self._all_links
         for side in "ab":
             linked = linked.join(self._sets.select(F.col("node").alias(side), F.col("key").alias(f"key_{side}")), side)
         return linked.select("key_a", "key_b", "similarity")
 
     def members(self) -> DataFrame:
         """For each row: ``key``, ``n_shingles`` and ``representative``, the smallest key among its exact copies."""
-        return self._for_each_row(self._sets.select("digest", F.col("key").alias("representative")), "representative")
+        named = self._sets.select("digest", F.col("key").alias("representative"))
+        return self._for_each_row(named, "representative", alone=F.col("key"))
 
-    def _for_each_row(self, by_digest: DataFrame, name: str) -> DataFrame:
+    def link_counts(self) -> DataFrame:
+        """For each row: ``key``, ``n_shingles`` and ``n_links``, the number of other rows that it is linked with.
+
+        Exact copies are counted without being paired, so this costs as much as ``links``, whose work it shares.
+        """
+        a, b = F.col("a"), F.col("b")
+        both_ways = self._all_links.select(as_rows([{"node": a, "other": b}, {"node": b, "other": a}]))
+        to_others = both_ways.join(self._sets.select(F.col("node").alias("other"), "n_rows"), "other")
+        reached = to_others.groupBy("node").agg(F.sum("n_rows").alias("n_others"))
+        n_links = (F.col("n_rows") - 1 + F.zeroifnull("n_others")).alias("n_links")
+        counted = store_step(self._sets.join(reached, "node", "left").select("digest", n_links))
+        return self._for_each_row(counted, "n_links", alone=F.lit(0))
+
+    @cached_property
+    def _all_links(self) -> DataFrame:
+        apart = self._prefixes(self._sets.withColumn("group", F.col("node")), "group")
+        return store_step(self._verify(self._pairs_across_groups(apart)).where("linked"))
+
+    def _for_each_row(self, by_digest: DataFrame, name: str, alone: Column) -> DataFrame:
+        """Give each row the column ``name`` of its set, or ``alone`` if it shares too little to have any link."""
         rows = self._rows.select("key", F.col("size").alias("n_shingles"), "digest")
-        unlinked = rows.where(F.col("digest").isNull()).withColumn(name, F.col("key"))
+        unlinked = rows.where(F.col("digest").isNull()).withColumn(name, alone)
         return attach(rows.where(F.col("digest").isNotNull()), by_digest, "digest").unionByName(unlinked).drop("digest")
 
     def _prefixes(self, sets: DataFrame, *carried: str) -> DataFrame:

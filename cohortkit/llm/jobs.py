@@ -27,6 +27,7 @@ __all__ = [
     "export_token_records",
     "quality_verdicts",
     "near_duplicate_groups",
+    "export_near_duplicate_links",
     "toxicity_scores",
     "archive_pages",
     "packing_layout",
@@ -94,6 +95,21 @@ def near_duplicate_groups(
     return join.components().withColumnsRenamed({"key": "doc_id", "component": "component_id"})
 
 
+def export_near_duplicate_links(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, shingle_words: int = 4, threshold: float = 0.85
+) -> DataFrame:
+    """Store the evidence behind ``near_duplicate_groups``, and report with how many others each document is linked.
+
+    ``members`` names each document's representative among its exact copies, and ``links`` has every linked pair of
+    representatives with its similarity. That table grows with the square of a group of near copies.
+    """
+    join = JaccardJoin(read_documents(spark, input_dir), shingle_words=shingle_words, threshold=threshold)
+    folder = output_folder(spark, output_dir)
+    write_new_table(join.members(), folder, "members")
+    write_new_table(join.links(), folder, "links")
+    return join.link_counts().withColumnRenamed("key", "doc_id")
+
+
 def toxicity_scores(spark: SparkSession, input_dir: str, max_training_rows: int = 50_000) -> DataFrame:
     """Score every document for toxicity, and predict it from 0.7 on.
 
