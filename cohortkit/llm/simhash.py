@@ -8,6 +8,7 @@ from cohortkit.llm.ragged import Ragged, offsets_of
 
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
 _CANDIDATES_AT_ONCE = 2**20
+_CACHED_COUNTS = 2**11
 
 
 class SlidingSimHash:
@@ -27,27 +28,35 @@ class SlidingSimHash:
 
     def fingerprints(self, size: int) -> np.ndarray:
         """The fingerprint of the ``size`` features from each position on."""
-        counts = (self._running[size:] - self._running[:-size]).view(self._counter)
-        return np.packbits(counts > size // 2).view(np.uint64)
+        ends, starts = self._running[size:], self._running[:-size]
+        fingerprints = np.empty(len(ends), np.uint64)
+        for first in range(0, len(ends), _CACHED_COUNTS):
+            part = slice(first, first + _CACHED_COUNTS)
+            counts = (ends[part] - starts[part]).view(self._counter)
+            fingerprints[part] = np.packbits(counts > size // 2).view(np.uint64)
+        return fingerprints
 
 
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012) over four blocks of 16 bits.
 
     The blocks share ``radius + 1`` bits as their quotas. Two fingerprints that use up the quota of every block are
-    beyond the radius. So listing each fingerprint under all block values short of the quota misses none.
+    beyond the radius. So listing each fingerprint under all block values short of the quota misses none. The tables of
+    the four blocks lie end to end, and are searched in one go.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        self._tables = []
+        members, counts = [], []
         for block, quota in enumerate(_quotas(radius)):
             flips = values[np.bitwise_count(values) < quota]
-            listed = (_block_of(fingerprints, block)[:, None] ^ flips).ravel()
-            members = (np.argsort(listed, kind="stable") // max(len(flips), 1)).astype(np.int32)
-            sizes = np.bincount(listed, minlength=_BLOCK_VALUES)
-            self._tables.append((sizes > 0, Ragged(members, offsets_of(sizes).astype(np.int32))))
+            listed = (_blocks_of(fingerprints)[block, :, None] ^ flips).ravel()
+            members.append((np.argsort(listed, kind="stable") // max(len(flips), 1)).astype(np.int32))
+            counts.append(np.bincount(listed, minlength=_BLOCK_VALUES))
+        sizes = np.concatenate(counts)
+        self._table = Ragged(np.concatenate(members), offsets_of(sizes).astype(np.int32))
+        self._is_used, self._hits_at_once = sizes > 0, _CANDIDATES_AT_ONCE // max(sizes.max(), 1) + 1
 
     @staticmethod
     def entries_per_fingerprint(radius: int) -> int:
@@ -57,19 +66,21 @@ class HammingIndex:
 
     def search(self, probes: np.ndarray) -> Iterator[tuple[int, int]]:
         """Every pair of the positions of a probe and an indexed fingerprint within the radius, at least once."""
-        for block, (is_used, table) in enumerate(self._tables):
-            values = _block_of(probes, block)
-            hits, step = np.flatnonzero(is_used.take(values)), _CANDIDATES_AT_ONCE // max(table.sizes.max(), 1) + 1
-            for start in range(0, len(hits), step):
-                listed = table.take(values.take(hits[start : start + step]))
-                asking = hits[start : start + step].repeat(listed.sizes)
-                near = np.bitwise_count(probes.take(asking) ^ self._fingerprints.take(listed.values)) <= self._radius
-                yield from zip(asking[near].tolist(), listed.values[near].tolist())
+        cells = _blocks_of(probes).astype(np.intp, order="C")
+        cells += np.arange(_BLOCKS)[:, None] * _BLOCK_VALUES
+        all_hits = np.flatnonzero(self._is_used.take(cells))
+        for start in range(0, len(all_hits), self._hits_at_once):
+            hits = all_hits[start : start + self._hits_at_once]
+            listed = self._table.take(cells.take(hits))
+            asking = (hits % len(probes)).repeat(listed.sizes)
+            near = np.bitwise_count(probes.take(asking) ^ self._fingerprints.take(listed.values)) <= self._radius
+            yield from zip(asking[near].tolist(), listed.values[near].tolist())
 
 
 def _quotas(radius: int) -> list[int]:
     return [(radius + _BLOCKS - block) // _BLOCKS for block in range(_BLOCKS)]
 
 
-def _block_of(fingerprints: np.ndarray, block: int) -> np.ndarray:
-    return (fingerprints >> 16 * block).astype(np.uint16)
+def _blocks_of(fingerprints: np.ndarray) -> np.ndarray:
+    """A row per block, with its value in each fingerprint."""
+    return np.ascontiguousarray(fingerprints).view(np.uint16).reshape(-1, _BLOCKS).T
