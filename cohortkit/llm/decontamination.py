@@ -1,13 +1,16 @@
 """Finding the passages of a corpus that copy benchmark items.
 
-A window the size of an item slides over every document, one word at a time. Its SimHash is looked up in a Hamming index
-of the items, and each hit is verified by the exact weighted Jaccard similarity of the word shingles of window and item.
-A shingle weighs its count times its inverse frequency among the items, so a phrase that many items share counts little.
+A window the size of an item slides over every document. Its SimHash is looked up in a Hamming index of the items, and
+each hit is verified by the exact weighted Jaccard similarity of the word shingles of passage and item. A shingle weighs
+its count times its inverse frequency among the items, so a phrase that many items share counts little.
 
-So that the number of window sizes stays small, sizes are rounded down to three binary digits, by less than a fifth, and
-an item is indexed by its middle part of that size. Verification uses the whole item. A word-for-word copy has the same
-fingerprint and is always found. An edited one is found if its fingerprint is still within ``radius`` bits. To keep it
-there, fingerprints are made of word pairs: a changed word alters two of those, but five shingles of five words.
+The window moves four words at a time, and an item is indexed by four consecutive windows from its middle. So wherever a
+copy starts, exactly one of them lines up with it. Very short items are searched for word by word. To keep the number of
+window sizes small, sizes are rounded down to three binary digits. Verification uses the whole item.
+
+A word-for-word copy has the same fingerprint and is always found. An edited one is found if its fingerprint is still
+within ``radius`` bits. To keep it there, fingerprints are made of word pairs: a changed word alters two of those, but
+five shingles of five words.
 
 Words are compared by their letters and digits only, in lower case and Unicode form NFKC.
 """
@@ -32,6 +35,7 @@ from cohortkit.llm.words import Words, ngram_hashes
 LEAKS = "array<struct<item_id bigint, similarity double, first_word bigint, n_words bigint>>"
 
 _FEATURE_WORDS = 2
+_STRIDE, _MIN_FEATURES_TO_STRIDE = 4, 12
 _CACHED_WINDOWS = 2**14
 _INDEX_BYTES_PER_TEXT_BYTE, _INDEX_BYTES_PER_ENTRY = 8, 4
 
@@ -65,7 +69,7 @@ def find_leaks(
         raise ValueError("expected shingle_words of at least 1, a threshold in (0, 1] and a radius in 0..63")
     columns = F.col(item_key).cast("long").alias("item_id"), whole_text(item_text).alias("text")
     items = benchmark.select(*columns).distinct()
-    entry_bytes = _INDEX_BYTES_PER_ENTRY * HammingIndex.entries_per_fingerprint(radius)
+    entry_bytes = _INDEX_BYTES_PER_ENTRY * _STRIDE * HammingIndex.entries_per_fingerprint(radius)
     index_bytes = F.sum(F.octet_length("text").cast("long") * _INDEX_BYTES_PER_TEXT_BYTE + entry_bytes)
     n_items, n_bytes = items.agg(F.count("*"), F.zeroifnull(index_bytes)).first()
     n_parts = n_bytes // max_index_bytes + 1
@@ -105,10 +109,11 @@ class ShingleWeights(NamedTuple):
 
 
 class _WindowSize(NamedTuple):
-    """The items that are searched for with windows of ``size`` features, and their fingerprints."""
+    """The indexed windows of ``size`` features: each one's item and place in it, and their fingerprints."""
 
     size: int
-    items: list[int]
+    stride: int
+    members: list[tuple[int, int]]
     fingerprints: HammingIndex
 
 
@@ -125,19 +130,25 @@ class ItemIndex:
         by_window = defaultdict(list)
         for item, width in enumerate(widths):
             if width:
-                by_window[width, _window_size(len(features[width][item]))].append(item)
+                by_window[width, *_size_and_stride(len(features[width][item]))].append(item)
 
         self._windows: dict[int, list[_WindowSize]] = defaultdict(list)
-        for (width, size), items in by_window.items():
-            middles = [_middle_fingerprint(features[width][item], size) for item in items]
-            self._windows[width].append(_WindowSize(size, items, HammingIndex(np.array(middles), radius)))
+        for (width, size, stride), items in by_window.items():
+            members, fingerprints = [], []
+            for item in items:
+                windows = SlidingSimHash(features[width][item], size).fingerprints(size)
+                first = (len(windows) - stride) // 2
+                members += [(item, place) for place in range(first, first + stride)]
+                fingerprints.append(windows[first : first + stride])
+            index = HammingIndex(np.concatenate(fingerprints), radius)
+            self._windows[width].append(_WindowSize(size, stride, members, index))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text of a block, in no fixed order."""
         words, word_numbers = _comparable_words(texts)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for width in self._windows:
-            for row, item, start in self._candidates(words, width):
+            for row, item, start in set(self._candidates(words, width)):
                 passage = words[row][start : start + self._words.sizes[item]]
                 if (similarity := self._similarity(passage, self._words[item])) >= self._threshold:
                     first, last = word_numbers[row][[start, start + len(passage) - 1]].tolist()
@@ -152,20 +163,21 @@ class ItemIndex:
         longest = max(window.size for window in windows)
         for base in range(0, len(features.values), _CACHED_WINDOWS):
             sliding = SlidingSimHash(features.values[base : base + _CACHED_WINDOWS + longest - 1], longest)
-            for size, members, index in windows:
-                for position, member in set(index.search(sliding.fingerprints(size)[:_CACHED_WINDOWS])):
-                    row, item = features.offsets.searchsorted(base + position, "right") - 1, members[member]
+            for size, stride, members, index in windows:
+                for step, member in set(index.search(sliding.fingerprints(size, stride)[: _CACHED_WINDOWS // stride])):
+                    position, (item, place) = base + step * stride, members[member]
+                    row = features.offsets.searchsorted(position, "right") - 1
                     n_text, n_item = features.sizes[row], self._words.sizes[item] - width + 1
-                    if (start := base + position - features.offsets[row]) + size <= n_text:
-                        yield row, item, max(0, min(start - (n_item - size) // 2, n_text - n_item))
+                    if (start := position - features.offsets[row]) + size <= n_text:
+                        yield row, item, max(0, min(start - place, n_text - n_item))
 
-        # A text that is shorter than a window may still be most of an item, so it is one window as a whole.
-        short = np.flatnonzero((features.sizes > 0) & (features.sizes < longest))
-        wholes = np.array([_middle_fingerprint(features[row], len(features[row])) for row in short], np.uint64)
-        for size, members, index in windows:
+        # A text that is too short to be sure of a window may still be most of an item, so it is one window as a whole.
+        short = np.flatnonzero((features.sizes > 0) & (features.sizes < longest + _STRIDE))
+        wholes = np.array([_fingerprint(features[row]) for row in short], np.uint64)
+        for size, stride, members, index in windows:
             for position, member in set(index.search(wholes)):
-                if features.sizes[short[position]] < size:
-                    yield short[position], members[member], 0
+                if features.sizes[short[position]] < size + stride - 1:
+                    yield short[position], members[member][0], 0
 
     def _similarity(self, passage: np.ndarray, item: np.ndarray) -> float:
         """The weighted Jaccard similarity of the shingles of two runs of words."""
@@ -200,10 +212,13 @@ def _comparable_words(texts: pa.Array) -> tuple[Ragged, Ragged]:
     return Words(bare, codes).hashes().where(keep), numbers.where(keep)
 
 
-def _window_size(n_shingles: int) -> int:
-    dropped = max(n_shingles.bit_length() - 3, 0)
-    return n_shingles >> dropped << dropped
+def _size_and_stride(n_features: int) -> tuple[int, int]:
+    """The windows by which an item is searched for. As many of them fit into it as the stride is long."""
+    stride = _STRIDE if n_features >= _MIN_FEATURES_TO_STRIDE else 1
+    largest = n_features - stride + 1
+    dropped = max(largest.bit_length() - 3, 0)
+    return largest >> dropped << dropped, stride
 
 
-def _middle_fingerprint(shingles: np.ndarray, size: int) -> np.uint64:
-    return SlidingSimHash(shingles, size).fingerprints(size)[(len(shingles) - size) // 2]
+def _fingerprint(features: np.ndarray) -> np.uint64:
+    return SlidingSimHash(features, len(features)).fingerprints(len(features))[0]

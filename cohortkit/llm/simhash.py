@@ -25,10 +25,12 @@ class SlidingSimHash:
         packed = bits.view(np.uint64)
         self._running = np.zeros((len(hashes) + 1, packed.shape[1]), np.uint64)
         np.cumsum(packed, axis=0, out=self._running[1:])
+        self._thinned: dict[tuple[int, int], np.ndarray] = {}
 
-    def fingerprints(self, size: int) -> np.ndarray:
-        """The fingerprint of the ``size`` features from each position on."""
-        ends, starts = self._running[size:], self._running[:-size]
+    def fingerprints(self, size: int, stride: int = 1) -> np.ndarray:
+        """The fingerprint of the ``size`` features from every ``stride``-th position on."""
+        ends = self._counts_at(size, stride)
+        starts = self._counts_at(0, stride)[: len(ends)]
         fingerprints = np.empty(len(ends), np.uint64)
         for first in range(0, len(ends), _CACHED_COUNTS):
             part = slice(first, first + _CACHED_COUNTS)
@@ -36,6 +38,13 @@ class SlidingSimHash:
             fingerprints[part] = np.packbits(counts > size // 2).view(np.uint64)
         return fingerprints
 
+    def _counts_at(self, first: int, stride: int) -> np.ndarray:
+        """Every ``stride``-th row of running counts, from a gapless copy that windows of several sizes share."""
+        skipped, phase = divmod(first, stride)
+        if (phase, stride) not in self._thinned:
+            self._thinned[phase, stride] = np.ascontiguousarray(self._running[phase::stride])
+        return self._thinned[phase, stride][skipped:]
+
 
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012) over four blocks of 16 bits.

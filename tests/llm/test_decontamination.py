@@ -31,6 +31,7 @@ def test_sliding_fingerprints_are_the_majority_bits_of_each_window(size):
     windows = np.lib.stride_tricks.sliding_window_view(hashes, size)
     expected = sum((2 * (windows >> bit & 1).sum(axis=1) > size).astype(np.uint64) << bit for bit in range(64))
     assert np.array_equal(SlidingSimHash(hashes, size).fingerprints(size), expected)
+    assert np.array_equal(SlidingSimHash(hashes, size).fingerprints(size, stride=4), expected[::4])
 
 
 @pytest.mark.parametrize("radius", [0, 2, 3, 8, 11])
@@ -49,6 +50,15 @@ def test_a_copy_of_any_size_is_found_wherever_it_is(n_before):
     assert leaks_in(texts) == [[(number, 1.0, n_before, len(item.split()))] for number, item in enumerate(ITEMS)]
 
 
+def test_every_alignment_of_every_item_size_gives_an_equal_fingerprint():
+    items = [prose(f"size {n_words}", n_words) for n_words in range(3, 90)]
+    index = ItemIndex(list(range(len(items))), pa.array(items), ShingleWeights(), 5, 0.8, radius=0)
+    for n_before in range(4):
+        found = index.leaks(pa.array([f"{prose('before', n_before)} {' '.join(items)}", *items])).to_pylist()
+        ids = [sorted(leak["item_id"] for leak in leaks) for leaks in found]
+        assert ids == [list(range(len(items))), *([number] for number in range(len(items)))]
+
+
 def test_case_punctuation_and_small_edits_do_not_hide_a_copy():
     restyled = "Q: " + " -\n".join(f"“{word.upper()}”" for word in ITEMS[3].replace(".", "").split())
     cut_short = " ".join(ITEMS[4].split()[:-2])
