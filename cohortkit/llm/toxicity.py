@@ -59,7 +59,7 @@ class Features:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted classifier of at most ``max_features`` weights."""
+    """A fitted classifier. It has at most one weight per n-gram hash, so it can be broadcast whatever the corpus."""
 
     features: Features
     weights: np.ndarray
@@ -72,20 +72,20 @@ class ToxicityModel:
         text: ColumnOrName = "text",
         label: str = "toxic",
         ngram_sizes: Sequence[int] = range(4, 11),
-        max_features: int = 4096,
         c: float = 1.0,
     ) -> "ToxicityModel":
-        """Fit on every row whose label is 0 or 1, repeated rows included. Only the text is an input.
+        """Fit on the rows whose label is 0 or 1. Only the text is an input.
 
-        The ``max_features`` n-grams with the strongest evidence of being tied to the label are kept. The fit minimises
-        ``c`` times the summed log loss plus half the squared weights. If no n-gram tells the classes apart, as with one
-        class or none, every text gets the smoothed share of label 1, which is one half for an empty table.
+        Rows with the same text and label count once, or else the ordinary words of a much-copied text would seem tied
+        to its label. Every n-gram with enough evidence of such a tie gets a weight. The fit minimises ``c`` times the
+        summed log loss plus half the squared weights. If no n-gram tells the classes apart, as with one class or none,
+        every text gets the smoothed share of label 1, which is one half for an empty table.
         """
         spark, columns = examples.sparkSession, (whole_text(text), F.col(label).cast("int"))
         with scratch_scope(spark):
-            rows = store_step(examples.where(F.col(label).isin(0, 1)).select(*columns).toDF("text", "label"))
+            rows = store_step(examples.where(F.col(label).isin(0, 1)).select(*columns).toDF("text", "label").distinct())
             n_rows, n_toxic = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-            features = _choose_features(_count_ngrams(rows, ngram_sizes), ngram_sizes, max_features)
+            features = _choose_features(_count_ngrams(rows, ngram_sizes), ngram_sizes)
             if not len(features.hashes):
                 return cls(features, np.zeros(0), math.log((n_toxic + 1) / (n_rows - n_toxic + 1)))
             n_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
@@ -179,8 +179,8 @@ def _count_ngrams(rows: DataFrame, sizes: Sequence[int]) -> np.ndarray:
     return tally(rows, 2 * 2**_HASH_BITS, increments).reshape(2, -1)
 
 
-def _choose_features(all_counts: np.ndarray, sizes: Sequence[int], limit: int) -> Features:
-    """Rank n-grams by the G statistic of their counts against each class's share of all counts.
+def _choose_features(all_counts: np.ndarray, sizes: Sequence[int]) -> Features:
+    """Keep every n-gram whose counts pass a G test against each class's share of all counts.
 
     Smoothing follows those shares too. Adding 1 to both counts would make every rare n-gram lean to the smaller class.
     """
@@ -191,9 +191,9 @@ def _choose_features(all_counts: np.ndarray, sizes: Sequence[int], limit: int) -
     hashes = np.flatnonzero(all_counts.sum(axis=0) * -2 * np.log(shares.min()) >= _MIN_EVIDENCE)
     counts = all_counts[:, hashes]
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[: min(limit, np.count_nonzero(evidence >= _MIN_EVIDENCE))]
-    clean, toxic = (counts[:, best] + 2 * shares) / totals
-    return Features(sizes, hashes[best], np.log(toxic / clean))
+    passes = evidence >= _MIN_EVIDENCE
+    clean, toxic = (counts[:, passes] + 2 * shares) / totals
+    return Features(sizes, hashes[passes], np.log(toxic / clean))
 
 
 def _vectors(rows: DataFrame, features: Features) -> DataFrame:

@@ -22,6 +22,11 @@ def examples(spark, rows):
     return with_clashing_columns(small_frame(spark, rows, "text string, toxic int"))
 
 
+def variants(text, label, n_rows):
+    """Distinct texts with the same words, and so the same n-grams."""
+    return [(text + " " * n, label) for n in range(n_rows)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(abusive(n, 60), 1) if n % 5 == 0 else (prose(n, 60), 0) for n in range(200)]
@@ -36,7 +41,7 @@ def test_unseen_texts_are_told_apart_at_any_length(model):
 
 
 def test_the_fit_minimises_the_loss_on_features_scaled_by_log_count_ratios(spark):
-    rows = [("xy", 1)] * 30 + [("ab", 0)] * 50 + [("xy ab ab", 0)] * 5
+    rows = variants("xy", 1, 30) + variants("ab", 0, 50) + variants("xy ab ab", 0, 5)
     fitted = ToxicityModel.fit(examples(spark, rows), ngram_sizes=[4])
     toxic, clean = np.array([30, 0]) + 2 / 3, np.array([5, 55]) + 4 / 3
     ratios = np.log((toxic / 30) / (clean / 60))
@@ -48,6 +53,28 @@ def test_the_fit_minimises_the_loss_on_features_scaled_by_log_count_ratios(spark
     assert [*(errors @ inputs + fitted.weights[order]), errors.sum()] == pytest.approx([0, 0, 0], abs=0.01)
 
 
+def test_many_copies_of_a_long_text_do_not_change_held_out_scores(spark):
+    rows = [(abusive(n, 60), 1) if n % 5 == 0 else (prose(n, 60), 0) for n in range(200)]
+    # The insult of the copied text is made up for the test, and is not the one that the other texts use.
+    copied = (f"{prose('copied', 3000)} snarblex", 1)
+    held_out = pa.array([write(f"held out {n}", 300) for write in (abusive, prose) for n in range(20)])
+    once, often = (
+        ToxicityModel.fit(examples(spark, rows + [copied] * n_copies)).probabilities(held_out).to_numpy()
+        for n_copies in (1, 300)
+    )
+    assert all(often[:20] >= 0.7) and all(often[20:] < 0.7)
+    assert often == pytest.approx(once, abs=1e-4)
+
+
+def test_every_ngram_with_enough_evidence_gets_a_weight(spark):
+    # Words of one character, made up for the test, have exactly one n-gram of size 3 each.
+    words = [chr(0x4E00 + n) for n in range(6000)]
+    rows = variants(" ".join(words[:3000]), 1, 20) + variants(" ".join(words[3000:]), 0, 20)
+    fitted = ToxicityModel.fit(examples(spark, rows), ngram_sizes=[3])
+    # A few of the n-grams share a hash.
+    assert np.count_nonzero(fitted.weights) == pytest.approx(len(words), abs=20)
+
+
 def test_odd_rows_are_scored_and_kept_unchanged_without_a_shuffle(spark, model):
     kept = drop_toxic(documents(spark, [*ODD_DOCUMENTS, (None, abusive(7, 20)), (908, abusive(8, 20))]), model)
     assert "Exchange" not in plan_of(kept)
@@ -55,7 +82,9 @@ def test_odd_rows_are_scored_and_kept_unchanged_without_a_shuffle(spark, model):
     assert drop_toxic(documents(spark, []), model).isEmpty()
 
 
-@pytest.mark.parametrize(("rows", "score"), [([], 0.5), ([("plain words", 0)] * 8, 0.1)], ids=["no rows", "one class"])
+@pytest.mark.parametrize(
+    ("rows", "score"), [([], 0.5), (variants("plain words", 0, 8), 0.1)], ids=["no rows", "one class"]
+)
 def test_without_both_classes_every_text_gets_the_smoothed_share(spark, rows, score):
     scores = ToxicityModel.fit(examples(spark, rows)).probabilities(pa.array(["", "plain words"]))
     assert scores.to_pylist() == pytest.approx([score, score])
