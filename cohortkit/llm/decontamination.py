@@ -1,8 +1,9 @@
 """Finding the passages of a corpus that copy benchmark items.
 
 A window the size of an item slides over every document. Its SimHash is looked up in a Hamming index of the items, and
-each hit is verified by the exact weighted Jaccard similarity of the word shingles of passage and item. A shingle weighs
-its count times its inverse frequency among the items, so a phrase that many items share counts little.
+each hit is verified by the exact weighted Jaccard similarity of the word shingles of passage and item. The passage is
+the one around the hit that matches best, so it may be shorter or longer than the item. A shingle weighs its count times
+its inverse frequency among the items, so a phrase that many items share counts little.
 
 The window moves four words at a time, and an item is indexed by four consecutive windows from its middle. So wherever a
 copy starts, exactly one of them lines up with it. Very short items are searched for word by word. To keep the number of
@@ -10,11 +11,13 @@ window sizes small, sizes are rounded down to three binary digits. Verification
 
 A word-for-word copy has the same fingerprint and is always found. An edited one is found if its fingerprint is still
 within ``radius`` bits. To keep it there, fingerprints are made of word pairs: a changed word alters two of those, but
-five shingles of five words.
+five shingles of five words. A copy with its ends cut off shares its window with other words, which move the fingerprint
+further. So the shingle at the middle of an item's weight is a hit as well, and such a copy is always found too.
 
 Words are compared by their letters and digits only, in lower case and Unicode form NFKC.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -37,6 +40,9 @@ LEAKS = "array<struct<item_id bigint, similarity double, first_word bigint, n_wo
 _FEATURE_WORDS = 2
 _STRIDE, _MIN_FEATURES_TO_STRIDE = 4, 12
 _CACHED_WINDOWS = 2**14
+_ANCHOR_BITS = 20
+# The weight of a shingle that every item has.
+_LEAST_WEIGHT = math.log(2)
 _INDEX_BYTES_PER_TEXT_BYTE, _INDEX_BYTES_PER_ENTRY = 8, 4
 
 
@@ -143,20 +149,54 @@ class ItemIndex:
             index = HammingIndex(np.concatenate(fingerprints), radius)
             self._windows[width].append(_WindowSize(size, stride, members, index))
 
+        # By item, the most words that a passage can have and still reach the threshold.
+        self._longest = self._words.sizes.copy()
+        self._anchored: dict[int, set[int]] = defaultdict(set)
+        shingles = ngram_hashes(self._words, shingle_words)
+        for item in np.flatnonzero(shingles.sizes > 1).tolist():
+            running = weights.of(shingles[item]).cumsum()
+            self._longest[item] += math.ceil(running[-1] * (1 / threshold - 1) / _LEAST_WEIGHT)
+            for anchor in shingles[item][_anchor_places(running, threshold)].tolist():
+                self._anchored[anchor].add(item)
+        self._may_be_anchor = np.zeros(2**_ANCHOR_BITS, bool)
+        self._may_be_anchor[[anchor >> 64 - _ANCHOR_BITS for anchor in self._anchored]] = True
+
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text of a block, in no fixed order."""
         words, word_numbers = _comparable_words(texts)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for width in self._windows:
-            for row, item, start in set(self._candidates(words, width)):
-                passage = words[row][start : start + self._words.sizes[item]]
-                if (similarity := self._similarity(passage, self._words[item])) >= self._threshold:
-                    first, last = word_numbers[row][[start, start + len(passage) - 1]].tolist()
-                    best[row][item] = max(best[row].get(item, ()), (similarity, -first, last - first + 1))
+        for row, item, start, stop in self._surroundings(words):
+            similarity, skipped, n_words = self._best_passage(words[row][start:stop], item)
+            if similarity >= self._threshold:
+                first, last = word_numbers[row][start + skipped :][[0, n_words - 1]].tolist()
+                best[row][item] = max(best[row].get(item, ()), (similarity, -first, last - first + 1))
         found = [[(self._ids[item], score, -first, n) for item, (score, first, n) in row.items()] for row in best]
         fields = {"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()}
         return pa.array(found, pa.list_(pa.struct(fields)))
 
+    def _surroundings(self, words: Ragged) -> list[list[int]]:
+        """The text, item, start and stop of disjoint runs of words, which hold every copy that overlaps a hit."""
+        hits, runs = set(self._anchor_hits(words)), []
+        for width in self._windows:
+            hits.update(self._candidates(words, width))
+        for row, item, place in sorted(hits):
+            start, stop = max(0, place - self._longest[item]), place + self._words.sizes[item] + self._longest[item]
+            if runs and runs[-1][:2] == [row, item] and start <= runs[-1][3]:
+                runs[-1][3] = stop
+            else:
+                runs.append([row, item, start, stop])
+        return runs
+
+    def _anchor_hits(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
+        """For each shingle that is an item's anchor: the text, the item, and the shingle's place in the text."""
+        shingles = ngram_hashes(words, self._shingle_words)
+        positions = np.flatnonzero(self._may_be_anchor.take((shingles.values >> 64 - _ANCHOR_BITS).view(np.int64)))
+        rows = shingles.offsets.searchsorted(positions, "right") - 1
+        places = positions - shingles.offsets[rows]
+        for row, place, shingle in zip(rows.tolist(), places.tolist(), shingles.values[positions].tolist()):
+            for item in self._anchored.get(shingle, ()):
+                yield row, item, place
+
     def _candidates(self, words: Ragged, width: int) -> Iterator[tuple[int, int, int]]:
         """For each window near an item's fingerprint: the text, the item, and where the whole item would start."""
         features, windows = ngram_hashes(words, width), self._windows[width]
@@ -179,15 +219,50 @@ class ItemIndex:
                 if features.sizes[short[position]] < size + stride - 1:
                     yield short[position], members[member][0], 0
 
-    def _similarity(self, passage: np.ndarray, item: np.ndarray) -> float:
-        """The weighted Jaccard similarity of the shingles of two runs of words."""
-        words = Ragged(np.concatenate([passage, item]), offsets_of([len(passage), len(item)]))
-        both = ngram_hashes(words, min(len(item), self._shingle_words))
+    def _best_passage(self, run: np.ndarray, item: int) -> tuple[float, int, int]:
+        """The weighted Jaccard similarity, start and length of the passage of a run of words that is most like an item.
+
+        Passages that cannot reach the threshold are passed over.
+        """
+        wanted = self._words[item]
+        size = min(len(wanted), self._shingle_words)
+        both = ngram_hashes(Ragged(np.concatenate([run, wanted]), offsets_of([len(run), len(wanted)])), size)
         shingles, which = np.unique(both.values, return_inverse=True)
-        counts = [np.bincount(part, minlength=len(shingles)) for part in np.split(which, both.sizes[:1])]
-        weights = self._weights.of(shingles)
-        # Rounding keeps a similarity of exactly the threshold from falling short by an error of summation.
-        return round(float((weights @ np.minimum(*counts)) / (weights @ np.maximum(*counts))), 12)
+        of_run, of_item = which[: both.sizes[0]], which[both.sizes[0] :]
+        all_weights, quotas = self._weights.of(shingles), np.bincount(of_item, minlength=len(shingles))[of_run]
+        weights, item_weight, matches = all_weights[of_run], all_weights[of_item].sum(), quotas > 0
+        rivals = _earlier_occurrences(of_run, quotas)
+
+        # Taking in a match just before a passage improves it, unless that match only displaces a later one.
+        improves = matches.copy()
+        improves[rivals[rivals >= 0]] = False
+        reachable = ((weights * matches)[::-1].cumsum()[::-1] / item_weight).round(12) >= self._threshold
+        best = 0.0, 0, 0
+        for start in np.flatnonzero(matches & reachable & ~np.r_[False, improves][:-1]).tolist():
+            span = slice(start, start + self._longest[item])
+            common = (weights[span] * (rivals[span] < start)).cumsum()
+            # Rounding keeps a similarity of exactly the threshold from falling short by an error of summation.
+            by_end = (common / (item_weight + weights[span].cumsum() - common)).round(12)
+            if by_end[end := int(by_end.argmax())] > best[0]:
+                best = float(by_end[end]), start, end + size
+            if best[0] >= 1:
+                break
+        return best
+
+
+def _anchor_places(running_weights: np.ndarray, threshold: float) -> np.ndarray:
+    """Places among an item's shingles, of which any stretch with ``threshold`` of the item's weight has one."""
+    n_gaps = min(math.floor(1 / threshold) + 1, math.ceil(running_weights[-1] / _LEAST_WEIGHT) + 1)
+    return running_weights.searchsorted(running_weights[-1] * np.arange(1, n_gaps) / n_gaps)
+
+
+def _earlier_occurrences(values: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """For each value, where it stood that many occurrences earlier, or -1. No steps give its own position."""
+    order = np.argsort(values, kind="stable")
+    back = np.arange(len(values)) - steps[order]
+    reached, earlier = order[np.maximum(back, 0)], np.empty(len(values), np.int64)
+    earlier[order] = np.where((back >= 0) & (values[reached] == values[order]), reached, -1)
+    return earlier
 
 
 def _shared_shingles(items: DataFrame, shingle_words: int) -> DataFrame:

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,46 @@ def test_edited_copies_just_above_the_threshold_are_found(n_removed, added):
     assert np.mean([ids == [number] for number, ids in enumerate(found)]) >= 0.99
 
 
+@pytest.mark.parametrize("change", ["cut start", "cut end", "cut both", "one more word", "three more words"])
+def test_shortened_and_lengthened_copies_of_every_size_are_found(change):
+    items = [prose(f"size {n_words}", n_words) for n_words in range(9, 130)]
+    texts, expected = [], []
+    for number, item in enumerate(items):
+        words, wanted = item.split(), shingles_of(item, 5)
+        spare, middle = len(wanted) // 5, len(words) // 3
+        copy = {
+            "cut start": words[spare:],
+            "cut end": words[:-spare],
+            "cut both": words[spare // 2 :][: len(words) - spare],
+            "one more word": [*words[:middle], "extra", *words[middle:]],
+            "three more words": [*words[:middle], "some", "extra", "words", *words[middle:]],
+        }[change]
+        copied = shingles_of(" ".join(copy), 5)
+        if (similarity := len(copied & wanted) / len(copied | wanted)) >= 0.8:
+            texts.append(" ".join([prose("before", 30), "opening", *copy, "closing", prose("after", 30)]))
+            expected.append([(number, pytest.approx(similarity), 31, len(copy))])
+    index = ItemIndex(list(range(len(items))), pa.array(items), ShingleWeights(), 5, 0.8, 11)
+    assert len(texts) > 70
+    assert [[tuple(leak.values()) for leak in leaks] for leaks in index.leaks(pa.array(texts)).to_pylist()] == expected
+
+
+@pytest.mark.parametrize("size", [1, 2, 3])
+def test_the_passage_is_the_best_of_all_even_when_shingles_repeat(size):
+    def counts(words):
+        return Counter(zip(*(words[shift:] for shift in range(size))))
+
+    draw = random.Random(size)
+    for _ in range(4):
+        item, texts = draw.choices("abc", k=8), [draw.choices("abcd", k=draw.randrange(8, 25)) for _ in range(40)]
+        index = ItemIndex([0], pa.array([" ".join(item)]), ShingleWeights(), size, 0.4, 63)
+        for text, leaks in zip(texts, index.leaks(pa.array(map(" ".join, texts))).to_pylist()):
+            spans = [(counts(text[i:j]), i, j - i) for i in range(len(text)) for j in range(i + 1, len(text) + 1)]
+            scored = [((got & counts(item)).total() / (got | counts(item)).total(), i, n) for got, i, n in spans]
+            similarity, first, n_words = max(scored, key=lambda span: span[0])
+            expected = [(0, pytest.approx(similarity), first, n_words)] if similarity >= 0.4 else []
+            assert [tuple(leak.values()) for leak in leaks] == expected
+
+
 def test_an_item_of_one_or_two_words_is_matched_whole():
     index = ItemIndex([1, 2], pa.array(["alone", "two words"]), ShingleWeights(), 5, 0.8, 11)
     found = index.leaks(pa.array(["not alone here", "just two words", "two", "words two"])).to_pylist()
@@ -100,7 +141,7 @@ def test_shingles_that_many_items_share_weigh_less(spark, max_index_bytes):
     options = {"shingle_words": 1, "threshold": 0.1, "radius": 63, "max_index_bytes": max_index_bytes}
     common, rare = math.log1p(1), math.log1p(2)
     found = find_leaks(corpus, items, F.col("doc_id"), **options).first().leaks
-    assert found == [(0, 1.0, 0, 3), (1, pytest.approx(common / (common + rare)), 0, 3)]
+    assert found == [(0, 1.0, 0, 3), (1, pytest.approx(2 * common / (2 * common + rare)), 0, 2)]
 
 
 @pytest.mark.parametrize("max_index_bytes", [2**27, 20_000])
