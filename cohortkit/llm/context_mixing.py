@@ -15,9 +15,11 @@ gram counts to learn from, and scoring works out each distinct gram of a block o
 The bytes modelled are a text's words, with A-Z in lower case, joined by single spaces and ended by a line feed.
 """
 
+import logging
 import math
+import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ from cohortkit.llm.words import scramble
 from cohortkit.sources.scratch import scratch_scope
 
 _MAX_ORDER = 7
+# A gram adds at most eight bit contexts of the highest order, and shares most of the shorter ones with other grams.
+_COUNTERS_PER_GRAM, _MIN_TABLE_BITS = 8, 22
 _PRIOR_COUNT = 0.2
 _MAP_LIMIT = 12
 _MAP_POINTS = 2 * _MAP_LIMIT + 2
@@ -44,18 +48,35 @@ _CACHED_GRAMS, _CACHED_TEXTS = 4096, 32
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
 _KNOWN_BITS = np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Contexts:
-    """The predictors: one for each number of preceding bytes in ``orders``, sharing ``2**table_bits`` counters."""
+    """The predictors: one for each number of preceding bytes in ``orders``, sharing ``2**table_bits`` counters.
+
+    Without ``table_bits``, the table grows with the corpus, as a crowded one merges unrelated contexts. It is
+    broadcast, so it stops at ``max_table_bits``, with a warning. A counter takes 4 bytes in the model, and during the
+    fit 8 in a broadcast and 16 in each task.
+    """
 
     orders: Sequence[int] = (1, 2, 3, 4, 5)
-    table_bits: int = 22
+    table_bits: int | None = None
+    max_table_bits: int = 24
 
     def __post_init__(self) -> None:
         if not self.orders or not all(0 <= order <= _MAX_ORDER for order in self.orders):
             raise ValueError(f"orders must lie in 0..{_MAX_ORDER}, got {self.orders!r}")
 
+    def sized_for(self, n_grams: int) -> "Contexts":
+        """These predictors with a table for so many distinct grams, unless ``table_bits`` is given."""
+        if self.table_bits is not None:
+            return self
+        wanted = max(_MIN_TABLE_BITS, (_COUNTERS_PER_GRAM * n_grams - 1).bit_length())
+        if wanted > self.max_table_bits:
+            log.warning("%d grams need %d table bits, but max_table_bits is %d", n_grams, wanted, self.max_table_bits)
+        return replace(self, table_bits=min(wanted, self.max_table_bits))
+
     @property
     def n_counters(self) -> int:
         """The size of the table. The counters for one context's byte lie together, and may run past the last hash."""
@@ -115,7 +136,7 @@ class Mixer:
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """A fitted model. Its size is set by ``contexts`` alone, so it can be broadcast whatever the corpus."""
+    """A fitted model. Its size is bounded by ``contexts``, so it can be broadcast whatever the corpus."""
 
     contexts: Contexts
     log_odds: np.ndarray
@@ -131,7 +152,9 @@ class ContextMixingModel:
         """
         with scratch_scope(documents.sparkSession):
             grams = _gram_counts(documents.select(whole_text(text).alias("text")), contexts)
-            n_streams, lot = max(1, math.ceil(grams.count() / _STREAM_GRAMS)), F.xxhash64("gram")
+            n_grams = grams.count()
+            contexts = contexts.sized_for(n_grams)
+            n_streams, lot = max(1, math.ceil(n_grams / _STREAM_GRAMS)), F.xxhash64("gram")
             streams = grams.repartitionById(n_streams, F.pmod(lot, n_streams).cast("int")).sortWithinPartitions(lot)
             bit_counts = _count_bits(streams, contexts)
             return cls(contexts, _log_odds(*bit_counts.T), _learn_mixer(streams, contexts, bit_counts))
@@ -216,7 +239,9 @@ def _count_bits(streams: DataFrame, contexts: Contexts) -> np.ndarray:
 
 def _learn_mixer(streams: DataFrame, contexts: Contexts, bit_counts: np.ndarray) -> Mixer:
     """Let each stream of grams train a mixer online, and average the mixers by the number of bytes behind them."""
-    n_inputs, shared_counts = len(contexts.orders), streams.sparkSession.sparkContext.broadcast(bit_counts)
+    n_inputs, n_bytes = len(contexts.orders), bit_counts.nbytes
+    # An idle worker holds on to a broadcast value, so the counts are unpacked only for the length of a task.
+    packed_counts = streams.sparkSession.sparkContext.broadcast(zlib.compress(bit_counts, 1))
     size = len(Mixer(n_inputs).parameters) + 1
 
     def learn_stream(batches: Batches) -> Increments:
@@ -224,16 +249,17 @@ def _learn_mixer(streams: DataFrame, contexts: Contexts, bit_counts: np.ndarray)
             return
         stream, mixer = pa.concat_batches(received), Mixer(n_inputs)
         all_grams, counts = stream["gram"].to_numpy().view(np.uint64), stream["n"].to_numpy()
+        table = np.frombuffer(zlib.decompress(packed_counts.value, bufsize=n_bytes), np.float32).reshape(-1, 2)
         for start in range(0, len(stream), _LEARNING_STEP_GRAMS):
             grams = all_grams[start : start + _LEARNING_STEP_GRAMS]
-            seen, bits = shared_counts.value.take(contexts.counters(grams), axis=0), _of_byte(_BITS, grams)
+            seen, bits = table.take(contexts.counters(grams), axis=0), _of_byte(_BITS, grams)
             # A bit is left out of its own counters. Otherwise a context seen only once would seem always right.
             inputs = _log_odds(seen[..., 0] - (1 - bits), seen[..., 1] - bits)
             mixer.learn(grams, inputs, counts[start : start + _LEARNING_STEP_GRAMS])
         yield np.arange(size), np.r_[mixer.parameters.astype(float), 1] * counts.sum()
 
     totals = tally(streams, size, learn_stream)
-    shared_counts.destroy()
+    packed_counts.destroy()
     return Mixer(n_inputs, totals[:-1] / totals[-1] if totals[-1] else None)
 
 

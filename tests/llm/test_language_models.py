@@ -86,6 +86,24 @@ def test_neither_partitioning_nor_other_rows_change_a_score(spark, model):
     assert_same_rows(scored, [(doc_id, float(bits_of(model, [text or ""])[0])) for doc_id, text in ODD_DOCUMENTS], 1e-6)
 
 
+def test_a_varied_corpus_gets_a_larger_table_in_which_fewer_unseen_contexts_look_seen(spark):
+    def noise(seed):
+        """Random letters, made up for the test, in which nearly every gram is new."""
+        return "".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=10_000))
+
+    fitted = ContextMixingModel.fit(documents(spark, [(n, noise(n)) for n in range(55)]), contexts=Contexts(orders=[5]))
+    unseen = fitted.contexts.counters(fitted.contexts.grams(pa.array([noise("unseen")])).values)
+    assert fitted.contexts.table_bits == 23
+    assert np.mean(fitted.log_odds.take(unseen) != 0) < 0.5
+
+
+def test_the_table_grows_to_its_bound_and_warns_beyond_it(caplog):
+    assert [Contexts().sized_for(n).table_bits for n in (0, 2**19, 2**19 + 1, 2**21)] == [22, 22, 23, 24]
+    assert Contexts(max_table_bits=28).sized_for(2**23).table_bits == 26
+    assert SMALL.sized_for(2**23) == SMALL and not caplog.records
+    assert Contexts().sized_for(2**23).table_bits == 24 and "max_table_bits" in caplog.text
+
+
 def test_models_of_an_empty_table_know_nothing(spark):
     nothing = documents(spark, [])
     model, baseline = ContextMixingModel.fit(nothing, contexts=SMALL), UnigramModel.fit(nothing)
