@@ -29,7 +29,16 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import ColumnOrName
 from cohortkit.llm.ragged import Ragged, offsets_of, ranges
-from cohortkit.llm.tasks import Batches, Increments, map_batches, map_texts, store_step, tally, text_blocks, whole_text
+from cohortkit.llm.tasks import (
+    Batches,
+    Increments,
+    map_batches,
+    measure_texts,
+    store_step,
+    tally,
+    text_blocks,
+    whole_text,
+)
 from cohortkit.llm.words import scramble
 from cohortkit.sources.scratch import scratch_scope
 
@@ -42,7 +51,7 @@ _MAP_POINTS = 2 * _MAP_LIMIT + 2
 _STREAM_GRAMS = 200_000
 _LEARNING_STEP_GRAMS, _LEARNING_RATE = 250, 0.05
 _READING_STEP_BYTES, _READING_RATE, _READING_INERTIA = 128, 0.03, 1e4
-_CACHED_GRAMS, _CACHED_TEXTS = 4096, 32
+_CACHED_GRAMS, _CACHED_TEXTS, _CACHED_COUNTERS = 4096, 32, 2**16
 
 # For each byte value: its bits from the highest down, and before each bit the bits already known, led by a 1.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
@@ -57,7 +66,7 @@ class Contexts:
 
     Without ``table_bits``, the table grows with the corpus, as a crowded one merges unrelated contexts. It is
     broadcast, so it stops at ``max_table_bits``, with a warning. A counter takes 4 bytes in the model, and during the
-    fit 8 in a broadcast and 16 in each task.
+    fit 8 in a broadcast and 8 in each task.
     """
 
     orders: Sequence[int] = (1, 2, 3, 4, 5)
@@ -156,8 +165,9 @@ class ContextMixingModel:
             contexts = contexts.sized_for(n_grams)
             n_streams, lot = max(1, math.ceil(n_grams / _STREAM_GRAMS)), F.xxhash64("gram")
             streams = grams.repartitionById(n_streams, F.pmod(lot, n_streams).cast("int")).sortWithinPartitions(lot)
-            bit_counts = _count_bits(streams, contexts)
-            return cls(contexts, _log_odds(*bit_counts.T), _learn_mixer(streams, contexts, bit_counts))
+            zeros, ones = (_count_bits(streams, contexts, bit) for bit in (0, 1))
+            mixer = _learn_mixer(streams, contexts, zeros, ones)
+        return cls(contexts, _into_log_odds(zeros, ones), mixer)
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """A struct of the ``n_bytes`` modelled, their ``bits``, ``bits_per_byte`` and ``log10_probability``.
@@ -165,7 +175,8 @@ class ContextMixingModel:
         Every text is read whole and starts from the fitted state, so its score does not depend on any other row.
         A null or empty text is one byte, its end.
         """
-        return map_texts(text, self.code, "n_bytes bigint, bits double, bits_per_byte double, log10_probability double")
+        figures = "n_bytes bigint, bits double, bits_per_byte double, log10_probability double"
+        return measure_texts(text, self.code, figures)
 
     def code(self, texts: pa.Array) -> pa.Array:
         """``score`` for one block of texts."""
@@ -225,23 +236,24 @@ def _gram_counts(texts: DataFrame, contexts: Contexts) -> DataFrame:
     return store_step(by_block.groupBy("gram").agg(F.sum("n").alias("n")))
 
 
-def _count_bits(streams: DataFrame, contexts: Contexts) -> np.ndarray:
-    """For each counter, how often it saw a 0 and a 1."""
+def _count_bits(streams: DataFrame, contexts: Contexts, bit: int) -> np.ndarray:
+    """For each counter, how often it saw this bit. A pass for each bit halves the table that a task holds."""
 
     def increments(batches: Batches) -> Increments:
         for batch in batches:
             grams, counts = batch["gram"].to_numpy().view(np.uint64), batch["n"].to_numpy().astype(float).repeat(8)
-            for cells in 2 * contexts.counters(grams) + _of_byte(_BITS, grams).astype(np.int64):
-                yield cells.ravel(), counts
+            places = np.flatnonzero(_of_byte(_BITS, grams) == bit)
+            for cells in contexts.counters(grams):
+                yield cells.take(places), counts.take(places)
 
-    return tally(streams, 2 * contexts.n_counters, increments).reshape(-1, 2)
+    return tally(streams, contexts.n_counters, increments)
 
 
-def _learn_mixer(streams: DataFrame, contexts: Contexts, bit_counts: np.ndarray) -> Mixer:
+def _learn_mixer(streams: DataFrame, contexts: Contexts, zeros: np.ndarray, ones: np.ndarray) -> Mixer:
     """Let each stream of grams train a mixer online, and average the mixers by the number of bytes behind them."""
-    n_inputs, n_bytes = len(contexts.orders), bit_counts.nbytes
+    n_inputs, n_bytes = len(contexts.orders), zeros.nbytes
     # An idle worker holds on to a broadcast value, so the counts are unpacked only for the length of a task.
-    packed_counts = streams.sparkSession.sparkContext.broadcast(zlib.compress(bit_counts, 1))
+    packed_counts = streams.sparkSession.sparkContext.broadcast([zlib.compress(table, 1) for table in (zeros, ones)])
     size = len(Mixer(n_inputs).parameters) + 1
 
     def learn_stream(batches: Batches) -> Increments:
@@ -249,12 +261,12 @@ def _learn_mixer(streams: DataFrame, contexts: Contexts, bit_counts: np.ndarray)
             return
         stream, mixer = pa.concat_batches(received), Mixer(n_inputs)
         all_grams, counts = stream["gram"].to_numpy().view(np.uint64), stream["n"].to_numpy()
-        table = np.frombuffer(zlib.decompress(packed_counts.value, bufsize=n_bytes), np.float32).reshape(-1, 2)
+        tables = [np.frombuffer(zlib.decompress(packed, bufsize=n_bytes), np.float32) for packed in packed_counts.value]
         for start in range(0, len(stream), _LEARNING_STEP_GRAMS):
             grams = all_grams[start : start + _LEARNING_STEP_GRAMS]
-            seen, bits = table.take(contexts.counters(grams), axis=0), _of_byte(_BITS, grams)
+            counters, bits = contexts.counters(grams), _of_byte(_BITS, grams)
             # A bit is left out of its own counters. Otherwise a context seen only once would seem always right.
-            inputs = _log_odds(seen[..., 0] - (1 - bits), seen[..., 1] - bits)
+            inputs = _log_odds(tables[0].take(counters) - (1 - bits), tables[1].take(counters) - bits)
             mixer.learn(grams, inputs, counts[start : start + _LEARNING_STEP_GRAMS])
         yield np.arange(size), np.r_[mixer.parameters.astype(float), 1] * counts.sum()
 
@@ -271,5 +283,13 @@ def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
 
 
+def _into_log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """``_log_odds`` written over ``ones``, so that it takes no further table."""
+    for start in range(0, len(ones), _CACHED_COUNTERS):
+        part = slice(start, start + _CACHED_COUNTERS)
+        ones[part] = _log_odds(zeros[part], ones[part])
+    return ones
+
+
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-log_odds, 60)))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import ColumnOrName
-from cohortkit.llm.tasks import Batches, map_batches, map_texts, store_step, text_blocks, whole_text
+from cohortkit.llm.tasks import Batches, map_batches, measure_texts, store_step, text_blocks, whole_text
 from cohortkit.llm.words import Words
 
 _SHORT_WORD_BYTES = 32
@@ -49,7 +49,8 @@ class UnigramModel:
         is_common = (F.col("n") >= self.n_tokens / max_broadcast_words) & (F.octet_length("word") <= _SHORT_WORD_BYTES)
         common = self.counts.where(is_common).toArrow()
         lookup = _CommonWords(common["word"].combine_chunks(), common["n"].to_numpy(), self.n_texts)
-        found = map_texts(text, lookup.score, "n_tokens bigint, n_known bigint, log_counts double, rare array<string>")
+        totals = "n_tokens bigint, n_known bigint, log_counts double, rare array<string>"
+        found = measure_texts(text, lookup.score, totals)
         scored = documents.select(carried.alias("carried"), found.alias("found"))
         rows = store_step(scored.select(F.monotonically_increasing_id().alias("row"), "carried", "found.*"))
 

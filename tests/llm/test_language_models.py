@@ -8,12 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.llm import context_mixing
+from cohortkit.llm import context_mixing, tasks, unigrams
 from cohortkit.llm.context_mixing import ContextMixingModel, Contexts, Mixer
 from cohortkit.llm.jobs import language_model_scores
 from cohortkit.llm.unigrams import UnigramModel
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 TRAINING = [(number, prose(number, 300)) for number in range(60)]
 UNSEEN = [prose(f"unseen {number}", 200) for number in range(10)]
@@ -104,6 +104,26 @@ def test_the_table_grows_to_its_bound_and_warns_beyond_it(caplog):
     assert Contexts().sized_for(2**23).table_bits == 24 and "max_table_bits" in caplog.text
 
 
+def test_bits_are_counted_exactly_with_one_cell_a_counter_in_a_task(spark, monkeypatch):
+    def tally(rows, size, increments):
+        assert size <= SMALL.n_counters
+        return tasks.tally(rows, size, increments)
+
+    monkeypatch.setattr(context_mixing, "tally", tally)
+    fitted = ContextMixingModel.fit(documents(spark, TRAINING), contexts=SMALL)
+    grams, counts = SMALL.grams(pa.array([text for _, text in TRAINING])).values, np.zeros((2, SMALL.n_counters))
+    np.add.at(counts, (np.unpackbits(grams.astype(np.uint8)[:, None], axis=1), SMALL.counters(grams)), 1)
+    assert np.allclose(fitted.log_odds, np.log((counts[1] + 0.2) / (counts[0] + 0.2)), atol=1e-6)
+
+
+def test_both_models_score_in_one_python_worker(spark, model, monkeypatch):
+    rows, plans = documents(spark, TRAINING[:5]), []
+    baseline = UnigramModel.fit(rows)
+    monkeypatch.setattr(unigrams, "store_step", lambda step: plans.append(plan_of(step)) or step)
+    baseline.score(rows, model.score())
+    assert plans[0].count(") ArrowEvalPython") == 1
+
+
 def test_models_of_an_empty_table_know_nothing(spark):
     nothing = documents(spark, [])
     model, baseline = ContextMixingModel.fit(nothing, contexts=SMALL), UnigramModel.fit(nothing)
