@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import all_present, recode
 from cohortkit.functions.numbers import finite_or_null, is_finite
 from cohortkit.operators.history import DAY, reading_summary, value_summary, with_slope
-from cohortkit.operators.joins import attach
+from cohortkit.operators.joins import attach, summarize_by_key
 from cohortkit.operators.ranking import number_rows
 from cohortkit.operators.records import look_up_first
 from cohortkit.plans.clinical import PATIENT, since_diagnosis
@@ -86,8 +86,12 @@ def analyte_slopes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each analyte's change per day for each registered patient, and the span of days it rests on."""
     labs = read_table(spark, input_dir, LABS).where(all_present("code", "sample_date") & is_finite("value"))
     diagnosed = read_table(spark, input_dir, REGISTRY).where(all_present("dx_date"))
-    points = since_diagnosis(labs.select(PATIENT, "code", "sample_date", "value"), diagnosed, "sample_date")
-    summaries = points.groupBy(PATIENT, "code").agg(*reading_summary("value"))
+
+    def summarize(readings: DataFrame, profile: DataFrame) -> DataFrame:
+        points = since_diagnosis(readings, diagnosed, "sample_date", profile=profile)
+        return points.groupBy(PATIENT, "code").agg(*reading_summary("value"))
+
+    summaries = summarize_by_key(labs.select(PATIENT, "code", "sample_date", "value"), PATIENT, summarize)
     return with_slope(summaries).select(PATIENT, "code", "n_points", "first_day", "last_day", "slope")
 
 
