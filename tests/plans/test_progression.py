@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from cohortkit.ml import forest
 from cohortkit.plans import progression
 from cohortkit.plans.clinical import MODEL_INPUTS
 from cohortkit.plans.features_sql import FEATURE_MATRIX, FIRST_YEAR_FEATURES, MISSING_PROFILE
@@ -118,6 +119,14 @@ def test_training_reports_on_both_models(spark, sample_dir):
     assert list(weighted.iloc[1][["accuracy", "roc_auc"]]) == pytest.approx(logistic_skill, abs=1e-3)
 
 
+def test_a_forest_grown_as_for_a_large_cohort_ranks_the_features(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(forest, "_MAX_MLLIB_ROWS", 0)
+    ranking = as_pandas(progression.forest_walkthrough(spark, sample_dir), "importance", "feature")
+    assert list(ranking.importance_rank) == list(range(1, 8)) and ranking.importance.sum() == pytest.approx(1)
+    assert 0 < ranking.importance[ranking.feature.isin(["age_at_dx", "sex_m"])].sum() < 0.3
+    assert ranking.test_auc.min() >= 0.8
+
+
 def test_forest_walkthrough_stores_each_step(spark, sample_dir, tmp_path):
     ranking = as_pandas(progression.forest_walkthrough(spark, sample_dir, tmp_path), "importance", "feature")
     assert list(ranking.importance_rank) == list(range(1, 8)) and ranking.importance.sum() == pytest.approx(1)
