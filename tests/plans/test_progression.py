@@ -107,6 +107,15 @@ def test_forest_patient_scores_have_skill_on_held_out_patients(spark, sample_dir
     assert (test.prediction == test.label).mean() >= 0.79 and pairwise_auc(test.label, test.score) >= 0.8
 
 
+def test_a_forest_grown_as_for_a_large_cohort_scores_every_patient(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(forest, "_MAX_MLLIB_ROWS", 0)
+    scored = as_pandas(progression.forest_patient_scores(spark, sample_dir), "patient_id")
+    assert list(scored.split) == list(patients_of(spark, sample_dir).split)
+    assert scored.score.between(0, 1).all() and (scored.prediction == (scored.score > 0.5)).all()
+    test = scored[scored.split == "test"]
+    assert (test.prediction == test.label).mean() >= 0.79 and pairwise_auc(test.label, test.score) >= 0.8
+
+
 def test_training_reports_on_both_models(spark, sample_dir):
     patients = patients_of(spark, sample_dir)
     n_train, n_test, *logistic_skill = exact_skill(patients, patients.split == "train", patients.split == "test")
