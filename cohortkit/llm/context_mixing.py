@@ -18,7 +18,7 @@ The bytes modelled are a text's words, with A-Z in lower case, joined by single
 import logging
 import math
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import ColumnOrName
-from cohortkit.llm.ragged import Ragged, offsets_of, ranges
+from cohortkit.llm.ragged import Ragged, offsets_of, ranges, starts_run
 from cohortkit.llm.tasks import (
     Batches,
     Increments,
@@ -39,9 +39,13 @@ from cohortkit.llm.tasks import (
     text_blocks,
     whole_text,
 )
-from cohortkit.llm.words import scramble
+from cohortkit.llm.words import GOLDEN, scramble
+from cohortkit.session import shuffle_partitions
 from cohortkit.sources.scratch import scratch_scope
 
+# Distinct grams in ascending order, and how often each occurs.
+GramCounts = tuple[np.ndarray, np.ndarray]
+
 _MAX_ORDER = 7
 # A gram adds at most eight bit contexts of the highest order, and shares most of the shorter ones with other grams.
 _COUNTERS_PER_GRAM, _MIN_TABLE_BITS = 8, 22
@@ -52,6 +56,8 @@ _STREAM_GRAMS = 200_000
 _LEARNING_STEP_GRAMS, _LEARNING_RATE = 250, 0.05
 _READING_STEP_BYTES, _READING_RATE, _READING_INERTIA = 128, 0.03, 1e4
 _CACHED_GRAMS, _CACHED_TEXTS, _CACHED_COUNTERS = 4096, 32, 2**16
+_LOOKUP_STEP_GRAMS, _RECENT_GRAM_BITS = 2**14, 22
+_GRAMS_PER_SHIPMENT, _MIN_BUCKETS = 2**20, 256
 
 # For each byte value: its bits from the highest down, and before each bit the bits already known, led by a 1.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
@@ -181,9 +187,9 @@ class ContextMixingModel:
     def code(self, texts: pa.Array) -> pa.Array:
         """``score`` for one block of texts."""
         grams = self.contexts.grams(texts)
-        encoded = pa.array(grams.values).dictionary_encode()
-        grams = Ragged(encoded.indices.to_numpy(), grams.offsets)
-        evidence = self._evidence(encoded.dictionary.to_numpy())
+        distinct, codes = _encode(grams.values)
+        grams = Ragged(codes, grams.offsets)
+        evidence = self._evidence(distinct)
 
         bits, longest_first = np.empty(len(grams)), np.argsort(-grams.sizes)
         for start in range(0, len(grams), _CACHED_TEXTS):
@@ -208,6 +214,26 @@ class ContextMixingModel:
         return evidence
 
 
+def _encode(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams, and the place of each gram among them.
+
+    Most grams are found in a hash table of recent ones, so only the others are sorted.
+    """
+    recent, codes = np.zeros(2**_RECENT_GRAM_BITS, np.int32), np.empty(len(grams), np.int32)
+    listed, n_listed = np.empty_like(grams), 1
+    listed[:1] = grams[:1]
+    for start in range(0, len(grams), _LOOKUP_STEP_GRAMS):
+        part = grams[start : start + _LOOKUP_STEP_GRAMS]
+        slots = (part * GOLDEN >> 64 - _RECENT_GRAM_BITS).view(np.int64)
+        found = recent.take(slots)
+        missed = np.flatnonzero(listed.take(found) != part)
+        listed[n_listed : n_listed + len(missed)] = part[missed]
+        recent[slots[missed]] = found[missed] = np.arange(n_listed, n_listed + len(missed))
+        codes[start : start + len(part)], n_listed = found, n_listed + len(missed)
+    distinct, places = np.unique(listed[:n_listed], return_inverse=True)
+    return distinct, places.astype(np.int32)[codes]
+
+
 def _read_online(evidence: np.ndarray, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The bits that code each text, longest first. Side by side, texts pay for a step and then learn from it."""
     weights = np.zeros((len(sizes), 1, evidence.shape[2]), np.float32)
@@ -227,13 +253,52 @@ def _read_online(evidence: np.ndarray, codes: np.ndarray, starts: np.ndarray, si
 
 
 def _gram_counts(texts: DataFrame, contexts: Contexts) -> DataFrame:
-    def count_blocks(batches: Batches) -> Batches:
-        for block in text_blocks(batches):
-            grams, counts = np.unique(contexts.grams(block["text"]).values, return_counts=True)
+    """Each ``gram`` with its count ``n``. Tasks shuffle arrays by hash bucket, as a row per gram costs far more."""
+    n_buckets = max(_MIN_BUCKETS, 2 * shuffle_partitions(texts.sparkSession))
+
+    def count_partition(batches: Batches) -> Batches:
+        by_block = (np.unique(contexts.grams(part["text"]).values, return_counts=True) for part in text_blocks(batches))
+        for grams, counts in _running_totals(by_block, _GRAMS_PER_SHIPMENT):
+            buckets = ((scramble(grams) >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
+            order, sizes = buckets.argsort(stable=True), np.bincount(buckets)
+            packed = (Ragged(each.take(order), offsets_of(sizes[sizes > 0])).to_binary() for each in (grams, counts))
+            yield pa.record_batch([np.flatnonzero(sizes), *packed], ["bucket", "grams", "counts"])
+
+    def sum_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shipments = (
+            (np.frombuffer(grams.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64))
+            for batch in batches
+            for grams, counts in zip(batch["grams"], batch["counts"])
+        )
+        for grams, counts in _running_totals(shipments):
             yield pa.record_batch({"gram": grams.view(np.int64), "n": counts})
 
-    by_block = map_batches(texts, count_blocks, "gram bigint, n bigint")
-    return store_step(by_block.groupBy("gram").agg(F.sum("n").alias("n")))
+    by_task = map_batches(texts, count_partition, "bucket bigint, grams binary, counts binary")
+    return store_step(by_task.groupBy("bucket").applyInArrow(sum_bucket, "gram bigint, n bigint"))
+
+
+def _running_totals(parts: Iterable[GramCounts], limit: float = math.inf) -> Iterator[GramCounts]:
+    """The sum of the parts. It is handed on and begun anew whenever it has ``limit`` grams."""
+    waiting, n_waiting = [], 0
+    for part in parts:
+        waiting.append(part)
+        n_waiting += len(part[0])
+        # Merging only when the grams have doubled keeps the work in proportion to the input.
+        if n_waiting >= min(2 * len(waiting[0][0]), limit):
+            waiting = [_merged(waiting)]
+            if (n_waiting := len(waiting[0][0])) >= limit:
+                yield waiting.pop()
+                n_waiting = 0
+    if waiting:
+        yield _merged(waiting)
+
+
+def _merged(parts: Sequence[GramCounts]) -> GramCounts:
+    grams, counts = map(np.concatenate, zip(*parts))
+    order = grams.argsort(stable=True)
+    grams = grams.take(order)
+    starts = np.flatnonzero(starts_run(grams))
+    return grams.take(starts), np.add.reduceat(counts.take(order), starts)
 
 
 def _count_bits(streams: DataFrame, contexts: Contexts, bit: int) -> np.ndarray:

@@ -116,6 +116,32 @@ def test_bits_are_counted_exactly_with_one_cell_a_counter_in_a_task(spark, monke
     assert np.allclose(fitted.log_odds, np.log((counts[1] + 0.2) / (counts[0] + 0.2)), atol=1e-6)
 
 
+def test_grams_are_counted_exactly_without_shuffling_a_row_for_each(spark, monkeypatch):
+    plans, texts = [], [text or "" for _, text in TRAINING + ODD_DOCUMENTS]
+    monkeypatch.setattr(context_mixing, "store_step", lambda step: plans.append(plan_of(step)) or step)
+    counted = context_mixing._gram_counts(documents(spark, list(enumerate(texts))).select("text").repartition(3), SMALL)
+    assert sorted(counted.collect()) == sorted(Counter(SMALL.grams(pa.array(texts)).values.tolist()).items())
+    assert "hashpartitioning(gram" not in plans[0]
+
+
+@pytest.mark.parametrize("limit", [1, 150, math.inf])
+def test_running_totals_stay_near_their_limit_and_lose_no_count(limit):
+    blocks, summed = np.random.default_rng(0).integers(0, 400, (30, 50), np.uint64), Counter()
+    for grams, counts in context_mixing._running_totals((np.unique(b, return_counts=True) for b in blocks), limit):
+        assert len(set(grams)) == len(grams) < limit + 50
+        summed.update(dict(zip(grams.tolist(), counts.tolist())))
+    assert summed == Counter(blocks.ravel().tolist())
+
+
+@pytest.mark.parametrize("table_bits", [1, 20])
+@pytest.mark.parametrize("n_grams, n_values", [(1, 5), (50_000, 3000), (50_000, 2**64)])
+def test_grams_that_share_a_slot_keep_codes_of_their_own(monkeypatch, table_bits, n_grams, n_values):
+    monkeypatch.setattr(context_mixing, "_RECENT_GRAM_BITS", table_bits)
+    grams = np.random.default_rng(0).integers(0, n_values, n_grams, np.uint64)
+    distinct, codes = context_mixing._encode(grams)
+    assert np.array_equal(distinct, np.unique(grams)) and np.array_equal(distinct[codes], grams)
+
+
 def test_both_models_score_in_one_python_worker(spark, model, monkeypatch):
     rows, plans = documents(spark, TRAINING[:5]), []
     baseline = UnigramModel.fit(rows)
