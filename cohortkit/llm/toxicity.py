@@ -22,7 +22,16 @@ from pyspark.sql.types import StructType
 from cohortkit.functions.columns import ColumnOrName
 from cohortkit.functions.draws import DEFAULT_SEED, Draws
 from cohortkit.llm.ragged import Ragged, sorted_distinct
-from cohortkit.llm.tasks import Batches, Increments, map_batches, map_texts, store_step, tally, text_blocks, whole_text
+from cohortkit.llm.tasks import (
+    Batches,
+    Increments,
+    map_batches,
+    map_texts,
+    store_step,
+    tally_slices,
+    text_blocks,
+    whole_text,
+)
 from cohortkit.llm.words import GOLDEN, Words, scramble
 from cohortkit.sources.scratch import cached, scratch_scope
 
@@ -167,33 +176,45 @@ def _as_sets(parts: Iterable[tuple[np.ndarray, np.ndarray]], n_rows: int) -> Rag
     return Ragged(pairs.astype(np.int32), pairs.searchsorted(np.arange(n_rows + 1) << 32))
 
 
-def _count_ngrams(rows: DataFrame, sizes: Sequence[int]) -> np.ndarray:
-    """By label and hash, the number of texts that have the n-gram."""
+def _count_ngrams(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """A stored table of each n-gram ``hash`` that occurs, and the numbers of ``clean`` and ``toxic`` texts with it."""
 
     def increments(batches: Batches) -> Increments:
         for block in text_blocks(batches, _COUNTING_BLOCK_BYTES):
             words = Words.of(block["text"])
             present = _union_by_text(words, _ngrams(words.vocabulary, sizes))
-            yield block["label"].to_numpy().repeat(present.sizes) << _HASH_BITS | present.values, 1.0
+            # The two counts of a hash are neighbours, and so end up in the same slice.
+            yield 2 * present.values + block["label"].to_numpy().repeat(present.sizes), 1.0
 
-    return tally(rows, 2 * 2**_HASH_BITS, increments).reshape(2, -1)
+    def by_hash(start: int, sums: np.ndarray) -> pa.RecordBatch:
+        clean, toxic = sums.reshape(-1, 2).T
+        seen = np.flatnonzero(clean + toxic)
+        return pa.record_batch({"hash": start // 2 + seen, "clean": clean[seen], "toxic": toxic[seen]})
 
+    schema = "hash bigint, clean float, toxic float"
+    return store_step(tally_slices(rows, 2 * 2**_HASH_BITS, increments, by_hash, schema))
 
-def _choose_features(all_counts: np.ndarray, sizes: Sequence[int]) -> Features:
-    """Keep every n-gram whose counts pass a G test against each class's share of all counts.
+
+def _choose_features(all_counts: DataFrame, sizes: Sequence[int]) -> Features:
+    """Keep every n-gram whose counts pass a G test against each class's share of all counts. Only those are collected.
 
     Smoothing follows those shares too. Adding 1 to both counts would make every rare n-gram lean to the smaller class.
     """
-    totals = all_counts.sum(axis=1, dtype=float, keepdims=True)
+    totals = np.vstack(all_counts.agg(F.zeroifnull(F.sum("clean")), F.zeroifnull(F.sum("toxic"))).first())
     if not totals.all():
         return Features(sizes, np.zeros(0, np.int64), np.zeros(0))
     shares = (totals / totals.sum()).astype(np.float32)
-    hashes = np.flatnonzero(all_counts.sum(axis=0) * -2 * np.log(shares.min()) >= _MIN_EVIDENCE)
-    counts = all_counts[:, hashes]
-    evidence = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
-    passes = evidence >= _MIN_EVIDENCE
-    clean, toxic = (counts[:, passes] + 2 * shares) / totals
-    return Features(sizes, hashes[passes], np.log(toxic / clean))
+
+    def with_evidence(batches: Batches) -> Batches:
+        for batch in batches:
+            counts = np.stack([batch["clean"].to_numpy(), batch["toxic"].to_numpy()])
+            evidence = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
+            passes = evidence >= _MIN_EVIDENCE
+            clean, toxic = (counts[:, passes] + 2 * shares) / totals
+            yield pa.record_batch({"hash": batch["hash"].filter(passes), "ratio": np.log(toxic / clean)})
+
+    chosen = map_batches(all_counts, with_evidence, "hash bigint, ratio double").toArrow().sort_by("hash")
+    return Features(sizes, chosen["hash"].to_numpy(), chosen["ratio"].to_numpy())
 
 
 def _vectors(rows: DataFrame, features: Features) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -75,6 +76,21 @@ def test_every_ngram_with_enough_evidence_gets_a_weight(spark):
     assert np.count_nonzero(fitted.weights) == pytest.approx(len(words), abs=20)
 
 
+def test_a_fit_collects_only_the_chosen_ngrams_however_it_is_partitioned(spark, model, as_if_large):
+    rows = [(abusive(n, 60), 1) if n % 5 == 0 else (prose(n, 60), 0) for n in range(200)]
+    scattered = examples(spark, [*rows, (None, 0)]).repartition(3)
+    tracemalloc.start()
+    try:
+        fitted = ToxicityModel.fit(scattered)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # The counts of all hashes would take 32 MB.
+    assert peak_bytes < 8 * 2**20
+    assert np.array_equal(fitted.features.hashes, model.features.hashes)
+    assert np.array_equal(fitted.features.ratios, model.features.ratios)
+
+
 def test_odd_rows_are_scored_and_kept_unchanged_without_a_shuffle(spark, model):
     kept = drop_toxic(documents(spark, [*ODD_DOCUMENTS, (None, abusive(7, 20)), (908, abusive(8, 20))]), model)
     assert "Exchange" not in plan_of(kept)
